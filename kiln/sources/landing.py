@@ -69,7 +69,7 @@ def read_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return lines.join(versions.select(*VERSION_KEYS), VERSION_KEYS, "left_semi")
 
 
-def _typed(value: Column, f: Field) -> tuple[Column, Column]:
+def typed_value(value: Column, f: Field) -> tuple[Column, Column]:
     """(typed value, reason or null) for one field value under its contract."""
     present = value.isNotNull()
     if f.kind == "string":
@@ -119,7 +119,7 @@ def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ]
     for i, f in enumerate(fields):
         value = csv_value(F.get(F.col("_raw"), i))
-        typed, reason = _typed(value, f)
+        typed, reason = typed_value(value, f)
         typed_cols.append(typed.cast(f.spark_type).alias(f.name))
         reasons.append(reason)
     reason_arr = F.array_sort(F.array_compact(F.array(*reasons)))
@@ -135,6 +135,19 @@ def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def field_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Field values as text (before typing) of the data lines that split into
+    exactly ``len(fields)`` fields, named by the fields' header names."""
+    text = strip_line_end(F.col("line"))
+    body = lines.where(F.col("line_no") > 1).select(
+        "path", "line_no", csv_fields(text).alias("_raw"), csv_well_formed(text).alias("_ok")
+    )
+    shaped = body.where(F.col("_ok") & (F.size("_raw") == len(fields)))
+    return shaped.select(
+        "path", "line_no", *[csv_value(F.get(F.col("_raw"), i)).alias(f.header) for i, f in enumerate(fields)]
+    )
+
+
 def split_loaded(typed: DataFrame, fields: Sequence[Field], dept: str) -> tuple[DataFrame, DataFrame]:
     """(loaded Bronze rows, rejected lines) from :func:`type_lines` output."""
     ok = F.size("reasons") == 0
