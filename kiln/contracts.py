@@ -8,6 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -36,6 +47,22 @@ class Field:
             "boolean": "boolean",
         }[self.kind]
 
+    @property
+    def data_type(self) -> DataType:
+        if self.kind == "decimal":
+            return DecimalType(self.precision, self.scale)
+        return {
+            "string": StringType(),
+            "double": DoubleType(),
+            "timestamp": TimestampNTZType(),
+            "boolean": BooleanType(),
+        }[self.kind]
+
+
+def schema_of(fields) -> StructType:
+    """Spark schema of a sequence of :class:`Field`."""
+    return StructType([StructField(f.name, f.data_type) for f in fields])
+
 
 def _dec(name, header, p, s):
     return Field(name, "decimal", header, precision=p, scale=s)

@@ -181,9 +181,9 @@ def merge_jobs(silver_jobs: DataFrame, job_changes: DataFrame) -> tuple[DataFram
 PRODUCTION_VALUE_COLUMNS = contracts.PRODUCTION_COLUMNS[1:]
 
 
-def _production_values(prefix: str) -> list[Column]:
+def _production_values(prefix: str, level: Callable[[Column], Column] = bucket_thresholds) -> list[Column]:
     """Change values under Silver names: regraded level, labelled flag."""
-    cols = [bucket_thresholds(F.col(f"{prefix}.production_volume"))]
+    cols = [level(F.col(f"{prefix}.production_volume"))]
     for c in PRODUCTION_VALUE_COLUMNS:
         v = F.col(f"{prefix}.{c}")
         cols.append(label_flag(v) if c == "defect_status" else v)
@@ -194,14 +194,21 @@ def latest_production_changes(production_changes: DataFrame) -> DataFrame:
     return latest_change_per_key(production_changes, "production_id", PRODUCTION_VALUE_COLUMNS)
 
 
-def merge_production(silver_production: DataFrame, production_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Silver production after the whole production change feed."""
+def merge_production(
+    silver_production: DataFrame,
+    production_changes: DataFrame,
+    level: Callable[[Column], Column] = bucket_thresholds,
+) -> tuple[DataFrame, DataFrame]:
+    """Silver production after the whole production change feed.
+
+    Changed rows are graded with ``level`` (the merge thresholds by default).
+    """
     return merge_changes(
         silver_production,
         latest_production_changes(production_changes),
         "production_id",
         PRODUCTION_VALUE_COLUMNS,
-        _production_values,
+        lambda prefix: _production_values(prefix, level),
         contracts.PRODUCTION_DEPT,
     )
 
