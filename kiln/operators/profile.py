@@ -360,48 +360,84 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     )
 
 
-def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
-    """Pearson from co-moments; null when undefined (n < 2 or constant)."""
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
-    r = sxy / F.sqrt(sxx * syy)
-    return F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+def _comoment_partials(cols: Sequence[str], centers: dict[str, float]):
+    """A ``mapInPandas`` function: per batch of rows, the co-moments of every
+    column pair over rows where both are present, as one long row per pair.
 
+    Values are centred on a first-pass mean, so the sums of squares stay
+    well conditioned. Masks make each pair use only its pairwise-present rows.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(cols)
+    shift = np.array([centers.get(c) or 0.0 for c in cols], dtype="float64")
+    ii, jj = np.triu_indices(k)
+
+    def run(batches):
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype="float64", na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sx += x0.T @ m
+            sxx += (x0 * x0).T @ m
+            sxy += x0.T @ x0
+        yield pd.DataFrame(
+            {
+                "a": ii.astype("int32"),
+                "b": jj.astype("int32"),
+                "n": n[ii, jj],
+                "sa": sx[ii, jj],
+                "sb": sx.T[ii, jj],
+                "saa": sxx[ii, jj],
+                "sbb": sxx.T[ii, jj],
+                "sab": sxy[ii, jj],
+            }
+        )
+
+    return run
+
+
+def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair (a, b) with a <= b in ``cols`` over
+    rows where both are present; null when fewer than two such rows or a
+    side is constant over them.
 
-def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson correlation of each (a, b) pair over rows where both are
-    present, computed for all pairs in one aggregate."""
+    One cheap aggregate gives the column means; then each task folds its rows
+    into k x k co-moment matrices (numpy), and Spark sums the per-task
+    matrices by pair, so the state per task is independent of the row count.
+    """
     types = _types(df)
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x = _present(F.col(a), types[a]).cast("double")
-        y = _present(F.col(b), types[b]).cast("double")
-        aggs += [
-            F.regr_sxy(y, x).alias(f"xy__{i}"),
-            F.regr_sxx(y, x).alias(f"xx__{i}"),
-            F.regr_syy(y, x).alias(f"yy__{i}"),
-            F.regr_count(y, x).alias(f"n__{i}"),
-        ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            (
-                F.when((F.col(f"n__{i}") >= 2) & (F.col(f"xx__{i}") > 0), F.lit(1.0))
-                if a == b
-                else _pearson(F.col(f"xy__{i}"), F.col(f"xx__{i}"), F.col(f"yy__{i}"), F.col(f"n__{i}"))
-            ).alias("correlation"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return row.select(F.inline(F.array(*structs)))
+    values = df.select(*[_present(F.col(c), types[c]).cast("double").alias(c) for c in cols])
+    means = values.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
+    schema = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
+    partials = values.mapInPandas(_comoment_partials(cols, means), schema)
+    sums = partials.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    defined = (n >= 2) & (var_a > 1e-12 * F.greatest(F.col("saa"), F.lit(1e-300))) & (
+        var_b > 1e-12 * F.greatest(F.col("sbb"), F.lit(1e-300))
+    )
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(
+        F.element_at(names, F.col("a") + 1).alias("column_a"),
+        F.element_at(names, F.col("b") + 1).alias("column_b"),
+        F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(r)).alias("correlation"),
+    )
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """All ordered pairs, diagonal included; each unordered pair is computed
     once and mirrored."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    half = correlation_pairs(df, pairs)
+    half = correlation_pairs(df, cols)
     mirror = half.where(F.col("column_a") != F.col("column_b")).select(
         F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "correlation"
     )
@@ -417,7 +453,8 @@ def target_correlation(df: DataFrame, cols: Sequence[str], target: str) -> DataF
     """Correlation of each column with ``target``, ranked (greatest signed
     first, nulls last, ties by name). The window runs over one row per
     column."""
-    corr = correlation_pairs(df, [(c, target) for c in cols]).select(
+    pairs = correlation_pairs(df, list(cols) + [target])
+    corr = pairs.where((F.col("column_b") == target) & (F.col("column_a") != target)).select(
         F.col("column_a").alias("column_name"), "correlation"
     )
     return corr.withColumn("rank", _rank_desc("correlation"))

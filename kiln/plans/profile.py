@@ -182,3 +182,260 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of each production measure."""
     return profile.approx_quantiles(raw(spark, root, "production_raw"), MEASURES)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables stating what the jobs above return;
+# built from the column lists so they cover every column.
+
+_DOUBLES = {f.name for f in contracts.PRODUCTION_FIELDS if f.kind == "double"}
+_JOB_TYPES = [(f.name, f.spark_type) for f in contracts.JOB_FIELDS] + [
+    ("dept_tag", "string"), ("src_file", "string"), ("src_time", "timestamp_ntz"), ("src_line", "int")
+]
+_PROD_TYPES = [(f.name, f.spark_type) for f in contracts.PRODUCTION_FIELDS] + [
+    ("dept_tag", "string"), ("src_file", "string"), ("src_time", "timestamp_ntz"), ("src_line", "int")
+]
+
+
+def _v(c: str) -> str:
+    """A column with NaN read as null (doubles only)."""
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c in _DOUBLES else c
+
+
+def _union_sql(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_INFO_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS ordinal, '{ty}' AS data_type, "
+    f"count({_v(c) if t == 'production_raw' else c}) AS non_null_count, count(*) AS row_count FROM {t}"
+    for t, cols in (("jobs_raw", _JOB_TYPES), ("production_raw", _PROD_TYPES))
+    for i, (c, ty) in enumerate(cols)
+)
+
+DISTINCT_COUNTS_SQL = _union_sql(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {_v(c) if t == 'production_raw' else c}) "
+    f"AS distinct_count FROM {t}"
+    for t, cols in (("jobs_raw", _JOB_TYPES), ("production_raw", _PROD_TYPES))
+    for c, _ in cols
+)
+
+_NUMERIC = {"decimal(10,2)", "decimal(10,0)", "decimal(3,0)", "double", "int"}
+
+
+def _key_candidate_sql(t: str, c: str, ty: str) -> str:
+    v = _v(c) if t == "production_raw" else c
+    cont = f"coalesce(bool_or(({v}) % 1 <> 0), false)" if ty in _NUMERIC else "false"
+    return (
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {v}) AS n_unique, count(*) AS total_rows, "
+        f"count(DISTINCT {v}) / count(*) AS unique_ratio, {cont} AS is_continuous, "
+        f"(count(DISTINCT {v}) = count(*) AND NOT {cont}) AS is_key_candidate FROM {t}"
+    )
+
+
+KEY_CANDIDATES_SQL = _union_sql(
+    _key_candidate_sql(t, c, ty)
+    for t, cols in (("jobs_raw", _JOB_TYPES), ("production_raw", _PROD_TYPES))
+    for c, ty in cols
+    if c not in contracts.LINEAGE_COLUMNS
+)
+
+INSPECT_CATEGORICALS_SQL = "WITH v AS (" + _union_sql(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM jobs_raw" for c in JOB_CATEGORICALS
+) + """),
+c AS (SELECT column_name, value, count(*) AS value_count FROM v GROUP BY ALL),
+t AS (SELECT column_name, sum(value_count) AS total_rows,
+             sum(value_count) FILTER (WHERE value IS NOT NULL) AS non_null_count,
+             count(value) AS distinct_count FROM c GROUP BY column_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY value_count DESC, value ASC NULLS LAST) AS rank
+      FROM c)
+SELECT r.column_name, r.rank, r.value, r.value_count, t.total_rows, coalesce(t.non_null_count, 0) AS non_null_count,
+       t.total_rows - coalesce(t.non_null_count, 0) AS null_count, t.distinct_count
+FROM r JOIN t USING (column_name) WHERE r.rank <= 10
+"""
+
+
+def _describe_sql(c: str) -> str:
+    v = f"CAST({_v(c)} AS DOUBLE)"
+    return (
+        f"SELECT '{c}' AS column_name, count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, "
+        f"min({v}) AS min, quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, "
+        f"quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM production_raw"
+    )
+
+
+DESCRIBE_NUMERIC_SQL = _union_sql(_describe_sql(c) for c in MEASURES)
+
+
+def _text_sql(c: str) -> str:
+    v = f"CAST({c} AS VARCHAR)"
+    return (
+        f"SELECT '{c}' AS column_name, sum(n) AS count, count(*) AS \"unique\", "
+        f"arg_min(value, (-n, value)) AS top, max(n) AS freq, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, "
+        f"NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, NULL::DOUBLE AS p75, NULL::DOUBLE AS max "
+        f"FROM (SELECT {v} AS value, count(*) AS n FROM production_raw WHERE {c} IS NOT NULL GROUP BY 1)"
+    )
+
+
+DESCRIBE_ALL_SQL = _union_sql(
+    [
+        f"SELECT column_name, count, NULL::BIGINT AS \"unique\", NULL::VARCHAR AS top, NULL::BIGINT AS freq, "
+        f"mean, std, min, p25, p50, p75, max FROM ({_describe_sql(c)})"
+        for c in MEASURES
+    ]
+    + [_text_sql(c) for c in ("production_id", "dept_tag", "defect_status")]
+)
+
+DEFECT_CLASS_BALANCE_SQL = """
+SELECT defect_status, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
+FROM production_raw WHERE defect_status IS NOT NULL GROUP BY defect_status
+"""
+
+STATUS_CATEGORY_COUNTS_SQL = """
+SELECT job_status, optimization_category, count(*) AS row_count FROM jobs_raw
+WHERE job_status IS NOT NULL AND optimization_category IS NOT NULL GROUP BY ALL
+"""
+
+STATUS_CATEGORY_CROSSTAB_SQL = "SELECT job_status, " + ", ".join(
+    f"count(*) FILTER (WHERE optimization_category = '{v}') AS {v.lower().replace(' ', '_')}"
+    for v in contracts.EFFICIENCY_CATEGORIES
+) + " FROM jobs_raw WHERE job_status IS NOT NULL AND optimization_category IS NOT NULL GROUP BY job_status"
+
+MISSING_COUNTS_SQL = _union_sql(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL) AS present_count FROM jobs_raw"
+    for c in JOB_PROFILE_COLUMNS
+)
+
+MISSINGNESS_BY_STATUS_SQL = """
+SELECT actual_start IS NULL AS actual_start_missing, job_status, optimization_category, count(*) AS row_count
+FROM jobs_raw GROUP BY ALL
+"""
+
+ZERO_SHARES_SQL = _union_sql(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = 0) AS zero_count, "
+    f"100.0 * count(*) FILTER (WHERE {c} = 0) / count(*) AS zero_percent FROM production_raw"
+    for c in MEASURES
+)
+
+RANGE_VIOLATIONS_SQL = _union_sql(
+    f"SELECT '{c}' AS column_name, {float(lo)}::DOUBLE AS range_low, {float(hi)}::DOUBLE AS range_high, "
+    f"count(*) FILTER (WHERE {_v(c)} < {lo}) AS below_count, count(*) FILTER (WHERE {_v(c)} > {hi}) AS above_count, "
+    f"count(*) FILTER (WHERE {_v(c)} IS NULL) AS missing_count FROM production_raw"
+    for c, (lo, hi) in contracts.PRODUCTION_RANGES.items()
+)
+
+
+def _box_sql(c: str) -> str:
+    v = f"CAST({_v(c)} AS DOUBLE)"
+    return f"""
+SELECT '{c}' AS column_name, p.defect_status, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+  min({v}) FILTER (WHERE {v} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  max({v}) FILTER (WHERE {v} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  count(*) FILTER (WHERE {v} < q.q1 - 1.5 * (q.q3 - q.q1) OR {v} > q.q3 + 1.5 * (q.q3 - q.q1)) AS outlier_count
+FROM production_raw p JOIN (
+  SELECT defect_status, quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.5) AS median,
+         quantile_cont({v}, 0.75) AS q3
+  FROM production_raw WHERE defect_status IS NOT NULL GROUP BY defect_status) q
+ON p.defect_status = q.defect_status
+GROUP BY p.defect_status, q.q1, q.median, q.q3"""
+
+
+BOX_STATS_SQL = _union_sql(_box_sql(c) for c in MEASURES)
+
+
+def _mean_diff_sql(c: str) -> str:
+    v = f"CAST({_v(c)} AS DOUBLE)"
+    return (
+        f"SELECT '{c}' AS column_name, avg({v}) FILTER (WHERE defect_status) AS mean_high, "
+        f"avg({v}) FILTER (WHERE NOT defect_status) AS mean_low FROM production_raw"
+    )
+
+
+DEFECT_CLASS_MEAN_DIFFERENCE_SQL = (
+    "SELECT column_name, mean_high, mean_low, mean_high - mean_low AS difference, "
+    "CAST(row_number() OVER (ORDER BY mean_high - mean_low DESC NULLS LAST, column_name) AS INTEGER) AS rank FROM ("
+    + _union_sql(_mean_diff_sql(c) for c in MEASURES)
+    + ")"
+)
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT 'row' AS kind, job_id, src_file, src_line, count(*) AS occurrences FROM jobs_raw
+GROUP BY {", ".join(c for c, _ in _JOB_TYPES)} HAVING count(*) > 1
+UNION ALL
+SELECT 'key', job_id, NULL, NULL, count(*) FROM jobs_raw WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1
+"""
+
+
+def _corr_sql(a: str, b: str) -> str:
+    x = f"CAST({_v(a)} AS DOUBLE)" if a != "defect_status" else "CAST(defect_status AS INTEGER)::DOUBLE"
+    y = f"CAST({_v(b)} AS DOUBLE)" if b != "defect_status" else "CAST(defect_status AS INTEGER)::DOUBLE"
+    ok = f"regr_count({y}, {x}) >= 2 AND var_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0 " \
+         f"AND var_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0"
+    value = "1.0" if a == b else f"corr({y}, {x})"
+    return f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN {ok} THEN {value} END AS correlation FROM production_raw"
+
+
+_CORR_COLUMNS = MEASURES + ["defect_status"]
+CORRELATION_MATRIX_SQL = _union_sql(_corr_sql(a, b) for a in _CORR_COLUMNS for b in _CORR_COLUMNS)
+
+DEFECT_TARGET_CORRELATION_SQL = (
+    "SELECT column_a AS column_name, correlation, "
+    "CAST(row_number() OVER (ORDER BY correlation DESC NULLS LAST, column_a) AS INTEGER) AS rank FROM ("
+    + _union_sql(_corr_sql(c, "defect_status") for c in MEASURES)
+    + ")"
+)
+
+
+def _text_of(c: str, ty: str) -> str:
+    if ty == "timestamp_ntz":
+        return (
+            f"CASE WHEN {c} IS NULL THEN NULL WHEN epoch_us({c}) % 1000000 = 0 THEN strftime({c}, '%Y-%m-%d %H:%M:%S') "
+            f"ELSE strftime({c}, '%Y-%m-%d %H:%M:%S') || '.' || lpad(CAST(epoch_us({c}) % 1000000 AS VARCHAR), 6, '0') END"
+        )
+    return f"CAST({c} AS VARCHAR)"
+
+
+_JOB_TEXT = "WITH v AS (" + _union_sql(
+    f"SELECT '{c}' AS column_name, {_text_of(c, ty)} AS value, src_time, src_file, src_line FROM jobs_raw"
+    for c, ty in _JOB_TYPES
+    if c in JOB_PROFILE_COLUMNS
+) + ")"
+
+DISTINCT_PREVIEW_SQL = _JOB_TEXT + """,
+f AS (SELECT column_name, value, min((src_time, src_file, src_line)) AS first FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY first, value) AS position FROM f)
+SELECT column_name, CAST(position AS INTEGER) AS position, value FROM r WHERE position <= 20
+"""
+
+VALUE_PREVIEW_SQL = _JOB_TEXT + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY src_time, src_file, src_line, value) AS position
+      FROM v WHERE value IS NOT NULL)
+SELECT column_name, CAST(position AS INTEGER) AS position, value FROM r WHERE position <= 10
+"""
+
+
+def _profile_sql(c: str, ty: str) -> str:
+    v = _v(c)
+    if ty in _NUMERIC:
+        kind = "'number'"
+        zero = f"count(*) FILTER (WHERE {v} = 0)"
+        d = f"CAST({v} AS DOUBLE)"
+        outl = (
+            f"(SELECT count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) FROM "
+            f"(SELECT {d} AS x FROM production_raw), (SELECT quantile_cont({d}, 0.25) AS q1, "
+            f"quantile_cont({d}, 0.75) AS q3 FROM production_raw))"
+        )
+    elif ty == "string":
+        kind = f"CASE WHEN count(DISTINCT {c}) = count({c}) THEN 'id' ELSE 'category' END"
+        zero, outl = "NULL::BIGINT", "NULL::BIGINT"
+    else:
+        kind, zero, outl = "'category'", "NULL::BIGINT", "NULL::BIGINT"
+    return (
+        f"SELECT '{c}' AS column_name, '{ty}' AS data_type, {kind} AS kind, count(*) FILTER (WHERE {v} IS NULL) "
+        f"AS missing_count, count(DISTINCT {v}) AS distinct_count, {zero} AS zero_count, {outl} AS outlier_count "
+        f"FROM production_raw"
+    )
+
+
+PROFILE_TABLE_SQL = _union_sql(_profile_sql(c, ty) for c, ty in _PROD_TYPES if c in PRODUCTION_PROFILE_COLUMNS)

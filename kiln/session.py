@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     Streaming checkpoints, merge logs and materialized tables go here, so that
     every executor sees them and they survive the loss of any one machine.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session: its own disk is the shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return "/".join([base.rstrip("/"), "kiln", *parts])
 
 

@@ -58,7 +58,8 @@ class MergeSpec:
     change_schema: StructType
     merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
     golds: Sequence[GoldSpec] = field(default_factory=tuple)
-    buckets: int = 64
+    buckets: int | None = None
+    rows_per_bucket: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,8 @@ def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: Mer
     """
     if _exists(spark, target.path("ready")):
         return
-    keyed = silver.withColumn(BUCKET, bucket_of(spec.key, spec.buckets))
+    buckets = spec.buckets or choose_buckets(silver.count(), spec.rows_per_bucket)
+    keyed = silver.withColumn(BUCKET, bucket_of(spec.key, buckets))
     keyed.write.mode("overwrite").partitionBy(BUCKET).parquet(target.path("base"))
     schemas = {"base": keyed.schema}
     base = spark.read.schema(keyed.schema).parquet(target.path("base"))
@@ -111,7 +113,7 @@ def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: Mer
         partial = gold.partial(base, [BUCKET])
         schemas[f"partials/{gold.name}"] = partial.schema
         partial.write.mode("overwrite").partitionBy(BUCKET).parquet(target.path("partials", gold.name))
-    rows = [(name, schema.json()) for name, schema in schemas.items()]
+    rows = [(name, schema.json()) for name, schema in schemas.items()] + [(BUCKETS, str(buckets))]
     spark.createDataFrame(rows, "name string, schema string").coalesce(1).write.mode("overwrite").parquet(
         target.path("ready")
     )
@@ -119,10 +121,25 @@ def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: Mer
         _refresh_gold(spark, gold, target)
 
 
+BUCKETS = "#buckets"
+MAX_BUCKETS = 4096
+
+
+def choose_buckets(rows: int, rows_per_bucket: int) -> int:
+    """Key buckets for a table of ``rows``: about ``rows_per_bucket`` rows
+    each, so a micro-batch rewrites little more than the buckets it touches,
+    with at most :data:`MAX_BUCKETS` partitions."""
+    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+
+
+def _settings(spark: SparkSession, target: MergeTarget) -> dict[str, str]:
+    """The recorded settings of a prepared target (a handful of rows)."""
+    return {r["name"]: r["schema"] for r in spark.read.parquet(target.path("ready")).collect()}
+
+
 def _schemas(spark: SparkSession, target: MergeTarget) -> dict[str, StructType]:
-    """The recorded table schemas (a handful of rows)."""
-    rows = spark.read.parquet(target.path("ready")).collect()
-    return {r["name"]: StructType.fromJson(json.loads(r["schema"])) for r in rows}
+    """The recorded table schemas."""
+    return {k: StructType.fromJson(json.loads(v)) for k, v in _settings(spark, target).items() if k != BUCKETS}
 
 
 def _read(spark: SparkSession, target: MergeTarget, name: str, schema_name: str | None = None) -> DataFrame:
@@ -138,9 +155,10 @@ def _refresh_gold(spark: SparkSession, gold: GoldSpec, target: MergeTarget) -> N
 def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: MergeTarget) -> None:
     """Apply one micro-batch of changes (see the module notes)."""
     spark = changes.sparkSession
-    logged = changes.withColumn(BUCKET, bucket_of(spec.key, spec.buckets))
+    buckets = int(_settings(spark, target)[BUCKETS])
+    logged = changes.withColumn(BUCKET, bucket_of(spec.key, buckets))
     write_batch(logged, target.path("log"), batch_id)
-    # The distinct buckets of one batch: at most ``spec.buckets`` values.
+    # The distinct buckets of one batch: at most ``buckets`` values.
     touched = [r[0] for r in logged.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect()]
     if touched:
         in_touched = F.col(BUCKET).isin(touched)
@@ -149,8 +167,8 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
         log = read_batches(spark, target.path("log"), log_schema, before=batch_id + 1)
         log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, BATCH)
         merged, rejected = spec.merge(base.drop(BUCKET), log)
-        _write_buckets(merged.withColumn(BUCKET, bucket_of(spec.key, spec.buckets)), target.path("target"))
-        _write_buckets(rejected.withColumn(BUCKET, bucket_of(spec.key, spec.buckets)), target.path("quarantine"))
+        _write_buckets(merged.withColumn(BUCKET, bucket_of(spec.key, buckets)), target.path("target"))
+        _write_buckets(rejected.withColumn(BUCKET, bucket_of(spec.key, buckets)), target.path("quarantine"))
         current = _read(spark, target, "target", "base").where(in_touched)
         for gold in spec.golds:
             _write_buckets(gold.partial(current, [BUCKET]), target.path("partials", gold.name))
