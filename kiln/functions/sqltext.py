@@ -24,4 +24,4 @@ def exact_round2(num: str, den: str, scale: int) -> str:
 
 def nan_null(col: str) -> str:
     """SQL turning a NaN double into null."""
-    return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
+    return f"(CASE WHEN lower(CAST({col} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {col} END)"

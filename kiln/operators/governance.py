@@ -167,7 +167,7 @@ def _governed_sql(silver_sql: str, columns, masks: dict) -> str:
 
 
 def _tenth_sql(c: str) -> str:
-    return f"CASE WHEN isnan(s.{c}) THEN s.{c} ELSE round(CAST(s.{c} AS DECIMAL(38,12)) * 0.1, 2)::DOUBLE END"
+    return f"CASE WHEN lower(CAST(s.{c} AS VARCHAR)) LIKE '%nan' THEN s.{c} ELSE round(CAST(s.{c} AS DECIMAL(38,12)) * 0.1, 2)::DOUBLE END"
 
 
 def _governed_jobs_sql() -> str:

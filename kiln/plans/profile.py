@@ -199,7 +199,7 @@ _PROD_TYPES = [(f.name, f.spark_type) for f in contracts.PRODUCTION_FIELDS] + [
 
 def _v(c: str) -> str:
     """A column with NaN read as null (doubles only)."""
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c in _DOUBLES else c
+    return f"(CASE WHEN lower(CAST({c} AS VARCHAR)) LIKE '%nan' THEN NULL ELSE {c} END)" if c in _DOUBLES else c
 
 
 def _union_sql(parts) -> str:
