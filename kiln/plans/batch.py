@@ -48,6 +48,18 @@ def landing_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return jobs.unionByName(production)
 
 
+def landing_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing folder and reason code: rejected lines and the files they
+    come from, over the file versions the two landing loads read."""
+    lines = raw(spark, root, "landing_lines")
+    rejected = landing.load_jobs(lines)[1].unionByName(landing.load_production(lines)[1])
+    return (
+        rejected.select("stage", "path", F.explode("reasons").alias("reason"))
+        .groupBy("stage", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_lines"), F.count_distinct("path").alias("files"))
+    )
+
+
 def validate_jobs_contract(spark: SparkSession, root: str) -> DataFrame:
     """Bronze job rows failing the Silver contract, with all their reasons."""
     return clean.validate_jobs(raw(spark, root, "jobs_raw"))

@@ -97,21 +97,32 @@ def typed_value(value: Column, f: Field) -> tuple[Column, Column]:
     raise ValueError(f"unknown field kind {f.kind}")
 
 
+def _once(*cols: Column) -> Column:
+    """Evaluate ``cols`` once per row as generator output.
+
+    A one-element ``inline`` turns the expressions into attributes of a
+    Generate node, which predicates are not pushed below, so later filters
+    on the results never re-evaluate (and duplicate) the expensive parsing.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
+def _split(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Data lines (line_no > 1) with their raw CSV fields, split once."""
+    text = strip_line_end(F.col("line"))
+    return lines.where(F.col("line_no") > 1).select(
+        *keep, _once(csv_fields(text).alias("_raw"), csv_well_formed(text).alias("_ok"))
+    )
+
+
 def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Split and type every data line (line_no > 1) of ``lines``.
 
     Returns the version key, ``line_no``, ``line``, the typed columns of
     ``fields`` (null where rejected) and ``reasons``, the sorted reason codes
-    (empty for a line that loads).
+    (empty for a line that loads). Each line is split and typed once.
     """
-    text = strip_line_end(F.col("line"))
-    body = lines.where(F.col("line_no") > 1).select(
-        *VERSION_KEYS,
-        "line_no",
-        "line",
-        csv_fields(text).alias("_raw"),
-        csv_well_formed(text).alias("_ok"),
-    )
+    body = _split(lines, [*VERSION_KEYS, "line_no", "line"])
     n = len(fields)
     typed_cols, reasons = [], [
         F.when(~F.col("_ok"), F.lit("malformed_quotes")),
@@ -120,7 +131,7 @@ def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     for i, f in enumerate(fields):
         value = csv_value(F.get(F.col("_raw"), i))
         typed, reason = typed_value(value, f)
-        typed_cols.append(typed.cast(f.spark_type).alias(f.name))
+        typed_cols.append(typed.cast(f.spark_type))
         reasons.append(reason)
     reason_arr = F.array_sort(F.array_compact(F.array(*reasons)))
     shaped = (F.col("_ok")) & (F.size("_raw") == n)
@@ -128,20 +139,17 @@ def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         *VERSION_KEYS,
         "line_no",
         "line",
-        *[F.when(shaped, c).alias(f.name) for c, f in zip(typed_cols, fields)],
-        F.when(shaped, reason_arr)
-        .otherwise(F.array_compact(F.array(*reasons[:2])))
-        .alias("reasons"),
+        _once(
+            *[F.when(shaped, c).alias(f.name) for c, f in zip(typed_cols, fields)],
+            F.when(shaped, reason_arr).otherwise(F.array_compact(F.array(*reasons[:2]))).alias("reasons"),
+        ),
     )
 
 
 def field_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Field values as text (before typing) of the data lines that split into
     exactly ``len(fields)`` fields, named by the fields' header names."""
-    text = strip_line_end(F.col("line"))
-    body = lines.where(F.col("line_no") > 1).select(
-        "path", "line_no", csv_fields(text).alias("_raw"), csv_well_formed(text).alias("_ok")
-    )
+    body = _split(lines, ["path", "line_no"])
     shaped = body.where(F.col("_ok") & (F.size("_raw") == len(fields)))
     return shaped.select(
         "path", "line_no", *[csv_value(F.get(F.col("_raw"), i)).alias(f.header) for i, f in enumerate(fields)]
