@@ -37,7 +37,7 @@ def csv_value(raw: Column) -> Column:
     """Value of one raw field: unquoted empty is null, ``""`` is the empty
     string, quotes are removed and doubled quotes become one."""
     quoted = raw.startswith('"')
-    inner = F.regexp_replace(F.substring(raw, 2, 1 << 30), '"$', "")
+    inner = raw.substr(F.lit(2), F.length(raw) - 2)
     return (
         F.when(raw == "", F.lit(None).cast("string"))
         .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln import contracts
 from kiln.operators import clean, kpi
 from kiln.plans.common import publish, raw
 from kiln.sources import landing
@@ -20,24 +21,42 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.list_landing_files(raw(spark, root, "landing_lines"))
 
 
+def _load_folder(spark: SparkSession, root: str, stage: str, pattern: str, fields, dept: str, name: str) -> DataFrame:
+    """Load one landing folder: the chosen file versions are split and typed
+    once into a staging table, from which the quarantine, the per-file counts
+    and the Bronze rows are written."""
+    lines = raw(spark, root, "landing_lines")
+    chosen = landing.read_versions(lines, landing.earliest_versions(lines, stage, pattern))
+    typed = publish(landing.type_lines(chosen, fields), "staging", f"{name}_lines")
+    loaded, rejected = landing.split_loaded(typed, fields, dept)
+    publish(rejected, "quarantine", f"{name}_lines")
+    publish(landing.load_audit(chosen, typed), "audit", f"{name}_files")
+    return publish(loaded, "bronze", name)
+
+
 def load_jobs_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Typed Bronze jobs from the hybrid landing folder.
+    """Typed Bronze jobs from the hybrid landing folder (``.csv`` in any
+    case, any subfolder, first version of each path).
 
-    Writes the Bronze table, the quarantine of rejected lines and the
-    per-file row counts; returns the Bronze rows.
+    Writes the Bronze table, the quarantine of rejected lines with their
+    reasons and the per-file row counts; returns the Bronze rows.
     """
-    loaded, rejected, audit = landing.load_jobs(raw(spark, root, "landing_lines"))
-    publish(rejected, "quarantine", "jobs_lines")
-    publish(audit, "audit", "jobs_files")
-    return publish(loaded, "bronze", "jobs")
+    return _load_folder(
+        spark, root, contracts.JOB_STAGE, contracts.JOB_PATH_PATTERN, contracts.JOB_FIELDS, contracts.JOB_DEPT, "jobs"
+    )
 
 
 def load_production_landing(spark: SparkSession, root: str) -> DataFrame:
     """Typed Bronze production from the ``snowpipe/`` defect landing folder."""
-    loaded, rejected, audit = landing.load_production(raw(spark, root, "landing_lines"))
-    publish(rejected, "quarantine", "production_lines")
-    publish(audit, "audit", "production_files")
-    return publish(loaded, "bronze", "production")
+    return _load_folder(
+        spark,
+        root,
+        contracts.PRODUCTION_STAGE,
+        contracts.PRODUCTION_PATH_PATTERN,
+        contracts.PRODUCTION_FIELDS,
+        contracts.PRODUCTION_DEPT,
+        "production",
+    )
 
 
 def landing_load_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -69,34 +69,45 @@ def read_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return lines.join(versions.select(*VERSION_KEYS), VERSION_KEYS, "left_semi")
 
 
-def typed_value(value: Column, f: Field) -> tuple[Column, Column]:
-    """(typed value, reason or null) for one field value under its contract."""
-    present = value.isNotNull()
+def typed_expr(value: Column, f: Field) -> Column:
+    """The value typed under its contract; null when it does not convert."""
     if f.kind == "string":
-        if f.max_length is None:
-            return value, F.lit(None).cast("string")
-        bad = present & (F.char_length(value) > f.max_length)
-        return value, F.when(bad, F.lit(f"{f.name}_too_long"))
+        return value
     if f.kind == "decimal":
-        typed = F.when(value.rlike(DECIMAL_TEXT), value.try_cast(f.spark_type))
-        bad = present & typed.isNull()
-        return typed, F.when(bad, F.lit(f"{f.name}_not_decimal"))
+        return F.when(value.rlike(DECIMAL_TEXT), value.try_cast(f.spark_type))
     if f.kind == "double":
-        typed = F.when(value.rlike(NUMBER_TEXT) | (value == "NaN"), value.try_cast("double"))
-        bad = present & typed.isNull()
-        return typed, F.when(bad, F.lit(f"{f.name}_not_number"))
+        return F.when(value.rlike(NUMBER_TEXT) | (value == "NaN"), value.try_cast("double"))
     if f.kind == "timestamp":
-        typed = F.when(value.rlike(TIMESTAMP_TEXT), value.try_cast("timestamp_ntz"))
-        bad = present & typed.isNull()
-        return typed, F.when(bad, F.lit(f"{f.name}_not_timestamp"))
+        return F.when(value.rlike(TIMESTAMP_TEXT), value.try_cast("timestamp_ntz"))
     if f.kind == "boolean":
         low = F.lower(value)
-        typed = F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
-        bad = present & typed.isNull()
-        return typed, F.when(bad, F.lit(f"{f.name}_not_boolean"))
+        return F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
     raise ValueError(f"unknown field kind {f.kind}")
 
 
+_REASON_SUFFIX = {
+    "decimal": "not_decimal",
+    "double": "not_number",
+    "timestamp": "not_timestamp",
+    "boolean": "not_boolean",
+}
+
+
+def reason_expr(value: Column, typed: Column, f: Field) -> Column:
+    """The reason code when a present value breaks its contract, else null."""
+    if f.kind == "string":
+        if f.max_length is None:
+            return F.lit(None).cast("string")
+        return F.when(value.isNotNull() & (F.char_length(value) > f.max_length), F.lit(f"{f.name}_too_long"))
+    return F.when(value.isNotNull() & typed.isNull(), F.lit(f"{f.name}_{_REASON_SUFFIX[f.kind]}"))
+
+
+def typed_value(value: Column, f: Field) -> tuple[Column, Column]:
+    """(typed value, reason or null) for one field value under its contract."""
+    typed = typed_expr(value, f)
+    return typed, reason_expr(value, typed, f)
+
+
 def _once(*cols: Column) -> Column:
     """Evaluate ``cols`` once per row as generator output.
 
@@ -120,29 +131,35 @@ def type_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Returns the version key, ``line_no``, ``line``, the typed columns of
     ``fields`` (null where rejected) and ``reasons``, the sorted reason codes
-    (empty for a line that loads). Each line is split and typed once.
+    (empty for a line that loads). Each step (split, field text, typed value,
+    reasons) is evaluated once per line.
     """
-    body = _split(lines, [*VERSION_KEYS, "line_no", "line"])
+    keys = [*VERSION_KEYS, "line_no", "line"]
     n = len(fields)
-    typed_cols, reasons = [], [
-        F.when(~F.col("_ok"), F.lit("malformed_quotes")),
-        F.when(F.size("_raw") != n, F.lit("field_count")),
-    ]
-    for i, f in enumerate(fields):
-        value = csv_value(F.get(F.col("_raw"), i))
-        typed, reason = typed_value(value, f)
-        typed_cols.append(typed.cast(f.spark_type))
-        reasons.append(reason)
-    reason_arr = F.array_sort(F.array_compact(F.array(*reasons)))
-    shaped = (F.col("_ok")) & (F.size("_raw") == n)
-    return body.select(
-        *VERSION_KEYS,
-        "line_no",
-        "line",
-        _once(
-            *[F.when(shaped, c).alias(f.name) for c, f in zip(typed_cols, fields)],
-            F.when(shaped, reason_arr).otherwise(F.array_compact(F.array(*reasons[:2]))).alias("reasons"),
-        ),
+    body = _split(lines, keys)
+    texts = body.select(
+        *keys,
+        "_ok",
+        F.size("_raw").alias("_n"),
+        _once(*[csv_value(F.get(F.col("_raw"), i)).alias(f"_v{i}") for i in range(n)]),
+    )
+    typed = texts.select(
+        *keys,
+        "_ok",
+        "_n",
+        *[f"_v{i}" for i in range(n)],
+        _once(*[typed_expr(F.col(f"_v{i}"), f).cast(f.spark_type).alias(f"_t{i}") for i, f in enumerate(fields)]),
+    )
+    shape = [F.when(~F.col("_ok"), F.lit("malformed_quotes")), F.when(F.col("_n") != n, F.lit("field_count"))]
+    values = [reason_expr(F.col(f"_v{i}"), F.col(f"_t{i}"), f) for i, f in enumerate(fields)]
+    shaped = F.col("_ok") & (F.col("_n") == n)
+    reasons = F.when(shaped, F.array_sort(F.array_compact(F.array(*shape, *values)))).otherwise(
+        F.array_compact(F.array(*shape))
+    )
+    return typed.select(
+        *keys,
+        *[F.when(shaped, F.col(f"_t{i}")).alias(f.name) for i, f in enumerate(fields)],
+        reasons.alias("reasons"),
     )
 
 
