@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kiln.session import apply_runtime_conf, materialize, shared_dir
@@ -13,9 +16,17 @@ def warehouse(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, "warehouse", *parts)
 
 
+def new_version(spark: SparkSession, *parts: str) -> str:
+    """A new version folder of the stored table ``parts``:
+    ``<warehouse>/<parts>/version=<time>-<id>``. Earlier versions are left in
+    place; the newest is the table's current state."""
+    version = f"version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return warehouse(spark, *parts, version)
+
+
 def publish(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Store ``df`` as the table ``layer/name`` (replacing it), read it back."""
-    return materialize(df, warehouse(df.sparkSession, layer, name))
+    """Store ``df`` as a new version of the table ``layer/name``, read it back."""
+    return materialize(df, new_version(df.sparkSession, layer, name))
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kiln import contracts
 from kiln.operators import governance
 from kiln.plans.batch import silver_jobs, silver_production
-from kiln.plans.common import raw, warehouse
+from kiln.plans.common import new_version, raw
 
 
 def publish_role_views(df: DataFrame, tags, name: str) -> None:
@@ -24,7 +24,7 @@ def write_role_extracts(df: DataFrame, tags, name: str) -> None:
     """Store one governed extract per role under ``governed/<name>/<role>``."""
     for role in contracts.ROLES:
         view = governance.governed_read(df, tags, role)
-        view.write.mode("overwrite").parquet(warehouse(df.sparkSession, "governed", name, role.lower()))
+        view.write.parquet(new_version(df.sparkSession, "governed", name, role.lower()))
 
 
 def governed_read_jobs(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import nested
-from kiln.plans.common import publish, raw, warehouse
+from kiln.plans.common import new_version, publish, raw
 from kiln.sources import intents
 
 
@@ -48,8 +48,7 @@ def write_intent_documents(spark: SparkSession, root: str) -> DataFrame:
     (
         docs.repartition("doc_id")
         .select("doc_id", F.col("body").alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("doc_id")
-        .text(warehouse(spark, "export", "intent_documents"))
+        .write.partitionBy("doc_id")
+        .text(new_version(spark, "export", "intent_documents"))
     )
     return docs

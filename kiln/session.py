@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -61,10 +60,11 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back.
+    """Write ``df`` as Parquet at the new location ``path`` and read it back.
 
     Reading the written table back cuts the lineage, so later stages and
-    retries start from stored data instead of recomputing the plan.
+    retries start from stored data instead of recomputing the plan. The write
+    fails rather than replace anything already at ``path``.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

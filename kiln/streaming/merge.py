@@ -1,28 +1,30 @@
 """Streaming change merge into Silver, with maintained Gold tables.
 
-Storage layout under one root (all on shared storage):
+Storage layout under one root (all on shared storage, append-only):
 
-* ``base``      the Silver table before any change, partitioned by key bucket;
-* ``log``       every change received, one partition per micro-batch;
-* ``target``    the current Silver table, partitioned by key bucket;
+* ``target``    Silver rows by key bucket; batch ``-1`` is the table before
+                any change (the *base*), later batches hold recomputed buckets;
+* ``log``       every change received, per micro-batch;
 * ``partials/<gold>``  KPI partial aggregates per key bucket;
-* ``gold/<gold>``      the maintained Gold tables;
-* ``quarantine``       rejected changes, by key bucket;
-* ``commits``          one row per applied micro-batch (the target version);
+* ``gold/<gold>``      the maintained Gold tables, one version per batch;
+* ``quarantine``       rejected changes;
+* ``commits``          one row per committed micro-batch with the buckets it
+                       touched (the table version);
 * ``checkpoint``       the stream's own checkpoint (source position).
 
-A micro-batch appends its changes to the log, then recomputes only the key
-buckets it touches: their new rows are the closed-form merge of the base
-rows and all logged changes of those buckets (see
-:mod:`kiln.operators.changes`), written with dynamic partition overwrite, so
-untouched buckets are not rewritten. Because the result is a function of the
-base and the log, a replayed micro-batch rewrites identical files, and a
-capture batch split across micro-batches still reduces correctly.
+A micro-batch logs its changes, then recomputes only the key buckets it
+touches: their rows are the closed-form merge of the base rows and all logged
+changes of those buckets (see :mod:`kiln.operators.changes`). The current
+rows of a bucket are those written by the latest committed batch that touched
+it, or the base. Because a bucket's rows are a function of the base and the
+log, a replayed micro-batch produces the same rows, and a capture batch split
+across micro-batches still reduces correctly. Every attempt writes its own
+folders and becomes visible on commit (:mod:`kiln.streaming.batches`).
 
 Maintained Gold tables keep, per bucket, the partial aggregates of their KPI;
-a refresh recomputes the partials of the touched buckets and combines all
-partials (a table of buckets x groups rows) into the Gold rows. A group whose
-rows all leave simply has no partials left and disappears.
+a refresh recomputes the partials of the touched buckets and combines the
+current partials of all buckets (buckets x groups rows) into the Gold rows. A
+group whose rows all leave has no partials left and disappears.
 """
 
 from __future__ import annotations
@@ -34,11 +36,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from kiln.streaming.ingest import BATCH, read_batches, write_batch
+from kiln.streaming import batches
 
 BUCKET = "_bucket"
+BASE_BATCH = -1
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -75,110 +79,148 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def choose_buckets(rows: int, rows_per_bucket: int) -> int:
+    """Key buckets for a table of ``rows``: about ``rows_per_bucket`` rows
+    each, so a micro-batch rewrites little more than the buckets it touches,
+    with at most :data:`MAX_BUCKETS` of them."""
+    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+@dataclass(frozen=True)
+class _Settings:
+    buckets: int
+    base_attempt: str
+    schemas: dict[str, StructType]
+
+
+def _settings(spark: SparkSession, target: MergeTarget) -> _Settings | None:
+    """The recorded settings of a prepared target (a handful of rows)."""
     try:
-        spark.read.parquet(path).schema
-        return True
+        rows = spark.read.parquet(target.path("ready")).collect()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
         raise
+    values = {r["name"]: r["value"] for r in rows}
+    schemas = {
+        k[len("schema:"):]: StructType.fromJson(json.loads(v)) for k, v in values.items() if k.startswith("schema:")
+    }
+    return _Settings(int(values["buckets"]), values["base_attempt"], schemas)
+
+
+def _strip(schema: StructType) -> StructType:
+    """A schema without the bookkeeping columns."""
+    drop = {BUCKET, batches.BATCH, batches.ATTEMPT}
+    return StructType([f for f in schema.fields if f.name not in drop])
 
 
 def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: MergeTarget) -> None:
-    """Store the base Silver table, the initial target and Gold, once.
+    """Store the base Silver rows, their partial aggregates and Gold, once.
 
     Does nothing when the target was prepared before (a restart). The
-    schemas of the stored tables are recorded too, so that tables that are
-    still empty can be read.
+    settings (bucket count, schemas) are recorded last, so a prepare that
+    failed half way is simply done again in new folders.
     """
-    if _exists(spark, target.path("ready")):
+    if _settings(spark, target) is not None:
         return
+    attempt = batches.new_attempt()
     buckets = spec.buckets or choose_buckets(silver.count(), spec.rows_per_bucket)
     keyed = silver.withColumn(BUCKET, bucket_of(spec.key, buckets))
-    keyed.write.mode("overwrite").partitionBy(BUCKET).parquet(target.path("base"))
-    schemas = {"base": keyed.schema}
-    base = spark.read.schema(keyed.schema).parquet(target.path("base"))
-    base.write.mode("overwrite").partitionBy(BUCKET).parquet(target.path("target"))
+    batches.write_attempt(keyed, target.path("target"), BASE_BATCH, attempt, [BUCKET])
+    schemas = {"target": _strip(keyed.schema)}
+    everything = {b: (BASE_BATCH, attempt) for b in range(buckets)}
+    base = _read_bucketed(spark, target.path("target"), schemas["target"], everything)
+    base = base.drop(batches.BATCH, batches.ATTEMPT)
     for gold in spec.golds:
         partial = gold.partial(base, [BUCKET])
-        schemas[f"partials/{gold.name}"] = partial.schema
-        partial.write.mode("overwrite").partitionBy(BUCKET).parquet(target.path("partials", gold.name))
-    rows = [(name, schema.json()) for name, schema in schemas.items()] + [(BUCKETS, str(buckets))]
-    spark.createDataFrame(rows, "name string, schema string").coalesce(1).write.mode("overwrite").parquet(
+        schemas[f"partials/{gold.name}"] = _strip(partial.schema)
+        batches.write_attempt(partial, target.path("partials", gold.name), BASE_BATCH, attempt, [BUCKET])
+    for gold in spec.golds:
+        settings = _Settings(buckets, attempt, schemas)
+        schemas[f"gold/{gold.name}"] = _write_gold(spark, gold, target, settings, everything, BASE_BATCH, attempt)
+    rows = [("buckets", str(buckets)), ("base_attempt", attempt)] + [
+        (f"schema:{name}", schema.json()) for name, schema in schemas.items()
+    ]
+    spark.createDataFrame(rows, "name string, value string").coalesce(1).write.mode("append").parquet(
         target.path("ready")
     )
-    for gold in spec.golds:
-        _refresh_gold(spark, gold, target)
-
 
-BUCKETS = "#buckets"
-MAX_BUCKETS = 4096
-
-
-def choose_buckets(rows: int, rows_per_bucket: int) -> int:
-    """Key buckets for a table of ``rows``: about ``rows_per_bucket`` rows
-    each, so a micro-batch rewrites little more than the buckets it touches,
-    with at most :data:`MAX_BUCKETS` partitions."""
-    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
 
+def _current_map(
+    spark: SparkSession, target: MergeTarget, settings: _Settings, extra: tuple[int, str, Sequence[int]] | None = None
+) -> dict[int, tuple[int, str]]:
+    """bucket -> (batch, attempt) holding its current rows."""
+    current = {b: (BASE_BATCH, settings.base_attempt) for b in range(settings.buckets)}
+    commits = batches.committed(spark, target.root)
+    if extra is not None:
+        commits = [c for c in commits if c[0] != extra[0]] + [extra]
+    for batch_id, attempt, touched in sorted(commits, key=lambda c: c[0]):
+        for b in touched:
+            current[b] = (batch_id, attempt)
+    return current
 
-def _settings(spark: SparkSession, target: MergeTarget) -> dict[str, str]:
-    """The recorded settings of a prepared target (a handful of rows)."""
-    return {r["name"]: r["schema"] for r in spark.read.parquet(target.path("ready")).collect()}
 
+def _read_bucketed(spark: SparkSession, path: str, schema: StructType, mapping: dict[int, tuple[int, str]]) -> DataFrame:
+    """Rows of a bucketed table as given by a bucket -> (batch, attempt) map.
 
-def _schemas(spark: SparkSession, target: MergeTarget) -> dict[str, StructType]:
-    """The recorded table schemas."""
-    return {k: StructType.fromJson(json.loads(v)) for k, v in _settings(spark, target).items() if k != BUCKETS}
-
-
-def _read(spark: SparkSession, target: MergeTarget, name: str, schema_name: str | None = None) -> DataFrame:
-    schema = _schemas(spark, target)[schema_name or name]
-    return spark.read.schema(schema).parquet(target.path(name))
+    The map has at most :data:`MAX_BUCKETS` rows; joining it on the
+    partition columns lets Spark prune to the listed folders.
+    """
+    pairs = sorted(set(mapping.values()))
+    data = batches.read_committed(spark, path, schema, pairs, extra=[StructField(BUCKET, IntegerType())])
+    keys = spark.createDataFrame(
+        [(b, ba, at) for b, (ba, at) in mapping.items()],
+        StructType(
+            [
+                StructField(BUCKET, IntegerType()),
+                StructField(batches.BATCH, LongType()),
+                StructField(batches.ATTEMPT, StringType()),
+            ]
+        ),
+    )
+    return data.join(F.broadcast(keys), [BUCKET, batches.BATCH, batches.ATTEMPT], "left_semi")
 
 
-def _refresh_gold(spark: SparkSession, gold: GoldSpec, target: MergeTarget) -> None:
-    partials = _read(spark, target, f"partials/{gold.name}")
-    gold.finish(partials.drop(BUCKET)).write.mode("overwrite").parquet(target.path("gold", gold.name))
+def _write_gold(
+    spark, gold: GoldSpec, target: MergeTarget, settings: _Settings, mapping, batch_id: int, attempt: str
+) -> StructType:
+    path = target.path("partials", gold.name)
+    partials = _read_bucketed(spark, path, settings.schemas[f"partials/{gold.name}"], mapping)
+    finished = gold.finish(partials.drop(BUCKET, batches.BATCH, batches.ATTEMPT))
+    batches.write_attempt(finished, target.path("gold", gold.name), batch_id, attempt)
+    return finished.schema
 
 
 def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: MergeTarget) -> None:
     """Apply one micro-batch of changes (see the module notes)."""
     spark = changes.sparkSession
-    buckets = int(_settings(spark, target)[BUCKETS])
-    logged = changes.withColumn(BUCKET, bucket_of(spec.key, buckets))
-    write_batch(logged, target.path("log"), batch_id)
-    # The distinct buckets of one batch: at most ``buckets`` values.
-    touched = [r[0] for r in logged.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect()]
+    settings = _settings(spark, target)
+    attempt = batches.new_attempt()
+    logged = changes.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
+    batches.write_attempt(logged, target.path("log"), batch_id, attempt)
+    log_schema = StructType(list(spec.change_schema.fields) + [StructField(BUCKET, IntegerType())])
+    this = batches.read_committed(spark, target.path("log"), log_schema, [(batch_id, attempt)])
+    # The distinct buckets of one batch: at most ``settings.buckets`` values.
+    touched = sorted(r[0] for r in this.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
     if touched:
-        in_touched = F.col(BUCKET).isin(touched)
-        base = _read(spark, target, "base").where(in_touched)
-        log_schema = StructType(list(spec.change_schema.fields) + [StructField(BUCKET, IntegerType())])
-        log = read_batches(spark, target.path("log"), log_schema, before=batch_id + 1)
-        log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, BATCH)
-        merged, rejected = spec.merge(base.drop(BUCKET), log)
-        _write_buckets(merged.withColumn(BUCKET, bucket_of(spec.key, buckets)), target.path("target"))
-        _write_buckets(rejected.withColumn(BUCKET, bucket_of(spec.key, buckets)), target.path("quarantine"))
-        current = _read(spark, target, "target", "base").where(in_touched)
+        earlier = [(b, a) for b, a, _ in batches.committed(spark, target.root, before=batch_id)]
+        log = batches.read_committed(spark, target.path("log"), log_schema, earlier + [(batch_id, attempt)])
+        log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, batches.BATCH, batches.ATTEMPT)
+        base_map = {b: (BASE_BATCH, settings.base_attempt) for b in touched}
+        base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], base_map)
+        merged, rejected = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), log)
+        keyed = merged.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
+        batches.write_attempt(keyed, target.path("target"), batch_id, attempt, [BUCKET])
+        batches.write_attempt(rejected, target.path("quarantine"), batch_id, attempt)
+        mine = {b: (batch_id, attempt) for b in touched}
+        current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
+        current = current.drop(batches.BATCH, batches.ATTEMPT)
+        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched))
         for gold in spec.golds:
-            _write_buckets(gold.partial(current, [BUCKET]), target.path("partials", gold.name))
-            _refresh_gold(spark, gold, target)
-    commit = spark.range(1).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(len(touched)).alias("touched_buckets"),
-        F.current_timestamp().alias("applied_at"),
-    )
-    write_batch(commit, target.path("commits"), batch_id)
+            partial = gold.partial(current, [BUCKET])
+            batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt, [BUCKET])
+            _write_gold(spark, gold, target, settings, mapping, batch_id, attempt)
+    batches.commit(spark, target.root, batch_id, attempt, touched)
 
 
 def stream_merge(
@@ -208,11 +250,17 @@ def merge_stream(
     target: MergeTarget,
     available_now: bool = False,
     interval: str = "1 minute",
+    to_changes: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start merging an already defined stream of change rows."""
+    """Start merging an already defined stream.
+
+    ``to_changes`` turns each micro-batch into change rows first (for
+    example, commit records of an upstream stream into the rows they made
+    visible); by default the stream already holds change rows.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, spec, target)
+        merge_batch(to_changes(batch) if to_changes else batch, batch_id, spec, target)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.path("checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -221,9 +269,19 @@ def merge_stream(
 
 def current_table(spark: SparkSession, target: MergeTarget) -> DataFrame:
     """The current Silver table kept by the stream."""
-    return _read(spark, target, "target", "base").drop(BUCKET)
+    settings = _settings(spark, target)
+    mapping = _current_map(spark, target, settings)
+    rows = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mapping)
+    return rows.drop(BUCKET, batches.BATCH, batches.ATTEMPT)
 
 
 def gold_table(spark: SparkSession, target: MergeTarget, name: str) -> DataFrame:
-    """A maintained Gold table."""
-    return spark.read.parquet(target.path("gold", name))
+    """A maintained Gold table as of the latest committed batch that
+    changed any rows (batches without changes keep the previous Gold)."""
+    settings = _settings(spark, target)
+    last = (BASE_BATCH, settings.base_attempt)
+    for batch_id, attempt, touched in batches.committed(spark, target.root):
+        if touched:
+            last = (batch_id, attempt)
+    gold = batches.read_committed(spark, target.path("gold", name), settings.schemas[f"gold/{name}"], [last])
+    return gold.drop(batches.BATCH, batches.ATTEMPT)
