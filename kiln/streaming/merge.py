@@ -93,8 +93,14 @@ class _Settings:
     schemas: dict[str, StructType]
 
 
+# Settings never change once a target is prepared; read them once per process.
+_SETTINGS: dict[str, _Settings] = {}
+
+
 def _settings(spark: SparkSession, target: MergeTarget) -> _Settings | None:
     """The recorded settings of a prepared target (a handful of rows)."""
+    if target.root in _SETTINGS:
+        return _SETTINGS[target.root]
     try:
         rows = spark.read.parquet(target.path("ready")).collect()
     except Exception as err:
@@ -105,7 +111,9 @@ def _settings(spark: SparkSession, target: MergeTarget) -> _Settings | None:
     schemas = {
         k[len("schema:"):]: StructType.fromJson(json.loads(v)) for k, v in values.items() if k.startswith("schema:")
     }
-    return _Settings(int(values["buckets"]), values["base_attempt"], schemas)
+    settings = _Settings(int(values["buckets"]), values["base_attempt"], schemas)
+    _SETTINGS[target.root] = settings
+    return settings
 
 
 def _strip(schema: StructType) -> StructType:
@@ -147,11 +155,15 @@ def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: Mer
 
 
 def _current_map(
-    spark: SparkSession, target: MergeTarget, settings: _Settings, extra: tuple[int, str, Sequence[int]] | None = None
+    spark: SparkSession,
+    target: MergeTarget,
+    settings: _Settings,
+    extra: tuple[int, str, Sequence[int]] | None = None,
+    commits: list | None = None,
 ) -> dict[int, tuple[int, str]]:
     """bucket -> (batch, attempt) holding its current rows."""
     current = {b: (BASE_BATCH, settings.base_attempt) for b in range(settings.buckets)}
-    commits = batches.committed(spark, target.root)
+    commits = batches.committed(spark, target.root) if commits is None else commits
     if extra is not None:
         commits = [c for c in commits if c[0] != extra[0]] + [extra]
     for batch_id, attempt, touched in sorted(commits, key=lambda c: c[0]):
@@ -203,7 +215,8 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
     # The distinct buckets of one batch: at most ``settings.buckets`` values.
     touched = sorted(r[0] for r in this.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
     if touched:
-        earlier = [(b, a) for b, a, _ in batches.committed(spark, target.root, before=batch_id)]
+        commits = batches.committed(spark, target.root, before=batch_id)
+        earlier = [(b, a) for b, a, _ in commits]
         log = batches.read_committed(spark, target.path("log"), log_schema, earlier + [(batch_id, attempt)])
         log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, batches.BATCH, batches.ATTEMPT)
         base_map = {b: (BASE_BATCH, settings.base_attempt) for b in touched}
@@ -215,7 +228,7 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
         mine = {b: (batch_id, attempt) for b in touched}
         current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
         current = current.drop(batches.BATCH, batches.ATTEMPT)
-        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched))
+        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched), commits)
         for gold in spec.golds:
             partial = gold.partial(current, [BUCKET])
             batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt, [BUCKET])
