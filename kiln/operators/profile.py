@@ -123,15 +123,13 @@ def inspect_categoricals(df: DataFrame, cols: Sequence[str], top_n: int = 10) ->
     most frequent values (null is a value; ties by value, null last)."""
     long = _long(df, cols, cast="string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("value_count"))
-    w_all = Window.partitionBy("column_name")
-    totals = counts.select(
-        "column_name",
-        "value",
-        "value_count",
-        F.sum("value_count").over(w_all).alias("total_rows"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("value_count")).otherwise(0)).over(w_all).alias("non_null_count"),
-        F.count("value").over(w_all).alias("distinct_count"),
+    per_column = counts.groupBy("column_name").agg(
+        F.sum("value_count").alias("total_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("value_count")).otherwise(0)).alias("non_null_count"),
+        F.count("value").alias("distinct_count"),
     )
+    # One row per column: a broadcast bounded by the number of columns.
+    totals = counts.join(F.broadcast(per_column), "column_name")
     w = Window.partitionBy("column_name").orderBy(F.desc("value_count"), F.asc_nulls_last("value"))
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select(
@@ -151,18 +149,105 @@ def inspect_categoricals(df: DataFrame, cols: Sequence[str], top_n: int = 10) ->
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def exact_quantiles(
+    long: DataFrame, keys: Sequence[str], qs: Sequence[float], value: str = "value", partitions: int | None = None
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys``, without gathering
+    a group in one task.
+
+    The value at 0-based position ``(n - 1) q`` of the sorted non-null
+    values, interpolated linearly between neighbours. Steps: distinct values
+    with their counts (combined map-side, so a value repeated a billion
+    times is one row); a range-partitioned sort of those; running counts
+    within each partition; per-partition offsets from a small table
+    (partitions x groups rows); finally the values at the needed ranks.
+    Returns ``keys`` and ``q``, an array with one entry per ``qs``; groups
+    without values are absent.
+    """
+    spark = long.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(keys)
+    counts = long.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [*keys, value]
+    ranged = counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    run = tagged.withColumn("_run", F.sum("_c").over(running))
+    part_tot = run.groupBy("_pid", *keys).agg(F.max("_run").alias("_tot"))
+    offsets = part_tot.select(
+        "_pid",
+        *keys,
+        (F.sum("_tot").over(Window.partitionBy(*keys).orderBy("_pid")) - F.col("_tot")).alias("_off"),
+        F.sum("_tot").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    # At most partitions x groups rows: a bounded broadcast.
+    ranked = run.join(F.broadcast(offsets), ["_pid", *keys]).select(
+        *keys, value, (F.col("_off") + F.col("_run") - F.col("_c")).alias("_start"), (F.col("_off") + F.col("_run")).alias("_end")
+    )
+    sizes = offsets.select(*keys, "_n").distinct()
+    wanted = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("qi"),
+                    ((F.col("_n") - 1) * F.lit(q)).alias("pos"),
+                )
+                for i, q in enumerate(qs)
+            ]
+        )
+    )
+    targets = sizes.select(*keys, wanted.alias("t")).select(
+        *keys,
+        F.col("t.qi").alias("qi"),
+        F.col("t.pos").alias("pos"),
+        F.floor(F.col("t.pos")).alias("lo"),
+        F.ceil(F.col("t.pos")).alias("hi"),
+    )
+    # Groups x quantiles rows: a bounded broadcast; each value row matches
+    # only the few targets whose rank it covers.
+    hit = ranked.join(
+        F.broadcast(targets),
+        [ranked[k].eqNullSafe(targets[k]) for k in keys]
+        + [
+            ((targets["lo"] >= ranked["_start"]) & (targets["lo"] < ranked["_end"]))
+            | ((targets["hi"] >= ranked["_start"]) & (targets["hi"] < ranked["_end"]))
+        ],
+    ).select(
+        *[ranked[k] for k in keys],
+        targets["qi"],
+        targets["pos"],
+        targets["lo"],
+        targets["hi"],
+        ranked[value].alias("_v"),
+        ranked["_start"],
+        ranked["_end"],
+    )
+
+    def covers(rank: str) -> Column:
+        return (F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_end"))
+
+    per_q = hit.groupBy(*keys, "qi", "pos", "lo").agg(
+        F.max(F.when(covers("lo"), F.col("_v"))).alias("_lv"),
+        F.max(F.when(covers("hi"), F.col("_v"))).alias("_hv"),
+    )
+    interp = F.col("_lv") + (F.col("_hv") - F.col("_lv")) * (F.col("pos") - F.col("lo"))
+    per_q = per_q.select(*keys, "qi", F.when(F.col("pos") == F.col("lo"), F.col("_lv")).otherwise(interp).alias("v"))
+    grouped = per_q.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("qi", "v"))).alias("_qs"))
+    return grouped.select(*keys, F.transform("_qs", lambda x: x["v"]).alias("q"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample deviation, min, interpolated quartiles and max per
     column, over values that are neither null nor NaN."""
     long = _long(df, cols)
-    stats = long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("q"),
         F.max("value").alias("max"),
     )
+    stats = moments.join(exact_quantiles(long, ["column_name"], QUARTILES), "column_name", "left")
     return stats.select(
         "column_name",
         F.col("count").cast("bigint").alias("count"),
@@ -335,9 +420,8 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     """Quartiles, whiskers (last values within 1.5 IQR) and outlier counts
     per column and value of ``by`` (rows with a null ``by`` left out)."""
     long = _long(df.where(F.col(by).isNotNull()), cols, keep=[by])
-    quart = long.groupBy("column_name", by).agg(
-        F.percentile("value", F.array(*[F.lit(q) for q in QUARTILES])).alias("q")
-    )
+    groups = long.select("column_name", by).distinct()
+    quart = groups.join(exact_quantiles(long, ["column_name", by], QUARTILES), ["column_name", by], "left")
     fences = quart.select(
         "column_name",
         by,
@@ -582,7 +666,8 @@ def profile_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def _outlier_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     long = _long(df, cols)
-    quart = long.groupBy("column_name").agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    groups = long.select("column_name").distinct()
+    quart = groups.join(exact_quantiles(long, ["column_name"], [0.25, 0.75]), "column_name", "left")
     fences = quart.select(
         "column_name",
         (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lo"),

@@ -151,3 +151,18 @@ def test_type_mismatch_families(spark, sf001):
     assert len(rows) == 13
     assert rows["Job_ID"].contract_type == "VARCHAR(10)"
     assert not rows["Material_Used"].type_differs or rows["Material_Used"].recommended_type.startswith("VARCHAR")
+
+
+def test_exact_quantiles_brute_force(spark):
+    import numpy as np
+
+    # A hot value holding a third of the rows, ties, a one-value group, nulls.
+    rows = [("a", 7.0)] * 300 + [("a", float(i % 97)) for i in range(600)] + [("b", 3.5), ("c", None)]
+    long = spark.createDataFrame(rows, "column_name string, value double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r.column_name: r.q for r in profile.exact_quantiles(long, ["column_name"], qs, partitions=7).collect()}
+    assert set(got) == {"a", "b"}
+    for name in ("a", "b"):
+        vals = np.array([v for c, v in rows if c == name and v is not None])
+        expected = np.quantile(vals, qs, method="linear")
+        assert np.allclose(got[name], expected, rtol=1e-12, atol=1e-12), name
