@@ -237,3 +237,13 @@ def load_production(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         contracts.PRODUCTION_FIELDS,
         contracts.PRODUCTION_DEPT,
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+LIST_LANDING_FILES_SQL = """
+WITH v AS (SELECT stage, path, modified, count(*) AS line_count FROM landing_lines GROUP BY ALL)
+SELECT stage, path, modified, line_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY stage, path ORDER BY modified DESC) AS rn FROM v)
+WHERE rn = 1
+"""
