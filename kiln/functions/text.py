@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 # A CSV field after a leading comma: either a quoted field where a doubled
 # quote stands for one quote, or an unquoted run without commas or quotes.
@@ -57,6 +57,4 @@ def render_text(col: Column, data_type: DataType) -> Column:
     as :func:`render_timestamp`, others by their standard cast."""
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
         return render_timestamp(col)
-    if isinstance(data_type, DecimalType):
-        return col.cast("string")
     return col.cast("string")

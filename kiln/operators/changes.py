@@ -28,11 +28,15 @@ from pyspark.sql import functions as F
 from kiln import contracts
 from kiln.functions.grading import bucket_thresholds, label_flag
 
+# Preference among changes tied on _seq: UPDATE, then INSERT, then DELETE.
 ACTION_RANK = {"UPDATE": 3, "INSERT": 2, "DELETE": 1}
 
 
 def _action_rank(col: Column) -> Column:
-    return F.when(col == "UPDATE", 3).when(col == "INSERT", 2).when(col == "DELETE", 1).otherwise(0)
+    expr = None
+    for action, rank in ACTION_RANK.items():
+        expr = F.when(col == action, rank) if expr is None else expr.when(col == action, rank)
+    return expr.otherwise(0)
 
 
 def normalize_actions(changes: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from kiln.functions.metrics import fractional_part, no_nan
 from kiln.functions.text import render_text

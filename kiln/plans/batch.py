@@ -21,16 +21,40 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.list_landing_files(raw(spark, root, "landing_lines"))
 
 
-def _load_folder(spark: SparkSession, root: str, stage: str, pattern: str, fields, dept: str, name: str) -> DataFrame:
-    """Load one landing folder: the chosen file versions are split and typed
-    once into a staging table, from which the quarantine, the per-file counts
-    and the Bronze rows are written."""
-    lines = raw(spark, root, "landing_lines")
+def _staged_load(lines: DataFrame, stage: str, pattern: str, fields, dept: str, name: str):
+    """(Bronze rows, rejected lines, per-file audit) of one landing folder.
+
+    The chosen file versions are split and typed once into a staging table;
+    the three outputs are cheap projections of it."""
     chosen = landing.read_versions(lines, landing.earliest_versions(lines, stage, pattern))
     typed = publish(landing.type_lines(chosen, fields), "staging", f"{name}_lines")
     loaded, rejected = landing.split_loaded(typed, fields, dept)
+    return loaded, rejected, landing.load_audit(chosen, typed)
+
+
+def _staged_jobs(lines: DataFrame, name: str = "jobs"):
+    return _staged_load(
+        lines, contracts.JOB_STAGE, contracts.JOB_PATH_PATTERN, contracts.JOB_FIELDS, contracts.JOB_DEPT, name
+    )
+
+
+def _staged_production(lines: DataFrame, name: str = "production"):
+    return _staged_load(
+        lines,
+        contracts.PRODUCTION_STAGE,
+        contracts.PRODUCTION_PATH_PATTERN,
+        contracts.PRODUCTION_FIELDS,
+        contracts.PRODUCTION_DEPT,
+        name,
+    )
+
+
+def _load_folder(spark: SparkSession, root: str, staged, name: str) -> DataFrame:
+    """Write the quarantine, the per-file counts and the Bronze rows of one
+    landing folder; return the Bronze rows."""
+    loaded, rejected, audit = staged(raw(spark, root, "landing_lines"))
     publish(rejected, "quarantine", f"{name}_lines")
-    publish(landing.load_audit(chosen, typed), "audit", f"{name}_files")
+    publish(audit, "audit", f"{name}_files")
     return publish(loaded, "bronze", name)
 
 
@@ -41,22 +65,12 @@ def load_jobs_landing(spark: SparkSession, root: str) -> DataFrame:
     Writes the Bronze table, the quarantine of rejected lines with their
     reasons and the per-file row counts; returns the Bronze rows.
     """
-    return _load_folder(
-        spark, root, contracts.JOB_STAGE, contracts.JOB_PATH_PATTERN, contracts.JOB_FIELDS, contracts.JOB_DEPT, "jobs"
-    )
+    return _load_folder(spark, root, _staged_jobs, "jobs")
 
 
 def load_production_landing(spark: SparkSession, root: str) -> DataFrame:
     """Typed Bronze production from the ``snowpipe/`` defect landing folder."""
-    return _load_folder(
-        spark,
-        root,
-        contracts.PRODUCTION_STAGE,
-        contracts.PRODUCTION_PATH_PATTERN,
-        contracts.PRODUCTION_FIELDS,
-        contracts.PRODUCTION_DEPT,
-        "production",
-    )
+    return _load_folder(spark, root, _staged_production, "production")
 
 
 def landing_load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +145,8 @@ def batch_files_to_gold(spark: SparkSession, root: str) -> DataFrame:
     with its row count.
     """
     lines = raw(spark, root, "landing_lines")
-    jobs_loaded, jobs_rejected, jobs_audit = landing.load_jobs(lines)
-    prod_loaded, prod_rejected, prod_audit = landing.load_production(lines)
+    jobs_loaded, jobs_rejected, jobs_audit = _staged_jobs(lines, "flow_jobs")
+    prod_loaded, prod_rejected, prod_audit = _staged_production(lines, "flow_production")
     publish(jobs_rejected, "quarantine", "flow_jobs_lines")
     publish(prod_rejected, "quarantine", "flow_production_lines")
     publish(jobs_audit.unionByName(prod_audit), "audit", "flow_files")
