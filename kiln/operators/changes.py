@@ -89,6 +89,7 @@ def merge_changes(
     to_target: Callable[[str], list[Column]],
     insert_dept: str,
     rejected: Column | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply surviving changes to ``target``; returns (merged, rejected).
 
@@ -96,26 +97,38 @@ def merge_changes(
     and key). ``to_target(prefix)`` maps the change's values, read from the
     struct ``prefix``, to the target's non-key columns in order, without
     ``dept_tag``. ``rejected`` marks survivors that must not be applied.
+    ``stage`` may store the survivors with their key presence (a table the
+    size of the feed, read by several branches) and return it read back.
+
+    Which changed keys the target already holds is found with a semi join of
+    the target's keys against the changed keys: the changed side is small
+    next to the target, so the target is scanned rather than shuffled when
+    the planner broadcasts it.
     """
     bad = F.lit(False) if rejected is None else F.coalesce(rejected, F.lit(False))
     flagged = survivors.withColumn("_rejected", bad)
-    quarantine = flagged.where(F.col("_rejected") & (F.col("_action") != "DELETE")).drop("_rejected")
-    applied = flagged.where(~F.col("_rejected") & (F.col("_action") != "DELETE")).drop("_rejected")
+    changed = flagged.select(key).distinct()
+    present = (
+        target.select(key).join(changed, key, "left_semi").distinct().withColumn("_in_base", F.lit(True))
+    )
+    tagged = flagged.join(present, key, "left").withColumn("_in_base", F.coalesce("_in_base", F.lit(False)))
+    if stage is not None:
+        tagged = stage(tagged)
+    live = F.col("_action") != "DELETE"
+    quarantine = tagged.where(F.col("_rejected") & live).drop("_rejected", "_in_base")
+    applied = tagged.where(~F.col("_rejected") & live).drop("_rejected")
 
     vals = F.struct(*[F.col(c) for c in value_cols])
-    base_keys = target.groupBy(key).agg(F.lit(True).alias("_in_base"))
-    tagged = applied.join(base_keys, key, "left").withColumn("_in_base", F.coalesce("_in_base", F.lit(False)))
-
     # First INSERT of each key absent from the target.
     inserts = (
-        tagged.where(~F.col("_in_base") & (F.col("_action") == "INSERT"))
+        applied.where(~F.col("_in_base") & (F.col("_action") == "INSERT"))
         .groupBy(key)
         .agg(F.min(F.struct(F.col("_captured_at").alias("at"), vals.alias("v"))).alias("_ins"))
     )
     # Last UPDATE that finds the key present: any for target keys, after the
     # first insert for new keys.
     updates = (
-        tagged.where(F.col("_action") == "UPDATE")
+        applied.where(F.col("_action") == "UPDATE")
         .join(inserts, key, "left")
         .where(F.col("_in_base") | (F.col("_ins").isNotNull() & (F.col("_captured_at") > F.col("_ins.at"))))
         .groupBy(key)
@@ -167,7 +180,9 @@ def latest_job_changes(job_changes: DataFrame) -> DataFrame:
     return latest_change_per_key(job_changes, "job_id", JOB_VALUE_COLUMNS)
 
 
-def merge_jobs(silver_jobs: DataFrame, job_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_jobs(
+    silver_jobs: DataFrame, job_changes: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Silver jobs after the whole job change feed; (merged, rejected)."""
     return merge_changes(
         silver_jobs,
@@ -177,6 +192,7 @@ def merge_jobs(silver_jobs: DataFrame, job_changes: DataFrame) -> tuple[DataFram
         _job_values,
         contracts.JOB_DEPT,
         job_change_rejected(),
+        stage,
     )
 
 
@@ -202,6 +218,7 @@ def merge_production(
     silver_production: DataFrame,
     production_changes: DataFrame,
     level: Callable[[Column], Column] = bucket_thresholds,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Silver production after the whole production change feed.
 
@@ -214,6 +231,7 @@ def merge_production(
         PRODUCTION_VALUE_COLUMNS,
         lambda prefix: _production_values(prefix, level),
         contracts.PRODUCTION_DEPT,
+        stage=stage,
     )
 
 

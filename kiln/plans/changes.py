@@ -11,6 +11,12 @@ from kiln.plans.batch import silver_jobs, silver_production
 from kiln.plans.common import publish, raw
 
 
+def _stager(name: str):
+    """Store the surviving changes once (several branches of the merge read
+    them) as a staging table."""
+    return lambda df: publish(df, "staging", name)
+
+
 def latest_change_per_key(spark: SparkSession, root: str) -> DataFrame:
     """One surviving job change per capture batch and job key."""
     return changes.latest_job_changes(raw(spark, root, "job_changes"))
@@ -19,14 +25,18 @@ def latest_change_per_key(spark: SparkSession, root: str) -> DataFrame:
 def merge_job_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver jobs after applying the whole job change feed; stores the
     merged table and the quarantine of rejected changes."""
-    merged, rejected = changes.merge_jobs(silver_jobs(spark, root), raw(spark, root, "job_changes"))
+    merged, rejected = changes.merge_jobs(
+        silver_jobs(spark, root), raw(spark, root, "job_changes"), stage=_stager("job_survivors")
+    )
     publish(rejected, "quarantine", "job_changes")
     return publish(merged, "silver", "jobs_merged")
 
 
 def merge_production_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver production after applying the whole production change feed."""
-    merged, _ = changes.merge_production(silver_production(spark, root), raw(spark, root, "production_changes"))
+    merged, _ = changes.merge_production(
+        silver_production(spark, root), raw(spark, root, "production_changes"), stage=_stager("production_survivors")
+    )
     return publish(merged, "silver", "production_merged")
 
 

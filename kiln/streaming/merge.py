@@ -60,7 +60,8 @@ class MergeSpec:
 
     key: str
     change_schema: StructType
-    merge: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    # (silver, changes, stage) -> (merged, rejected); see changes.merge_changes.
+    merge: Callable[..., tuple[DataFrame, DataFrame]]
     golds: Sequence[GoldSpec] = field(default_factory=tuple)
     buckets: int | None = None
     rows_per_bucket: int = 1_000_000
@@ -221,7 +222,13 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
         log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, batches.BATCH, batches.ATTEMPT)
         base_map = {b: (BASE_BATCH, settings.base_attempt) for b in touched}
         base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], base_map)
-        merged, rejected = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), log)
+
+        def stage(df: DataFrame) -> DataFrame:
+            batches.write_attempt(df, target.path("staging"), batch_id, attempt)
+            staged = batches.read_committed(spark, target.path("staging"), df.schema, [(batch_id, attempt)])
+            return staged.drop(batches.BATCH, batches.ATTEMPT)
+
+        merged, rejected = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), log, stage)
         keyed = merged.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
         batches.write_attempt(keyed, target.path("target"), batch_id, attempt, [BUCKET])
         batches.write_attempt(rejected, target.path("quarantine"), batch_id, attempt)
