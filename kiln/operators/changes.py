@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kiln import contracts
 from kiln.functions.grading import bucket_thresholds, label_flag
+from kiln.operators.clean import SILVER_JOBS_SQL, SILVER_PRODUCTION_SQL
 
 # Preference among changes tied on _seq: UPDATE, then INSERT, then DELETE.
 ACTION_RANK = {"UPDATE": 3, "INSERT": 2, "DELETE": 1}
@@ -315,3 +316,76 @@ SELECT 'production_changes', _action, _is_update, count(*), count(DISTINCT produ
        count(*) FILTER (WHERE production_id IS NULL), min(_seq), max(_seq), min(_captured_at), max(_captured_at)
 FROM production_changes GROUP BY _action, _is_update
 """
+
+
+def _merge_sql(silver_sql: str, feed: str, key: str, value_cols, target_exprs, reject_sql: str, dept: str) -> str:
+    """DuckDB SQL of the merge, written with window functions and batch
+    order (an independent statement of the rules above).
+
+    ``target_exprs`` lists (target column, SQL over a change alias ``{a}``).
+    """
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in value_cols)
+    existing = ", ".join(
+        f"CASE WHEN lu.{key} IS NOT NULL THEN {expr.format(a='lu')} ELSE b.{col} END AS {col}"
+        for col, expr in target_exprs
+    )
+    inserted = ", ".join(
+        f"CASE WHEN lu.{key} IS NOT NULL THEN {expr.format(a='lu')} ELSE {expr.format(a='fi')} END AS {col}"
+        for col, expr in target_exprs
+    )
+    return f"""
+WITH silver AS ({silver_sql}),
+n AS (
+  SELECT * REPLACE (CASE WHEN _action = 'INSERT' AND coalesce(_is_update, false) THEN 'UPDATE' ELSE _action END AS _action)
+  FROM {feed}
+  WHERE {key} IS NOT NULL AND NOT (_action = 'DELETE' AND coalesce(_is_update, false))),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY _captured_at, {key} ORDER BY _seq DESC,
+    CASE _action WHEN 'UPDATE' THEN 3 WHEN 'INSERT' THEN 2 WHEN 'DELETE' THEN 1 ELSE 0 END DESC, {order}) AS rn
+  FROM n),
+s AS (SELECT * FROM r WHERE rn = 1 AND _action <> 'DELETE' AND NOT ({reject_sql})),
+t AS (SELECT s.*, EXISTS (SELECT 1 FROM silver x WHERE x.{key} = s.{key}) AS in_base FROM s),
+ins AS (SELECT {key}, min(_captured_at) AS ins_at FROM t WHERE NOT in_base AND _action = 'INSERT' GROUP BY {key}),
+u AS (
+  SELECT t.*, row_number() OVER (PARTITION BY t.{key} ORDER BY t._captured_at DESC) AS un
+  FROM t LEFT JOIN ins ON t.{key} = ins.{key}
+  WHERE t._action = 'UPDATE' AND (t.in_base OR (ins.ins_at IS NOT NULL AND t._captured_at > ins.ins_at))),
+lu AS (SELECT * FROM u WHERE un = 1),
+fi AS (
+  SELECT t.* FROM t JOIN ins ON t.{key} = ins.{key} AND t._captured_at = ins.ins_at
+  WHERE t._action = 'INSERT' AND NOT t.in_base)
+SELECT b.{key}, {existing}, b.dept_tag FROM silver b LEFT JOIN lu ON b.{key} = lu.{key}
+UNION ALL
+SELECT fi.{key}, {inserted}, '{dept}' AS dept_tag FROM fi LEFT JOIN lu ON fi.{key} = lu.{key}
+"""
+
+
+def _job_merge_sql() -> str:
+    exprs = [(contracts.JOB_TIME_RENAMES.get(c, c), "{a}." + c) for c in JOB_VALUE_COLUMNS]
+    limits = [("job_id", 10), ("machine_id", 10), ("operation_type", 100), ("job_status", 100), ("optimization_category", 100)]
+    reject = "machine_id IS NULL OR " + " OR ".join(f"coalesce(length({c}), 0) > {n}" for c, n in limits)
+    return _merge_sql(SILVER_JOBS_SQL, "job_changes", "job_id", JOB_VALUE_COLUMNS, exprs, reject, contracts.JOB_DEPT)
+
+
+def _production_merge_sql() -> str:
+    cuts = " ".join(
+        f"WHEN {{a}}.production_volume < {cut} THEN '{label}'"
+        for cut, label in zip(contracts.MERGE_LEVEL_CUTS, contracts.MERGE_LEVEL_LABELS)
+    )
+    level = f"CASE {cuts} WHEN {{a}}.production_volume IS NOT NULL THEN '{contracts.MERGE_LEVEL_LABELS[-1]}' END"
+    label = (
+        f"CASE WHEN {{a}}.defect_status = false THEN '{contracts.DEFECT_LOW}' "
+        f"WHEN {{a}}.defect_status = true THEN '{contracts.DEFECT_HIGH}' ELSE '{contracts.DEFECT_UNDEFINED}' END"
+    )
+    exprs = [("output_level", level)] + [
+        (contracts.PRODUCTION_RENAMES.get(c, c), label if c == "defect_status" else "{a}." + c)
+        for c in PRODUCTION_VALUE_COLUMNS
+    ]
+    return _merge_sql(
+        SILVER_PRODUCTION_SQL, "production_changes", "production_id", PRODUCTION_VALUE_COLUMNS, exprs, "false",
+        contracts.PRODUCTION_DEPT,
+    )
+
+
+MERGE_JOB_CHANGES_SQL = _job_merge_sql()
+MERGE_PRODUCTION_CHANGES_SQL = _production_merge_sql()

@@ -210,8 +210,10 @@ def sort_operation_summary(gold: DataFrame) -> DataFrame:
 # warehouse queries (aggregates joined back to groups), so the tests check
 # the single-pass rewrite above against an independent formulation.
 
-JOB_STATUS_SUMMARY_SQL = f"""
-WITH silver AS ({_SJ}),
+def job_status_summary_sql(silver_sql: str, delay_name: str = "delay_min_avg") -> str:
+    """DuckDB SQL of the job status KPI over the Silver jobs of ``silver_sql``."""
+    return f"""
+WITH silver AS ({silver_sql}),
 base AS (
   SELECT job_status,
          CASE WHEN job_status IS NOT NULL THEN optimization_category END AS optimization_category,
@@ -228,15 +230,18 @@ grp AS (
 tot AS (SELECT job_status, count(*) AS total FROM silver WHERE job_status IS NOT NULL GROUP BY job_status)
 SELECT g.job_status, t.total AS total_count, g.optimization_category,
   CASE WHEN g.optimization_category IS NOT NULL THEN {_r2('g.n * 100', 't.total', 0)} END AS category_ratio_percent,
-  {_r2('g.d_s', 'g.d_n', 0)} AS delay_min_avg,
+  {_r2('g.d_s', 'g.d_n', 0)} AS {delay_name},
   {_r2('g.p_s', 'g.p_n', 0)} AS processing_time_avg,
   {_r2('g.e_s', 'g.e_n', 2)} AS energy_consumption_avg,
   {_r2('g.a_s', 'g.a_n', 0)} AS machine_availability_avg
 FROM grp g LEFT JOIN tot t ON g.job_status = t.job_status
 """
 
-MACHINE_SUMMARY_SQL = f"""
-WITH silver AS ({_SJ}),
+
+def machine_summary_sql(silver_sql: str) -> str:
+    """DuckDB SQL of the machine KPI over the Silver jobs of ``silver_sql``."""
+    return f"""
+WITH silver AS ({silver_sql}),
 grp AS (SELECT machine_id, operation_type, count(*) AS n FROM silver GROUP BY machine_id, operation_type),
 mac AS (
   SELECT machine_id, count(*) AS mn,
@@ -252,8 +257,11 @@ SELECT g.machine_id, g.operation_type,
 FROM grp g LEFT JOIN mac m ON g.machine_id = m.machine_id
 """
 
-OPERATION_SUMMARY_SQL = f"""
-WITH silver AS ({_SP})
+
+def operation_summary_sql(silver_sql: str) -> str:
+    """DuckDB SQL of the operation KPI over the Silver production of ``silver_sql``."""
+    return f"""
+WITH silver AS ({silver_sql})
 SELECT output_level,
   round(avg({_nn('production_cost_usd')}), 2) AS production_cost_usd_avg,
   {_r2('sum(maintenance_hours)', 'count(maintenance_hours)', 0)} AS maintenance_hours_avg,
@@ -266,3 +274,8 @@ SELECT output_level,
   {_r2("count(*) FILTER (WHERE defect_status = '낮음') * 100", 'count(*)', 0)} AS defect_low_percent
 FROM silver GROUP BY output_level
 """
+
+
+JOB_STATUS_SUMMARY_SQL = job_status_summary_sql(_SJ)
+MACHINE_SUMMARY_SQL = machine_summary_sql(_SJ)
+OPERATION_SUMMARY_SQL = operation_summary_sql(_SP)

@@ -196,3 +196,26 @@ def test_six_merge_cells(spark):
         ("J4", "Later", "PRODUCTION"),
     ]
     assert [r.job_id for r in rejected.collect()] == ["J1"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merges_match_sql(spark, folder):
+    from conftest import data_dir
+
+    root = data_dir(folder)
+    jobs = change_jobs.merge_job_changes(spark, root)
+    assert_same_rows(spark_rows(jobs), duck_rows(root, changes.MERGE_JOB_CHANGES_SQL))
+    prod = change_jobs.merge_production_changes(spark, root)
+    assert_same_rows(spark_rows(prod), duck_rows(root, changes.MERGE_PRODUCTION_CHANGES_SQL))
+
+
+def test_maintained_gold_sql_matches_kpis_over_merge(spark, odd):
+    from kiln.operators import kpi
+    from kiln.plans import streams
+
+    jobs = change_jobs.merge_job_changes(spark, odd)
+    gold = kpi.job_status_finish(kpi.job_status_partial(jobs), delay_name="avg_delay_min")
+    assert_same_rows(spark_rows(gold), duck_rows(odd, streams.MAINTAINED_JOB_STATUS_SUMMARY_SQL))
+    assert_same_rows(spark_rows(kpi.machine_summary(jobs)), duck_rows(odd, streams.MAINTAINED_MACHINE_SUMMARY_SQL))
+    prod = change_jobs.merge_production_changes(spark, odd)
+    assert_same_rows(spark_rows(kpi.operation_summary(prod)), duck_rows(odd, streams.MAINTAINED_OPERATION_SUMMARY_SQL))
