@@ -69,7 +69,7 @@ def load_jobs_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_production_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Typed Bronze production from the ``snowpipe/`` defect landing folder."""
+    """Typed Bronze production from the ingest subfolder of the defect landing folder."""
     return _load_folder(spark, root, _staged_production, "production")
 
 

@@ -229,7 +229,7 @@ def load_jobs(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def load_production(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Production files of the defect folder under ``snowpipe/``, ``.csv`` exactly."""
+    """Production files of the defect folder's ingest subfolder, ``.csv`` exactly."""
     return load_stage(
         lines,
         contracts.PRODUCTION_STAGE,
