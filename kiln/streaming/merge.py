@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from kiln.streaming import batches
 
@@ -117,6 +117,50 @@ def _settings(spark: SparkSession, target: MergeTarget) -> _Settings | None:
     return settings
 
 
+@dataclass(frozen=True)
+class _Epoch:
+    """What the current base is: the base rows' attempt, the first batch
+    whose log and commits count on top of it, and log rows carried over the
+    last compaction (batch, attempt)."""
+
+    base_attempt: str
+    log_from: int
+    carry: tuple[int, str] | None
+    carry_buckets: tuple[int, ...] = ()
+
+
+EPOCH_SCHEMA = StructType(
+    [
+        StructField("generation", IntegerType()),
+        StructField("base_attempt", StringType()),
+        StructField("log_from", LongType()),
+        StructField("carry_batch", LongType()),
+        StructField("carry_attempt", StringType()),
+        StructField("carry_buckets", ArrayType(IntegerType())),
+    ]
+)
+
+
+def _epoch_rows(spark: SparkSession, target: MergeTarget) -> list:
+    try:
+        return spark.read.schema(EPOCH_SCHEMA).parquet(target.path("epochs")).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
+def _epoch(spark: SparkSession, target: MergeTarget, settings: _Settings) -> _Epoch:
+    """The latest compaction epoch (read every time: compaction may run in
+    another process), or the prepared base."""
+    rows = _epoch_rows(spark, target)
+    if not rows:
+        return _Epoch(settings.base_attempt, 0, None)
+    last = max(rows, key=lambda r: r["generation"])
+    carry = (last["carry_batch"], last["carry_attempt"]) if last["carry_attempt"] else None
+    return _Epoch(last["base_attempt"], last["log_from"], carry, tuple(last["carry_buckets"] or ()))
+
+
 def _strip(schema: StructType) -> StructType:
     """A schema without the bookkeeping columns."""
     drop = {BUCKET, batches.BATCH, batches.ATTEMPT}
@@ -161,10 +205,15 @@ def _current_map(
     settings: _Settings,
     extra: tuple[int, str, Sequence[int]] | None = None,
     commits: list | None = None,
+    epoch: _Epoch | None = None,
 ) -> dict[int, tuple[int, str]]:
     """bucket -> (batch, attempt) holding its current rows."""
-    current = {b: (BASE_BATCH, settings.base_attempt) for b in range(settings.buckets)}
+    epoch = epoch or _epoch(spark, target, settings)
+    current = {b: (BASE_BATCH, epoch.base_attempt) for b in range(settings.buckets)}
+    for b in epoch.carry_buckets:
+        current[b] = epoch.carry
     commits = batches.committed(spark, target.root) if commits is None else commits
+    commits = [c for c in commits if c[0] >= epoch.log_from]
     if extra is not None:
         commits = [c for c in commits if c[0] != extra[0]] + [extra]
     for batch_id, attempt, touched in sorted(commits, key=lambda c: c[0]):
@@ -216,11 +265,12 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
     # The distinct buckets of one batch: at most ``settings.buckets`` values.
     touched = sorted(r[0] for r in this.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
     if touched:
-        commits = batches.committed(spark, target.root, before=batch_id)
-        earlier = [(b, a) for b, a, _ in commits]
-        log = batches.read_committed(spark, target.path("log"), log_schema, earlier + [(batch_id, attempt)])
+        epoch = _epoch(spark, target, settings)
+        commits = [c for c in batches.committed(spark, target.root, before=batch_id) if c[0] >= epoch.log_from]
+        pairs = ([epoch.carry] if epoch.carry else []) + [(b, a) for b, a, _ in commits] + [(batch_id, attempt)]
+        log = batches.read_committed(spark, target.path("log"), log_schema, pairs)
         log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, batches.BATCH, batches.ATTEMPT)
-        base_map = {b: (BASE_BATCH, settings.base_attempt) for b in touched}
+        base_map = {b: (BASE_BATCH, epoch.base_attempt) for b in touched}
         base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], base_map)
 
         def stage(df: DataFrame) -> DataFrame:
@@ -235,7 +285,7 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
         mine = {b: (batch_id, attempt) for b in touched}
         current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
         current = current.drop(batches.BATCH, batches.ATTEMPT)
-        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched), commits)
+        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched), commits, epoch)
         for gold in spec.golds:
             partial = gold.partial(current, [BUCKET])
             batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt, [BUCKET])
@@ -299,9 +349,78 @@ def gold_table(spark: SparkSession, target: MergeTarget, name: str) -> DataFrame
     """A maintained Gold table as of the latest committed batch that
     changed any rows (batches without changes keep the previous Gold)."""
     settings = _settings(spark, target)
-    last = (BASE_BATCH, settings.base_attempt)
+    epoch = _epoch(spark, target, settings)
+    last = (BASE_BATCH, epoch.base_attempt)
     for batch_id, attempt, touched in batches.committed(spark, target.root):
-        if touched:
+        if touched and batch_id >= epoch.log_from:
             last = (batch_id, attempt)
     gold = batches.read_committed(spark, target.path("gold", name), settings.schemas[f"gold/{name}"], [last])
     return gold.drop(batches.BATCH, batches.ATTEMPT)
+
+
+def compact(spark: SparkSession, spec: MergeSpec, target: MergeTarget) -> bool:
+    """Fold the committed change log into a new base, so that micro-batches
+    stop re-reading old changes. Run it between stream runs (for example as
+    a daily job); returns whether anything was folded.
+
+    The new base is the merge of the current base with every logged change
+    captured before the latest capture time in the log; the changes of that
+    latest capture time are carried into the next epoch, because a capture
+    batch may still be arriving in later micro-batches and must be reduced
+    as a whole. Nothing is deleted: the new base, its partial aggregates,
+    Gold and the carried rows are written as a new attempt, and an epoch
+    record makes them current.
+
+    Like the merge itself, this assumes capture batches arrive in capture
+    order: no change captured before the latest capture time already folded
+    arrives after the compaction.
+    """
+    settings = _settings(spark, target)
+    epoch = _epoch(spark, target, settings)
+    commits = [c for c in batches.committed(spark, target.root) if c[0] >= epoch.log_from]
+    if not commits:
+        return False
+    as_of = commits[-1][0]
+    log_schema = StructType(list(spec.change_schema.fields) + [StructField(BUCKET, IntegerType())])
+    pairs = ([epoch.carry] if epoch.carry else []) + [(b, a) for b, a, _ in commits]
+    log = batches.read_committed(spark, target.path("log"), log_schema, pairs).drop(batches.BATCH, batches.ATTEMPT)
+    latest = log.agg(F.max("_captured_at")).first()[0]
+    if latest is None:
+        return False
+    attempt = batches.new_attempt()
+    everything = {b: (BASE_BATCH, epoch.base_attempt) for b in range(settings.buckets)}
+    base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], everything)
+    settled = log.where(F.col("_captured_at") < F.lit(latest)).drop(BUCKET)
+    new_base, _ = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), settled)
+    keyed = new_base.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
+    batches.write_attempt(keyed, target.path("target"), BASE_BATCH, attempt, [BUCKET])
+    carry = log.where(F.col("_captured_at") >= F.lit(latest))
+    batches.write_attempt(carry, target.path("log"), as_of, attempt)
+    fresh = {b: (BASE_BATCH, attempt) for b in range(settings.buckets)}
+    stored = _read_bucketed(spark, target.path("target"), settings.schemas["target"], fresh)
+    stored = stored.drop(batches.BATCH, batches.ATTEMPT)
+    # The carried changes stay applied: their buckets keep their current rows
+    # (new base plus carry) as this epoch's version.
+    carried = sorted(r[0] for r in carry.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
+    mapping = dict(fresh)
+    current = None
+    if carried:
+        in_carried = F.col(BUCKET).isin(carried)
+        rows, _ = spec.merge(stored.where(in_carried).drop(BUCKET), carry.drop(BUCKET))
+        batches.write_attempt(
+            rows.withColumn(BUCKET, bucket_of(spec.key, settings.buckets)), target.path("target"), as_of, attempt, [BUCKET]
+        )
+        mine = {b: (as_of, attempt) for b in carried}
+        current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
+        current = current.drop(batches.BATCH, batches.ATTEMPT)
+        mapping.update(mine)
+    for gold in spec.golds:
+        partials = target.path("partials", gold.name)
+        batches.write_attempt(gold.partial(stored, [BUCKET]), partials, BASE_BATCH, attempt, [BUCKET])
+        if current is not None:
+            batches.write_attempt(gold.partial(current, [BUCKET]), partials, as_of, attempt, [BUCKET])
+        _write_gold(spark, gold, target, settings, mapping, BASE_BATCH, attempt)
+    generation = max([r["generation"] for r in _epoch_rows(spark, target)], default=0) + 1
+    record = [(generation, attempt, as_of + 1, as_of, attempt, carried)]
+    spark.createDataFrame(record, EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(target.path("epochs"))
+    return True
