@@ -219,3 +219,26 @@ def test_maintained_gold_sql_matches_kpis_over_merge(spark, odd):
     assert_same_rows(spark_rows(kpi.machine_summary(jobs)), duck_rows(odd, streams.MAINTAINED_MACHINE_SUMMARY_SQL))
     prod = change_jobs.merge_production_changes(spark, odd)
     assert_same_rows(spark_rows(kpi.operation_summary(prod)), duck_rows(odd, streams.MAINTAINED_OPERATION_SUMMARY_SQL))
+
+
+def test_capture_changes_between_snapshots(spark):
+    old = spark.createDataFrame(
+        [("K1", "a", 1), ("K2", "b", None), ("K3", "c", 3), ("K4", None, 4)], "k string, s string, n int"
+    )
+    new = spark.createDataFrame(
+        [("K1", "a", 1), ("K2", "b", 2), ("K4", None, 4), ("K5", "e", 5)], "k string, s string, n int"
+    )
+    got = sorted(
+        (r.k, r._action, r._is_update, r.s, r.n) for r in changes.capture_changes(old, new, "k", ["s", "n"]).collect()
+    )
+    # Unchanged rows (nulls equal) give nothing; a delete carries the old values.
+    assert got == [
+        ("K2", "UPDATE", True, "b", 2),
+        ("K3", "DELETE", False, "c", 3),
+        ("K5", "INSERT", False, "e", 5),
+    ]
+    latest = changes.latest_rows(
+        spark.createDataFrame([("K1", 1, "x"), ("K1", 2, "y"), (None, 3, "z")], "k string, t int, v string"),
+        "k", ["t"], ["v"],
+    )
+    assert [(r.k, r.v) for r in latest.collect()] == [("K1", "y")]
