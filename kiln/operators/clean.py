@@ -34,6 +34,26 @@ def job_contract_reasons(df: DataFrame, time_suffix: str = "") -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
 
 
+def job_contract_ok() -> Column:
+    """The Silver contract as a plain conjunction (no reason has fired).
+
+    Written as simple predicates so that Catalyst pushes the key null checks
+    into the Parquet scan; equivalent to an empty :func:`job_contract_reasons`.
+    """
+    def fits(col: str, limit: int) -> Column:
+        return F.col(col).isNull() | (F.char_length(col) <= limit)
+
+    return (
+        F.col("job_id").isNotNull()
+        & F.col("machine_id").isNotNull()
+        & (F.char_length("job_id") <= 10)
+        & (F.char_length("machine_id") <= 10)
+        & fits("operation_type", 100)
+        & fits("job_status", 100)
+        & fits("optimization_category", 100)
+    )
+
+
 def validate_jobs(bronze: DataFrame) -> DataFrame:
     """Each Bronze job row failing the Silver contract, with its reasons."""
     return bronze.select(
@@ -53,9 +73,8 @@ def clean_jobs(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     Valid rows are copied unchanged with the times renamed; repeated rows and
     repeated keys are kept.
     """
-    checked = bronze.withColumn("_reasons", job_contract_reasons(bronze))
-    silver = checked.where(F.size("_reasons") == 0).select(*silver_jobs_projection())
-    rejected = checked.where(F.size("_reasons") > 0).withColumnRenamed("_reasons", "reasons")
+    silver = bronze.where(job_contract_ok()).select(*silver_jobs_projection())
+    rejected = bronze.where(~job_contract_ok()).withColumn("reasons", job_contract_reasons(bronze))
     return silver, rejected
 
 
