@@ -111,3 +111,30 @@ def test_batch_flow_counts(spark, sf001):
     assert len(got) == 7
     assert got[("bronze", "jobs")] >= got[("silver", "jobs")] > 0
     assert got[("gold", "operation_summary")] <= 5
+
+
+def test_operation_summary_edge_cases(spark):
+    from kiln import contracts
+
+    cols = list(contracts.SILVER_PRODUCTION_COLUMNS)
+    types = {
+        "production_volume": "decimal(10,0)", "delivery_delay_days": "decimal(3,0)",
+        "maintenance_hours": "decimal(3,0)", "safety_incident_count": "decimal(3,0)",
+    }
+    schema = ", ".join(
+        f"{c} {types.get(c, 'string' if c in ('production_id', 'output_level', 'defect_status', 'dept_tag') else 'double')}"
+        for c in cols
+    )
+
+    def row(level, flag, cost):
+        values = {c: None for c in cols}
+        values.update(production_id="P1", output_level=level, defect_status=flag, production_cost_usd=cost)
+        return tuple(values[c] for c in cols)
+
+    assert kpi.operation_summary(spark.createDataFrame([], schema)).count() == 0
+    rows = [row("MID", "높음", 10.0), row("MID", "Undefined", float("nan")), row(None, "낮음", None)]
+    got = {r.output_level: r for r in kpi.operation_summary(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {"MID", None}
+    assert got["MID"].defect_high_percent == 50.0 and got["MID"].defect_low_percent == 0.0
+    assert got["MID"].production_cost_usd_avg == 10.0
+    assert got[None].defect_low_percent == 100.0 and got[None].production_cost_usd_avg is None
