@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,3 +37,27 @@ def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFra
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often it is used."""
     return F.transform(F.array(value), body)[0]
+
+
+def beside_other_columns(*used: str) -> Callable:
+    """For functions of a table: hide all columns but ``used`` while they run, so
+    that no other column can clash with theirs. The hidden ones return under
+    their names, unless the function itself adds a column of that name."""
+
+    def decorate(function: Callable) -> Callable:
+        @wraps(function)
+        def run(table: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [c for c in table.columns if c.lower() not in used]
+            prefix = "other "
+            while any(c.startswith(prefix) for c in table.columns):  # calls may be nested
+                prefix = f"_{prefix}"
+            hidden = {c: f"{prefix}{i}" for i, c in enumerate(others)}
+            out = function(table.withColumnsRenamed(hidden), *args, **kwargs)
+            added = {c.lower() for c in out.columns}
+            back = {h: c for c, h in hidden.items()}
+            lost = [h for h, c in back.items() if c.lower() in added]
+            return out.drop(*lost).withColumnsRenamed(back)
+
+        return run
+
+    return decorate

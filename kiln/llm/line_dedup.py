@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE_CHARS
+from kiln.llm.common import SPACE_CHARS, beside_other_columns
 from kiln.sources.tables import read_table
 
 MAX_SHARE = 0.1
@@ -34,6 +34,7 @@ def _lines(text: Column) -> Column:
     return F.filter(lines, lambda x: x != "")
 
 
+@beside_other_columns("host", "text")
 def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Drop lines that more than ``max_share`` of their host's pages contain.
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE, literal_table, stored, word_count
+from kiln.llm.common import SPACE, beside_other_columns, literal_table, stored, word_count
 from kiln.sources.tables import read_table
 
 BLOCK_WORDS = 32
@@ -111,6 +111,7 @@ def _shard_quotas(block: int, seed: int):
     return quotas
 
 
+@beside_other_columns("doc_id", "source", "text")
 def mix_sources(
     docs: DataFrame,
     weigh: Callable[[list[str | None]], list[float]],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE, SPACE_CHARS, WORD, let, stored
+from kiln.llm.common import SPACE, SPACE_CHARS, WORD, beside_other_columns, let, stored
 from kiln.sources.tables import read_table
 
 WINDOW = 5
@@ -26,6 +26,7 @@ HOST_RULES = {
     "repeated_words": "10 * n_repeat_words > n_words",
     "word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
 }
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 
@@ -75,6 +76,7 @@ def _without_space(text: Column) -> Column:
     return text
 
 
+@beside_other_columns("text")
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the text measures that the rules use; a null text measures 0.
 
@@ -123,16 +125,19 @@ def _priors(hosts: DataFrame) -> dict[str, tuple[float, float]]:
     return out
 
 
-def judge_by_host(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Add ``base_failed``, ``host_failed`` (names of the rules that the host
-    fails habitually) and ``kept`` to measured documents.
+@beside_other_columns("source", *MEASURES)
+def judge_by_host(measured: DataFrame) -> DataFrame:
+    """Judge measured documents, with ``source`` as the host.
+
+    Adds ``base_failed``, ``host_failed`` (names of the rules that
+    the host fails habitually) and ``kept``.
 
     A null host is a host of its own. A host's own number of documents sets how
     far its rates are shrunk; a single host keeps the rates it has. Repeated
     rows count and are judged like any others; an empty table stays empty.
     """
     measured = stored(measured, "measured")
-    named = measured.withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")))
+    named = measured.withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
     fails = {r: F.coalesce(F.expr(rule), F.lit(False)) for r, rule in HOST_RULES.items()}
     hosts = named.groupBy("_host").agg(
         F.count(F.lit(1)).alias("docs"), *[F.sum(x.cast("long")).alias(r) for r, x in fails.items()]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import literal_table, stored
+from kiln.llm.common import beside_other_columns, literal_table, stored
 from kiln.sources.tables import read_table
 
 TOLERANCE = 0.002  # of a shard's bytes
@@ -52,14 +52,17 @@ class Interval:
         return self.low != self.high and (not self.on_id or self.low[1] < self.high[1])
 
 
-def _locate(rows: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _locate(rows: DataFrame, levels: list[list[dict]]) -> DataFrame:
     """Add ``node``, the interval of each row, by following all divisions."""
-    rows = rows.withColumn("node", F.lit(0).cast("bigint"))
-    for level in levels:
-        part = F.expr("first + ((CASE WHEN on_id THEN _k2 ELSE _k1 END) - low) div width")
+    if not levels:
+        return rows.withColumn("node", F.lit(0).cast("bigint"))
+    part = "{first} + ((CASE WHEN {on_id} THEN _k2 ELSE _k1 END) - {low}) div {width}"
+    rows = rows.withColumn("node", F.expr(part.format(**levels[0][0])))  # all rows are in the first interval
+    for level in levels[1:]:
+        # Rows of intervals that aren't divided stay where they are.
         rows = (
-            rows.join(F.broadcast(level), "node", "left")
-            .withColumn("node", F.when(F.col("first").isNull(), F.col("node")).otherwise(part))
+            rows.join(F.broadcast(literal_table(rows.sparkSession, level, SPLIT)), "node", "left")
+            .withColumn("node", F.coalesce(F.expr(part.format(first="first", on_id="on_id", low="low", width="width")), "node"))
             .drop("on_id", "low", "width", "first")
         )
     return rows
@@ -130,6 +133,7 @@ def _boundaries(intervals: list[Interval], n_shards: int) -> list[dict]:
     return out
 
 
+@beside_other_columns("doc_id", "text")
 def histogram_sort(docs: DataFrame, n_shards: int) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` to ``docs`` (doc_id, text, ...).
 
@@ -149,7 +153,8 @@ def histogram_sort(docs: DataFrame, n_shards: int) -> DataFrame:
         }
     )
     keys = stored(keyed.select("_k1", "_k2", "size"), "shard-keys")
-    intervals, levels = _count(_locate(keys, levels := [])), levels
+    levels: list[list[dict]] = []
+    intervals = _count(_locate(keys, levels))
     heavy = 1.0
     if intervals:
         total = intervals[0].bytes
@@ -163,7 +168,7 @@ def histogram_sort(docs: DataFrame, n_shards: int) -> DataFrame:
                 rows.append({"node": x.node, "on_id": x.on_id, "low": low, "width": width, "first": next_node})
                 order[x.node] = (next_node, next_node + divide[x.node])
                 next_node += divide[x.node] + 1
-        levels.append(literal_table(spark, rows, SPLIT))
+        levels.append(rows)
         new = _count(_locate(keys, levels).filter(F.col("node") >= rows[0]["first"]))
         finer, at = [], 0
         for x in intervals:

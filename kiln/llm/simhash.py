@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import literal_table, stored
+from kiln.llm.common import beside_other_columns, literal_table, stored
 from kiln.llm.components import connected
 from kiln.sources.tables import read_table
 
@@ -145,6 +145,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return out
 
 
+@beside_other_columns("doc_id", "fp")
 def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Add ``component_id`` and ``first`` to ``docs`` (doc_id, fp, ...).
 

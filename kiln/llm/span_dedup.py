@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE_CHARS, let, stored
+from kiln.llm.common import SPACE_CHARS, beside_other_columns, let, stored
 from kiln.sources.tables import read_table
 
 SPAN = 3
@@ -36,6 +36,7 @@ def _spans(text: Column, span: int) -> Column:
     )
 
 
+@beside_other_columns("doc_id", "text")
 def drop_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     """Remove sentences covered by a repeated run of ``span`` sentences, except
     at the run's first occurrence.
