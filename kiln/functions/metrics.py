@@ -27,13 +27,20 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """Exact ``100 * part / whole`` as a decimal, null when ``whole`` is 0."""
-    return F.try_divide(part.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)"), whole.cast("decimal(20,0)"))
+    """``100 * part / whole`` as :func:`rounded_ratio`, null when ``whole`` is 0."""
+    return rounded_ratio(part.cast("decimal(18,0)") * F.lit(100).cast("decimal(3,0)"), whole)
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` kept exact for decimal totals; null for no values."""
-    return F.try_divide(total, count.cast("decimal(20,0)"))
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half away from zero to 2 places, as a double.
+
+    Whole-number division of the exact decimals rounds once, however large
+    ``count`` is. Null for no values.
+    """
+    n = count.cast("decimal(18,0)")
+    doubled = F.abs(total).cast("decimal(32,12)") * F.lit(200).cast("decimal(3,0)") + n
+    cents = F.call_function("div", doubled, n * F.lit(2).cast("decimal(1,0)"))
+    return F.when(count != 0, F.signum(total.cast("double")) * cents / F.lit(100.0))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -42,7 +49,12 @@ def minutes_between(start: Column, end: Column) -> Column:
     Each time is truncated to its minute first, so 10:00:59 to 10:01:00 is
     one minute. Null if either side is null. Zoneless timestamps only.
     """
-    return F.timestamp_diff("MINUTE", _epoch(), end) - F.timestamp_diff("MINUTE", _epoch(), start)
+
+    def minute(time: Column) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", _epoch(), time)
+        return F.call_function("div", micros - F.pmod(micros, F.lit(60_000_000)), F.lit(60_000_000))
+
+    return minute(end) - minute(start)
 
 
 def truncate_day(col: Column) -> Column:

@@ -8,13 +8,14 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 # A CSV field after a leading comma: either a quoted field where a doubled
 # quote stands for one quote, or an unquoted run without commas or quotes.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
-_LINE = "^(?:" + _FIELD + ")*$"
+# The repeats give nothing back, so a long field or line needs no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_LINE = "^(?:" + _FIELD + r")*+\z"
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:

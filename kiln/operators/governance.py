@@ -38,8 +38,9 @@ def masked_value(col: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return F.lit(contracts.NO_PERMISSION)
     if isinstance(data_type, (DoubleType, FloatType)):
-        exact = F.round(col.try_cast("decimal(38,12)") * _tenth(), 2)
-        return F.when(F.isnan(col), col).otherwise(exact.cast(data_type))
+        exact = F.round(col.try_cast("decimal(38,18)") * _tenth(), 2)
+        # From 10^20 on a double has no fraction left to round.
+        return F.when(F.isnan(col), col).otherwise(F.coalesce(exact.cast(data_type), (col * 0.1).cast(data_type)))
     if isinstance(data_type, DecimalType):
         scaled = F.round(col * _tenth(), 2)
         return F.round(scaled, data_type.scale).cast(data_type)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kiln import contracts
 from kiln.functions.grading import level_sort_key
-from kiln.functions.metrics import exact_mean, minutes_between, no_nan, percent, round_metric
+from kiln.functions.metrics import minutes_between, no_nan, percent, rounded_ratio
 from kiln.functions.sqltext import exact_round2 as _r2
 from kiln.functions.sqltext import nan_null as _nn
 from kiln.operators.clean import SILVER_JOBS_SQL as _SJ
@@ -38,7 +38,7 @@ def _resum(name: str) -> list:
 def _mean(name: str, sum_col=None, n_col=None):
     s = F.col(f"{name}_sum") if sum_col is None else sum_col
     n = F.col(f"{name}_n") if n_col is None else n_col
-    return round_metric(exact_mean(s, n))
+    return rounded_ratio(s, n)
 
 
 # ---------------------------------------------------------------- job status
@@ -86,7 +86,7 @@ def job_status_finish(partial: DataFrame, delay_name: str = "delay_min_avg") ->
     )
     out = groups.withColumn("total_count", total)
     ratio = F.when(
-        F.col("optimization_category").isNotNull(), round_metric(percent(F.col("rows"), F.col("total_count")))
+        F.col("optimization_category").isNotNull(), percent(F.col("rows"), F.col("total_count"))
     )
     return out.select(
         "job_status",
@@ -133,7 +133,7 @@ def machine_finish(partial: DataFrame) -> DataFrame:
     cols = [
         "machine_id",
         "operation_type",
-        round_metric(percent(F.col("rows"), F.sum("rows").over(w))).alias("operation_ratio_percent"),
+        percent(F.col("rows"), F.sum("rows").over(w)).alias("operation_ratio_percent"),
     ]
     for m in MACHINE_MEASURES:
         cols.append(_mean(m, F.sum(f"{m}_sum").over(w), F.sum(f"{m}_n").over(w)).alias(f"{m}_avg"))
@@ -162,7 +162,8 @@ OPERATION_MEASURES = (
 def operation_partial(silver_production: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Partial aggregates of the operation KPI per output level.
 
-    NaN is treated as missing. Decimal measures are summed exactly.
+    NaN, infinite values and those from 10^18 on are treated as missing. All
+    measures are summed as decimals, so the order of rows doesn't matter.
     """
     types = dict(silver_production.dtypes)
     aggs = [
@@ -173,7 +174,7 @@ def operation_partial(silver_production: DataFrame, extra_keys: Sequence[str] =
     for m in OPERATION_MEASURES:
         col = F.col(m)
         if types[m] in ("double", "float"):
-            col = no_nan(col)
+            col = no_nan(col).try_cast("decimal(30,12)")
         aggs += _sum_count(col, m)
     return silver_production.groupBy(*extra_keys, "output_level").agg(*aggs)
 
@@ -189,8 +190,8 @@ def operation_finish(partial: DataFrame) -> DataFrame:
     return groups.select(
         "output_level",
         *[_mean(m).alias(f"{m}_avg") for m in OPERATION_MEASURES],
-        round_metric(percent(F.col("high_rows"), F.col("rows"))).alias("defect_high_percent"),
-        round_metric(percent(F.col("low_rows"), F.col("rows"))).alias("defect_low_percent"),
+        percent(F.col("high_rows"), F.col("rows")).alias("defect_high_percent"),
+        percent(F.col("low_rows"), F.col("rows")).alias("defect_low_percent"),
     )
 
 

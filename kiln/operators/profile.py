@@ -264,12 +264,11 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def text_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, unique, top (ties to the smallest text) and freq per column,
     with values as text (flags as 'true'/'false')."""
-    long = _long(df, cols, cast="string").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = _long(df, cols, cast="string").groupBy("column_name", "value").agg(F.count("value").alias("n"))
     per_col = counts.groupBy("column_name").agg(
         F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("top"),
+        F.count("value").alias("unique"),
+        F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))).alias("top"),
     )
     return per_col.select(
         "column_name",
@@ -282,10 +281,16 @@ def text_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe_all(df: DataFrame, measures: Sequence[str], others: Sequence[str]) -> DataFrame:
     """:func:`describe_numeric` for ``measures`` and :func:`text_summary`
-    for ``others``, in one table (absent statistics are null)."""
+    for ``others``, in one table (absent statistics are null). Every column
+    has a row, also where it or the whole table holds no value."""
     numeric = describe_numeric(df, measures)
     text = text_summary(df, others)
-    full = numeric.unionByName(text, allowMissingColumns=True)
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in [*measures, *others]])).alias("column_name"))
+    full = names.join(numeric.unionByName(text, allowMissingColumns=True), "column_name", "left")
+    full = full.withColumn("count", F.coalesce("count", F.lit(0).cast("bigint")))
+    full = full.withColumn(
+        "unique", F.when(F.col("column_name").isin(*others), F.coalesce("unique", F.lit(0).cast("bigint")))
+    )
     return full.select(
         "column_name", "count", "unique", "top", "freq", "mean", "std", "min", "p25", "p50", "p75", "max"
     )

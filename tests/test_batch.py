@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck_rows, spark_rows
 
 from kiln.operators import clean, kpi
 from kiln.plans import batch

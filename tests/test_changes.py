@@ -7,7 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck_rows, spark_rows
 
 from kiln import contracts
 from kiln.operators import changes
@@ -62,7 +62,7 @@ def _job_rejected(r):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_merge_jobs_equals_brute_force(spark, folder):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     root = data_dir(folder)
     silver = batch.silver_jobs(spark, root)
@@ -102,7 +102,7 @@ def _prod_to_target(r):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_merge_production_equals_brute_force(spark, folder):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     root = data_dir(folder)
     silver = batch.silver_production(spark, root)
@@ -121,7 +121,7 @@ def test_merge_production_equals_brute_force(spark, folder):
 
 
 def test_replayed_feed_changes_nothing(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     root = data_dir("sf0.001")
     silver = batch.silver_jobs(spark, root)
@@ -200,7 +200,7 @@ def test_six_merge_cells(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_merges_match_sql(spark, folder):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     root = data_dir(folder)
     jobs = change_jobs.merge_job_changes(spark, root)

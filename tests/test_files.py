@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck_rows, spark_rows
 
 from kiln.operators import kpi
 from kiln.plans import batch

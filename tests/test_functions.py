@@ -17,6 +17,7 @@ from kiln.functions import (
     next_key,
     truncate_day,
 )
+from kiln.functions import metrics, text
 from kiln.operators import governance
 
 
@@ -80,3 +81,24 @@ def test_text_mask_even_for_null(spark):
     assert got == ["**No permission**", "**No permission**"]
     other = [r[0] for r in df.select(governance.mask_column(F.col("x"), df.schema["x"].dataType, F.lit("TEST_USER"))).collect()]
     assert other == [None, None]
+
+
+def test_means_are_rounded_once_from_the_exact_value(spark):
+    rows = [(Decimal("50.00"), 10_001), (Decimal("14.74"), 4), (Decimal("-0.05"), 10), (Decimal("0.00"), 0), (None, 3)]
+    df = spark.createDataFrame(rows, "total decimal(20,2), n long")
+    got = [r[0] for r in df.select(metrics.rounded_ratio(F.col("total"), F.col("n"))).collect()]
+    assert got == [0.0, 3.69, -0.01, None, None]
+
+
+def test_minutes_count_boundaries_before_1970(spark):
+    sql = "SELECT TIMESTAMP_NTZ'1969-12-31 23:58:30' a, TIMESTAMP_NTZ'1969-12-31 23:59:00' b, TIMESTAMP_NTZ'1970-01-01 00:01:00' c"
+    row = spark.sql(sql).select(*[metrics.minutes_between(F.col(x), F.col(y)) for x, y in ("ab", "bc", "ca")]).first()
+    assert tuple(row) == (1, 2, -3)
+
+
+def test_long_quoted_fields_and_line_ends(spark):
+    long = '"' + "x" * 1_000_000 + '"'
+    df = spark.createDataFrame([(long,), ("," * 100_000,), ('a,"b""c,d"',), ('a"b',), ("a\r\r",)], "line string")
+    ok = [r[0] for r in df.select(text.csv_well_formed(F.col("line"))).collect()]
+    assert ok == [True, True, True, False, True]
+    assert df.select(text.strip_line_end(F.col("line"))).collect()[4][0] == "a\r"

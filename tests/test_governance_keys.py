@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from table_checks import assert_same_rows, data_dir, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
 from kiln import contracts

@@ -6,7 +6,7 @@ from __future__ import annotations
 import json
 
 import pytest
-from conftest import assert_same_rows, data_dir, spark_rows
+from table_checks import assert_same_rows, data_dir, spark_rows
 
 from kiln.operators import nested
 from kiln.plans import intents as jobs

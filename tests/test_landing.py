@@ -8,7 +8,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
-from conftest import assert_same_rows, data_dir, spark_rows
+from table_checks import assert_same_rows, data_dir, spark_rows
 
 from kiln import contracts
 from kiln.plans import batch

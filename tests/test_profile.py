@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from table_checks import assert_same_rows, data_dir, duck_rows, spark_rows
 from pyspark.sql import functions as F
 
 from kiln.operators import profile, types
