@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE_CHARS, beside_other_columns
+from kiln.llm.common import SPACE_CHARS, beside_other_columns, stored
 from kiln.sources.tables import read_table
 
 MAX_SHARE = 0.1
@@ -52,6 +52,7 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: i
         .groupBy("_host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    counts = stored(counts, "line-counts")
     total = counts.filter("line IS NULL").select("_host", F.col("n").alias("pages"))
     frequent = counts.filter((F.col("line").isNotNull()) & (F.col("n") >= min_pages)).join(total, "_host")
     # A host has at most (lines per page / max_share) such lines, whatever its size.
