@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kiln.llm.common import stored
 from kiln.sources.tables import read_table
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 RESERVE = 0.1  # added to a history's count, so that unseen words always keep a share
 END = xxhash.xxh64_intdigest(b"")  # ends a text, and precedes its first word
