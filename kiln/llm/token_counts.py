@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.llm.common import stored
 from kiln.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -60,6 +61,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
     lengths.
     """
     lengths = counted.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
+    lengths = stored(lengths, "lengths")  # read twice below, but encoded once
     # Suffix sums within blocks of lengths, and then over the blocks.
     block = F.floor(F.col("n_tokens") / LENGTH_BLOCK).alias("block")
     lengths = lengths.withColumn("block", block)
