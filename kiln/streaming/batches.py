@@ -4,105 +4,81 @@
 overwriting earlier output, every run of a batch (an *attempt*) writes to its
 own folder, ``<table>/_batch=<id>/_attempt=<uuid>/``, and the batch becomes
 visible only when its commit row is appended to the ``commits`` table, as the
-last step of the attempt. Readers see, per batch, the latest committed
-attempt; output of an attempt that failed before committing is never read.
-Nothing is ever deleted.
-
-The commit table is tiny (one row per batch), so resolving what to read is
-driver-side metadata work; the data itself is read with partition filters.
+last step of the attempt. Readers see, per batch, one committed attempt;
+output of an attempt that failed before committing is never read. Nothing is
+ever deleted. Which attempts count is a join with the commit table, whatever
+the number of batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from kiln.session import materialize
 
 BATCH = "_batch"
 ATTEMPT = "_attempt"
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("attempt", StringType()),
-        StructField("touched", ArrayType(IntegerType())),
-    ]
-)
-
-
-# Up to this many (batch, attempt) pairs are listed as a partition filter.
-MAX_LISTED = 32
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("attempt", StringType())])
 
 
 def new_attempt() -> str:
     return uuid.uuid4().hex
 
 
-def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df`` under ``path/_batch=<id>/_attempt=<attempt>``."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .withColumn(ATTEMPT, F.lit(attempt))
-        .write.mode("append")
-        .partitionBy(BATCH, ATTEMPT, *partition_by)
-        .parquet(path)
-    )
+def folder(path: str, batch_id: int, attempt: str) -> str:
+    return f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}"
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, touched: Sequence[int] = ()) -> None:
+def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str) -> DataFrame:
+    """Write one attempt's rows of the table at ``path`` and read them back."""
+    return materialize(df, folder(path, batch_id, attempt))
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     """Make an attempt's outputs visible (append its commit row)."""
-    row = [(int(batch_id), attempt, [int(b) for b in touched])]
-    spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    row = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def committed(spark: SparkSession, root: str, before: int | None = None) -> list[tuple[int, str, list[int]]]:
-    """(batch id, attempt, touched buckets) of the latest committed attempt
-    of each batch, ascending by batch id."""
-    rows = _read_or_empty(spark, f"{root}/commits", COMMIT_SCHEMA).collect()
-    latest: dict[int, tuple[str, list[int]]] = {}
-    for r in rows:
-        # A batch replayed after its commit can hold two committed attempts
-        # with the same content; every reader picks the same one.
-        if r["batch_id"] not in latest or r["attempt"] > latest[r["batch_id"]][0]:
-            latest[r["batch_id"]] = (r["attempt"], list(r["touched"] or []))
-    out = [(b, a, t) for b, (a, t) in sorted(latest.items()) if before is None or b < before]
-    return out
-
-
-def read_committed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    attempts: Sequence[tuple[int, str]],
-    extra: Sequence[StructField] = (),
-) -> DataFrame:
-    """Rows of ``path`` written by the given committed (batch, attempt) pairs."""
-    full = StructType(
-        list(schema.fields) + list(extra) + [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())]
-    )
-    if not attempts:
-        return spark.createDataFrame([], full)
-    df = _read_or_empty(spark, path, full)
-    if len(attempts) <= MAX_LISTED:
-        cond = None
-        for b, a in attempts:
-            c = (F.col(BATCH) == b) & (F.col(ATTEMPT) == a)
-            cond = c if cond is None else cond | c
-        return df.where(cond)
-    # Many batches: a semi join on the partition columns (one row per batch).
-    keys = spark.createDataFrame(
-        [(int(b), a) for b, a in attempts], StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
-    )
-    return df.join(F.broadcast(keys), [BATCH, ATTEMPT], "left_semi")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def committed(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The committed attempt of each batch, of those before ``before`` if given.
+
+    A batch replayed after its commit can hold two committed attempts with the
+    same content; every reader picks the same one.
+    """
+    rows = _read_or_empty(spark, f"{root}/commits", COMMIT_SCHEMA)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.groupBy(F.col("batch_id").alias(BATCH)).agg(F.max("attempt").alias(ATTEMPT))
+
+
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Batch and attempt of the latest commit, if there is one."""
+    last = committed(spark, root, before).agg(F.max(F.struct(BATCH, ATTEMPT)).alias("last")).first()["last"]
+    return tuple(last) if last else None
+
+
+def read_attempts(spark: SparkSession, path: str, schema: StructType, attempts: DataFrame) -> DataFrame:
+    """Rows of ``path`` written by ``attempts``, with their batch and attempt."""
+    full = StructType([*schema.fields, StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
+    return _read_or_empty(spark, path, full).join(attempts, [BATCH, ATTEMPT], "left_semi").select(*full.names)
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All committed rows of ``root/table``, with their batch and attempt."""
+    return read_attempts(spark, f"{root}/{table}", schema, committed(spark, root, before))

@@ -2,55 +2,54 @@
 
 Storage layout under one root (all on shared storage, append-only):
 
-* ``target``    Silver rows by key bucket; batch ``-1`` is the table before
-                any change (the *base*), later batches hold recomputed buckets;
+* ``base``      the Silver table before any change;
 * ``log``       every change received, per micro-batch;
-* ``partials/<gold>``  KPI partial aggregates per key bucket;
-* ``gold/<gold>``      the maintained Gold tables, one version per batch;
+* ``changed``   per micro-batch, the rows of the keys that it changed;
+* ``partials/<gold>``  KPI sums and counts per group after each batch;
+* ``gold/<gold>``      the maintained Gold tables after each batch;
 * ``quarantine``       rejected changes;
-* ``commits``          one row per committed micro-batch with the buckets it
-                       touched (the table version);
+* ``commits``          one row per committed micro-batch (the table version);
 * ``checkpoint``       the stream's own checkpoint (source position).
 
-A micro-batch logs its changes, then recomputes only the key buckets it
-touches: their rows are the closed-form merge of the base rows and all logged
-changes of those buckets (see :mod:`kiln.operators.changes`). The current
-rows of a bucket are those written by the latest committed batch that touched
-it, or the base. Because a bucket's rows are a function of the base and the
-log, a replayed micro-batch produces the same rows, and a capture batch split
-across micro-batches still reduces correctly. Every attempt writes its own
-folders and becomes visible on commit (:mod:`kiln.streaming.batches`).
-
-Maintained Gold tables keep, per bucket, the partial aggregates of their KPI;
-a refresh recomputes the partials of the touched buckets and combines the
-current partials of all buckets (buckets x groups rows) into the Gold rows. A
-group whose rows all leave has no partials left and disappears.
+A micro-batch writes no more than the rows of the keys it brings. These are the
+closed-form merge of their base rows and all their changes so far (see
+:mod:`kiln.operators.changes`), so a replayed micro-batch produces the same
+rows, and a capture batch split across micro-batches still reduces correctly.
+The current table holds, for each key, the rows of the last batch that changed
+it, or else those of the base.
+
+Maintained Gold tables follow by differences: the sums of the new rows are
+added to those of the last batch, and the sums of the rows they replace are
+taken off. A group whose rows all leave disappears.
+
+Every attempt of a batch writes its own folders and becomes visible on commit
+(:mod:`kiln.streaming.batches`). Finding a key's earlier changes means scanning
+the log, so :func:`start_over` begins a new root from the current table now and
+then.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from kiln.streaming import batches
 
-BUCKET = "_bucket"
 BASE_BATCH = -1
-MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class GoldSpec:
-    """A maintained KPI: partial aggregate per bucket, and its finish."""
+    """A maintained KPI: sums and counts per group of ``keys``, and its finish."""
 
     name: str
-    partial: Callable[[DataFrame, Sequence[str]], DataFrame]
+    keys: Sequence[str]
+    partial: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
 
@@ -63,234 +62,94 @@ class MergeSpec:
     # (silver, changes, stage) -> (merged, rejected); see changes.merge_changes.
     merge: Callable[..., tuple[DataFrame, DataFrame]]
     golds: Sequence[GoldSpec] = field(default_factory=tuple)
-    buckets: int | None = None
-    rows_per_bucket: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class MergeTarget:
+    """Where a merged table lives, and where its stream keeps its position."""
+
     root: str
+    checkpoint: str | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-
-def bucket_of(key: str, buckets: int):
-    """Stable key bucket: a hash of the key modulo the bucket count."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    @property
+    def position(self) -> str:
+        return self.checkpoint or self.path("checkpoint")
 
 
-def choose_buckets(rows: int, rows_per_bucket: int) -> int:
-    """Key buckets for a table of ``rows``: about ``rows_per_bucket`` rows
-    each, so a micro-batch rewrites little more than the buckets it touches,
-    with at most :data:`MAX_BUCKETS` of them."""
-    return max(1, min(MAX_BUCKETS, -(-rows // rows_per_bucket)))
+def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: MergeTarget) -> None:
+    """Store the base Silver rows and their Gold tables, once.
 
+    Does nothing when the target was prepared before (a restart). The commit
+    comes last, so a prepare that failed half way is done again in new folders.
+    """
+    if batches.last_committed(spark, target.root):
+        return
+    attempt = batches.new_attempt()
+    base = batches.write_attempt(silver, target.path("base"), BASE_BATCH, attempt)
+    for gold in spec.golds:
+        _write_gold(gold, gold.partial(base), target, BASE_BATCH, attempt)
+    batches.commit(spark, target.root, BASE_BATCH, attempt)
 
-@dataclass(frozen=True)
-class _Settings:
-    buckets: int
-    base_attempt: str
-    schemas: dict[str, StructType]
-
-
-# Settings never change once a target is prepared; read them once per process.
-_SETTINGS: dict[str, _Settings] = {}
-
-
-def _settings(spark: SparkSession, target: MergeTarget) -> _Settings | None:
-    """The recorded settings of a prepared target (a handful of rows)."""
-    if target.root in _SETTINGS:
-        return _SETTINGS[target.root]
-    try:
-        rows = spark.read.parquet(target.path("ready")).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    values = {r["name"]: r["value"] for r in rows}
-    schemas = {
-        k[len("schema:"):]: StructType.fromJson(json.loads(v)) for k, v in values.items() if k.startswith("schema:")
-    }
-    settings = _Settings(int(values["buckets"]), values["base_attempt"], schemas)
-    _SETTINGS[target.root] = settings
-    return settings
 
+def _write_gold(gold: GoldSpec, partial: DataFrame, target: MergeTarget, batch_id: int, attempt: str) -> None:
+    sums = batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt)
+    batches.write_attempt(gold.finish(sums), target.path("gold", gold.name), batch_id, attempt)
 
-@dataclass(frozen=True)
-class _Epoch:
-    """What the current base is: the base rows' attempt, the first batch
-    whose log and commits count on top of it, and log rows carried over the
-    last compaction (batch, attempt)."""
-
-    base_attempt: str
-    log_from: int
-    carry: tuple[int, str] | None
-    carry_buckets: tuple[int, ...] = ()
-
-
-EPOCH_SCHEMA = StructType(
-    [
-        StructField("generation", IntegerType()),
-        StructField("base_attempt", StringType()),
-        StructField("log_from", LongType()),
-        StructField("carry_batch", LongType()),
-        StructField("carry_attempt", StringType()),
-        StructField("carry_buckets", ArrayType(IntegerType())),
-    ]
-)
-
-
-def _epoch_rows(spark: SparkSession, target: MergeTarget) -> list:
-    try:
-        return spark.read.schema(EPOCH_SCHEMA).parquet(target.path("epochs")).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-
-
-def _epoch(spark: SparkSession, target: MergeTarget, settings: _Settings) -> _Epoch:
-    """The latest compaction epoch (read every time: compaction may run in
-    another process), or the prepared base."""
-    rows = _epoch_rows(spark, target)
-    if not rows:
-        return _Epoch(settings.base_attempt, 0, None)
-    last = max(rows, key=lambda r: r["generation"])
-    carry = (last["carry_batch"], last["carry_attempt"]) if last["carry_attempt"] else None
-    return _Epoch(last["base_attempt"], last["log_from"], carry, tuple(last["carry_buckets"] or ()))
-
-
-def _strip(schema: StructType) -> StructType:
-    """A schema without the bookkeeping columns."""
-    drop = {BUCKET, batches.BATCH, batches.ATTEMPT}
-    return StructType([f for f in schema.fields if f.name not in drop])
 
+def _difference(gold: GoldSpec, sums: DataFrame, new: DataFrame, old: DataFrame) -> DataFrame:
+    """``sums`` after the rows ``old`` were replaced by ``new``."""
+    measures = [f for f in sums.schema.fields if f.name not in gold.keys]
+    left = gold.partial(old).select(*gold.keys, *[(-F.col(f.name)).alias(f.name) for f in measures])
+    parts = sums.unionByName(gold.partial(new)).unionByName(left)
+    total = parts.groupBy(*gold.keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
+    return total.where(F.col("rows") > 0)
 
-def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: MergeTarget) -> None:
-    """Store the base Silver rows, their partial aggregates and Gold, once.
 
-    Does nothing when the target was prepared before (a restart). The
-    settings (bucket count, schemas) are recorded last, so a prepare that
-    failed half way is simply done again in new folders.
-    """
-    if _settings(spark, target) is not None:
-        return
-    attempt = batches.new_attempt()
-    buckets = spec.buckets or choose_buckets(silver.count(), spec.rows_per_bucket)
-    keyed = silver.withColumn(BUCKET, bucket_of(spec.key, buckets))
-    batches.write_attempt(keyed, target.path("target"), BASE_BATCH, attempt, [BUCKET])
-    schemas = {"target": _strip(keyed.schema)}
-    everything = {b: (BASE_BATCH, attempt) for b in range(buckets)}
-    base = _read_bucketed(spark, target.path("target"), schemas["target"], everything)
-    base = base.drop(batches.BATCH, batches.ATTEMPT)
-    for gold in spec.golds:
-        partial = gold.partial(base, [BUCKET])
-        schemas[f"partials/{gold.name}"] = _strip(partial.schema)
-        batches.write_attempt(partial, target.path("partials", gold.name), BASE_BATCH, attempt, [BUCKET])
-    for gold in spec.golds:
-        settings = _Settings(buckets, attempt, schemas)
-        schemas[f"gold/{gold.name}"] = _write_gold(spark, gold, target, settings, everything, BASE_BATCH, attempt)
-    rows = [("buckets", str(buckets)), ("base_attempt", attempt)] + [
-        (f"schema:{name}", schema.json()) for name, schema in schemas.items()
-    ]
-    spark.createDataFrame(rows, "name string, value string").coalesce(1).write.mode("append").parquet(
-        target.path("ready")
-    )
+def _base(spark: SparkSession, target: MergeTarget) -> DataFrame:
+    _, attempt = batches.last_committed(spark, target.root, before=BASE_BATCH + 1)
+    return spark.read.parquet(batches.folder(target.path("base"), BASE_BATCH, attempt))
 
 
-def _current_map(
-    spark: SparkSession,
-    target: MergeTarget,
-    settings: _Settings,
-    extra: tuple[int, str, Sequence[int]] | None = None,
-    commits: list | None = None,
-    epoch: _Epoch | None = None,
-) -> dict[int, tuple[int, str]]:
-    """bucket -> (batch, attempt) holding its current rows."""
-    epoch = epoch or _epoch(spark, target, settings)
-    current = {b: (BASE_BATCH, epoch.base_attempt) for b in range(settings.buckets)}
-    for b in epoch.carry_buckets:
-        current[b] = epoch.carry
-    commits = batches.committed(spark, target.root) if commits is None else commits
-    commits = [c for c in commits if c[0] >= epoch.log_from]
-    if extra is not None:
-        commits = [c for c in commits if c[0] != extra[0]] + [extra]
-    for batch_id, attempt, touched in sorted(commits, key=lambda c: c[0]):
-        for b in touched:
-            current[b] = (batch_id, attempt)
-    return current
-
-
-def _read_bucketed(spark: SparkSession, path: str, schema: StructType, mapping: dict[int, tuple[int, str]]) -> DataFrame:
-    """Rows of a bucketed table as given by a bucket -> (batch, attempt) map.
-
-    The map has at most :data:`MAX_BUCKETS` rows; joining it on the
-    partition columns lets Spark prune to the listed folders.
-    """
-    pairs = sorted(set(mapping.values()))
-    data = batches.read_committed(spark, path, schema, pairs, extra=[StructField(BUCKET, IntegerType())])
-    keys = spark.createDataFrame(
-        [(b, ba, at) for b, (ba, at) in mapping.items()],
-        StructType(
-            [
-                StructField(BUCKET, IntegerType()),
-                StructField(batches.BATCH, LongType()),
-                StructField(batches.ATTEMPT, StringType()),
-            ]
-        ),
-    )
-    return data.join(F.broadcast(keys), [BUCKET, batches.BATCH, batches.ATTEMPT], "left_semi")
-
-
-def _write_gold(
-    spark, gold: GoldSpec, target: MergeTarget, settings: _Settings, mapping, batch_id: int, attempt: str
-) -> StructType:
-    path = target.path("partials", gold.name)
-    partials = _read_bucketed(spark, path, settings.schemas[f"partials/{gold.name}"], mapping)
-    finished = gold.finish(partials.drop(BUCKET, batches.BATCH, batches.ATTEMPT))
-    batches.write_attempt(finished, target.path("gold", gold.name), batch_id, attempt)
-    return finished.schema
+def _overlaid(base: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``base`` with the rows of each changed key as its last batch left them."""
+    last = changed.groupBy(key).agg(F.max(batches.BATCH).alias(batches.BATCH))
+    latest = changed.join(last, [key, batches.BATCH], "left_semi").select(*base.columns)
+    return base.join(last, key, "left_anti").unionByName(latest)
 
 
 def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: MergeTarget) -> None:
     """Apply one micro-batch of changes (see the module notes)."""
-    spark = changes.sparkSession
-    settings = _settings(spark, target)
+    spark, key = changes.sparkSession, spec.key
     attempt = batches.new_attempt()
-    logged = changes.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
-    batches.write_attempt(logged, target.path("log"), batch_id, attempt)
-    log_schema = StructType(list(spec.change_schema.fields) + [StructField(BUCKET, IntegerType())])
-    this = batches.read_committed(spark, target.path("log"), log_schema, [(batch_id, attempt)])
-    # The distinct buckets of one batch: at most ``settings.buckets`` values.
-    touched = sorted(r[0] for r in this.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
-    if touched:
-        epoch = _epoch(spark, target, settings)
-        commits = [c for c in batches.committed(spark, target.root, before=batch_id) if c[0] >= epoch.log_from]
-        pairs = ([epoch.carry] if epoch.carry else []) + [(b, a) for b, a, _ in commits] + [(batch_id, attempt)]
-        log = batches.read_committed(spark, target.path("log"), log_schema, pairs)
-        log = log.where(F.col(BUCKET).isin(touched)).drop(BUCKET, batches.BATCH, batches.ATTEMPT)
-        base_map = {b: (BASE_BATCH, epoch.base_attempt) for b in touched}
-        base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], base_map)
-
-        def stage(df: DataFrame) -> DataFrame:
-            batches.write_attempt(df, target.path("staging"), batch_id, attempt)
-            staged = batches.read_committed(spark, target.path("staging"), df.schema, [(batch_id, attempt)])
-            return staged.drop(batches.BATCH, batches.ATTEMPT)
-
-        merged, rejected = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), log, stage)
-        keyed = merged.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
-        batches.write_attempt(keyed, target.path("target"), batch_id, attempt, [BUCKET])
-        batches.write_attempt(rejected, target.path("quarantine"), batch_id, attempt)
-        mine = {b: (batch_id, attempt) for b in touched}
-        current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
-        current = current.drop(batches.BATCH, batches.ATTEMPT)
-        mapping = _current_map(spark, target, settings, (batch_id, attempt, touched), commits, epoch)
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        return batches.write_attempt(df, target.path(table), batch_id, attempt)
+
+    def earlier(table: str, schema: StructType) -> DataFrame:
+        return batches.read_committed(spark, target.root, table, schema, before=batch_id).join(keys, key, "left_semi")
+
+    names = spec.change_schema.names
+    received = write(changes.select(*names), "log")
+    keys = received.where(F.col(key).isNotNull()).select(key).distinct()
+    base = write(_base(spark, target).join(keys, key, "left_semi"), "touched")
+    history = earlier("log", spec.change_schema).select(*names).unionByName(received)
+    merged, rejected = spec.merge(base, history, lambda df: write(df, "staging"))
+    new = write(merged, "changed")
+    # Changes rejected in earlier batches are in quarantine already.
+    mine = received.select(F.col(key).alias("_key"), F.col("_captured_at").alias("_at")).distinct()
+    now = (F.col(key) == F.col("_key")) & F.col("_captured_at").eqNullSafe(F.col("_at"))
+    write(rejected.join(mine, now, "left_semi"), "quarantine")
+
+    if spec.golds:
+        old = write(_overlaid(base, earlier("changed", base.schema), key), "replaced")
+        last = batches.last_committed(spark, target.root, before=batch_id)
         for gold in spec.golds:
-            partial = gold.partial(current, [BUCKET])
-            batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt, [BUCKET])
-            _write_gold(spark, gold, target, settings, mapping, batch_id, attempt)
-    batches.commit(spark, target.root, batch_id, attempt, touched)
+            sums = spark.read.parquet(batches.folder(target.path("partials", gold.name), *last))
+            _write_gold(gold, _difference(gold, sums, new, old), target, batch_id, attempt)
+    batches.commit(spark, target.root, batch_id, attempt)
 
 
 def stream_merge(
@@ -332,95 +191,30 @@ def merge_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_batch(to_changes(batch) if to_changes else batch, batch_id, spec, target)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.path("checkpoint"))
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.position)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def current_table(spark: SparkSession, target: MergeTarget) -> DataFrame:
+def current_table(spark: SparkSession, target: MergeTarget, key: str) -> DataFrame:
     """The current Silver table kept by the stream."""
-    settings = _settings(spark, target)
-    mapping = _current_map(spark, target, settings)
-    rows = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mapping)
-    return rows.drop(BUCKET, batches.BATCH, batches.ATTEMPT)
+    base = _base(spark, target)
+    return _overlaid(base, batches.read_committed(spark, target.root, "changed", base.schema), key)
 
 
 def gold_table(spark: SparkSession, target: MergeTarget, name: str) -> DataFrame:
-    """A maintained Gold table as of the latest committed batch that
-    changed any rows (batches without changes keep the previous Gold)."""
-    settings = _settings(spark, target)
-    epoch = _epoch(spark, target, settings)
-    last = (BASE_BATCH, epoch.base_attempt)
-    for batch_id, attempt, touched in batches.committed(spark, target.root):
-        if touched and batch_id >= epoch.log_from:
-            last = (batch_id, attempt)
-    gold = batches.read_committed(spark, target.path("gold", name), settings.schemas[f"gold/{name}"], [last])
-    return gold.drop(batches.BATCH, batches.ATTEMPT)
-
-
-def compact(spark: SparkSession, spec: MergeSpec, target: MergeTarget) -> bool:
-    """Fold the committed change log into a new base, so that micro-batches
-    stop re-reading old changes. Run it between stream runs (for example as
-    a daily job); returns whether anything was folded.
-
-    The new base is the merge of the current base with every logged change
-    captured before the latest capture time in the log; the changes of that
-    latest capture time are carried into the next epoch, because a capture
-    batch may still be arriving in later micro-batches and must be reduced
-    as a whole. Nothing is deleted: the new base, its partial aggregates,
-    Gold and the carried rows are written as a new attempt, and an epoch
-    record makes them current.
-
-    Like the merge itself, this assumes capture batches arrive in capture
-    order: no change captured before the latest capture time already folded
-    arrives after the compaction.
+    """A maintained Gold table as of the latest committed batch."""
+    return spark.read.parquet(batches.folder(target.path("gold", name), *batches.last_committed(spark, target.root)))
+
+
+def start_over(spark: SparkSession, spec: MergeSpec, target: MergeTarget, root: str) -> MergeTarget:
+    """A new target under ``root`` that starts from the current table and goes on
+    from the same position in the source, free of the old log.
+
+    Call it while the stream is stopped and no capture batch is half way in:
+    changes of one capture batch are reduced together, and those merged before
+    are part of the new base. The old root stays as it is.
     """
-    settings = _settings(spark, target)
-    epoch = _epoch(spark, target, settings)
-    commits = [c for c in batches.committed(spark, target.root) if c[0] >= epoch.log_from]
-    if not commits:
-        return False
-    as_of = commits[-1][0]
-    log_schema = StructType(list(spec.change_schema.fields) + [StructField(BUCKET, IntegerType())])
-    pairs = ([epoch.carry] if epoch.carry else []) + [(b, a) for b, a, _ in commits]
-    log = batches.read_committed(spark, target.path("log"), log_schema, pairs).drop(batches.BATCH, batches.ATTEMPT)
-    latest = log.agg(F.max("_captured_at")).first()[0]
-    if latest is None:
-        return False
-    attempt = batches.new_attempt()
-    everything = {b: (BASE_BATCH, epoch.base_attempt) for b in range(settings.buckets)}
-    base = _read_bucketed(spark, target.path("target"), settings.schemas["target"], everything)
-    settled = log.where(F.col("_captured_at") < F.lit(latest)).drop(BUCKET)
-    new_base, _ = spec.merge(base.drop(BUCKET, batches.BATCH, batches.ATTEMPT), settled)
-    keyed = new_base.withColumn(BUCKET, bucket_of(spec.key, settings.buckets))
-    batches.write_attempt(keyed, target.path("target"), BASE_BATCH, attempt, [BUCKET])
-    carry = log.where(F.col("_captured_at") >= F.lit(latest))
-    batches.write_attempt(carry, target.path("log"), as_of, attempt)
-    fresh = {b: (BASE_BATCH, attempt) for b in range(settings.buckets)}
-    stored = _read_bucketed(spark, target.path("target"), settings.schemas["target"], fresh)
-    stored = stored.drop(batches.BATCH, batches.ATTEMPT)
-    # The carried changes stay applied: their buckets keep their current rows
-    # (new base plus carry) as this epoch's version.
-    carried = sorted(r[0] for r in carry.where(F.col(spec.key).isNotNull()).select(BUCKET).distinct().collect())
-    mapping = dict(fresh)
-    current = None
-    if carried:
-        in_carried = F.col(BUCKET).isin(carried)
-        rows, _ = spec.merge(stored.where(in_carried).drop(BUCKET), carry.drop(BUCKET))
-        batches.write_attempt(
-            rows.withColumn(BUCKET, bucket_of(spec.key, settings.buckets)), target.path("target"), as_of, attempt, [BUCKET]
-        )
-        mine = {b: (as_of, attempt) for b in carried}
-        current = _read_bucketed(spark, target.path("target"), settings.schemas["target"], mine)
-        current = current.drop(batches.BATCH, batches.ATTEMPT)
-        mapping.update(mine)
-    for gold in spec.golds:
-        partials = target.path("partials", gold.name)
-        batches.write_attempt(gold.partial(stored, [BUCKET]), partials, BASE_BATCH, attempt, [BUCKET])
-        if current is not None:
-            batches.write_attempt(gold.partial(current, [BUCKET]), partials, as_of, attempt, [BUCKET])
-        _write_gold(spark, gold, target, settings, mapping, BASE_BATCH, attempt)
-    generation = max([r["generation"] for r in _epoch_rows(spark, target)], default=0) + 1
-    record = [(generation, attempt, as_of + 1, as_of, attempt, carried)]
-    spark.createDataFrame(record, EPOCH_SCHEMA).coalesce(1).write.mode("append").parquet(target.path("epochs"))
-    return True
+    fresh = MergeTarget(root, target.position)
+    prepare(spark, current_table(spark, target, spec.key), spec, fresh)
+    return fresh
