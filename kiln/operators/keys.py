@@ -5,8 +5,8 @@ Gapless positions over a distributed table (:func:`index_rows`) avoid both a
 single-task global ``row_number`` and the gaps of
 ``monotonically_increasing_id``: rows are range-partitioned and sorted on the
 order (with every column as a final tie-break, so the numbering does not
-depend on which task produced a row), counted per partition, and each
-partition's offset is a running sum over that small count table.
+depend on which task produced a row) and stored, which fixes the bounds of the
+ranges; each partition's offset is a running sum over its small count table.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import fresh_dir, materialize
 from kiln.functions.keys import increment_key, key_digits, key_number, key_prefix
 
-# Above this many draws, the draw table is shuffled instead of broadcast.
-BROADCAST_DRAWS = 1_000_000
-
 
 def index_rows(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``df`` with ``_pos``: the 0-based position in ``order`` (gapless).
@@ -39,6 +37,7 @@ def index_rows(df: DataFrame, order: Sequence[str], partitions: int | None = Non
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     )
+    tagged = materialize(tagged, fresh_dir(spark, "ranged"))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -86,30 +85,29 @@ def max_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def resample_append(df: DataFrame, key: str, n: int, seed: int, order: Sequence[str]) -> DataFrame:
+def resample_append(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """``df`` plus the rows of :func:`resample_rows`."""
-    return df.unionByName(resample_rows(df, key, n, seed, order))
+    return df.unionByName(resample_rows(df, key, n, seed))
 
 
-def resample_rows(df: DataFrame, key: str, n: int, seed: int, order: Sequence[str]) -> DataFrame:
+def resample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """``n`` rows drawn uniformly with replacement from ``df``, each with a
     fresh key continuing after the largest key (see :func:`max_key`).
 
-    Draw ``i`` picks position ``hash(seed, i) mod N``; the draws are joined to
-    the gapless positions of :func:`index_rows`, so no row is collected.
+    Each draw picks one of as many boxes as there are rows. The boxes picked
+    get the rows of :func:`sample_rows`, a random choice, one each. The table is
+    not sorted; the ``n`` rows wanted are ranked in one task.
     """
     spark = df.sparkSession
     stats = key_stats(df, key).first()
     if stats is None or stats["max_key"] is None:
         raise ValueError(f"{key} holds no well-formed key to continue from")
-    indexed = index_rows(df, order)
-    draws = spark.range(1, n + 1).select(F.col("id").alias("_i"))
-    n_rows = df.count()
-    if n_rows == 0:
-        raise ValueError("cannot resample an empty table")
-    draws = draws.withColumn("_pos", F.pmod(F.xxhash64(F.lit(seed), F.col("_i")), F.lit(n_rows)))
-    side = F.broadcast(draws) if n <= BROADCAST_DRAWS else draws
-    picked = indexed.join(side, "_pos")
+    draws = spark.range(1, n + 1).select(
+        F.col("id").alias("_i"), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(df.count())).alias("_box")
+    )
+    draws = draws.withColumn("_rank", F.dense_rank().over(Window.orderBy("_box")))
+    rank = F.row_number().over(Window.orderBy(*_random_order(df, seed)))
+    picked = sample_rows(df, n, seed).withColumn("_rank", rank).join(draws, "_rank")
     new_key = increment_key(F.lit(stats["prefix"]), F.lit(stats["max_number"]), F.lit(stats["width"]), F.col("_i"))
     return picked.select(*[new_key.alias(c) if c == key else F.col(c) for c in df.columns])
 
@@ -123,16 +121,19 @@ def ensure_key(df: DataFrame, key: str, prefix: str, order: Sequence[str]) -> Da
     return indexed.select(surrogate.alias(key), *df.columns)
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, order: Sequence[str]) -> DataFrame:
-    """``min(n, rows)`` rows drawn without replacement, every position equally
+def _random_order(df: DataFrame, seed: int) -> list:
+    return [F.xxhash64(F.lit(seed), *df.columns), *df.columns]
+
+
+def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """``min(n, rows)`` rows drawn without replacement, every row equally
     likely, the same rows for the same seed and input.
 
-    Each position gets a seeded hash and the ``n`` smallest are kept; Spark
-    keeps only ``n`` rows per task while doing so (a top-k, not a sort).
+    Each row gets a seeded hash and the ``n`` smallest are kept; Spark keeps
+    only ``n`` rows per task while doing so (a top-k, not a sort). Copies of a
+    row share its hash.
     """
-    indexed = index_rows(df, order)
-    ranked = indexed.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_pos")))
-    return ranked.orderBy("_h", "_pos").limit(n).select(*df.columns)
+    return df.orderBy(*_random_order(df, seed)).limit(n)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from kiln.functions.metrics import fractional_part, no_nan
 from kiln.functions.text import render_text
+from kiln.session import fresh_dir, materialize
 
 
 def _types(df: DataFrame) -> dict[str, DataType]:
@@ -75,14 +76,30 @@ def column_info(df: DataFrame, table_name: str) -> DataFrame:
     return row.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*structs)), F.col("rows").alias("row_count"))
 
 
+def _exact_text(df: DataFrame, col: str) -> Column:
+    """The value as text that is equal for equal values only; NaN is null."""
+    kind = _types(df)[col]
+    value = _present(F.col(col), kind)
+    if isinstance(kind, (DoubleType, FloatType)):
+        value = value + F.lit(0.0)  # -0.0 equals 0.0
+    return value.cast("string")
+
+
+def _distinct(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``distinct_count`` of every column.
+
+    One table of column and value is grouped once, so a row isn't copied at full
+    width for each column. A null value keeps a column without values in it.
+    """
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _exact_text(df, c).alias("value")) for c in cols])))
+    none = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"), F.lit(None).cast("string").alias("value"))
+    values = long.unionByName(none).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
+
+
 def distinct_counts(df: DataFrame, table_name: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-missing values per column (strings compared exactly)."""
-    types = _types(df)
-    cols = list(cols or df.columns)
-    row = df.agg(*[F.count_distinct(_present(F.col(c), types[c])).alias(f"d__{i}") for i, c in enumerate(cols)])
-    return _stack_agg(row, cols, ["d"]).select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("d").cast("bigint").alias("distinct_count")
-    )
+    return _distinct(df, list(cols or df.columns)).select(F.lit(table_name).alias("table_name"), "column_name", "distinct_count")
 
 
 def key_candidates(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:
@@ -95,17 +112,17 @@ def key_candidates(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataF
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         v = _present(F.col(c), types[c])
-        aggs.append(F.count_distinct(v).alias(f"u__{i}"))
         if isinstance(types[c], NumericType):
             aggs.append(F.coalesce(F.max(fractional_part(v) != 0), F.lit(False)).alias(f"c__{i}"))
         else:
             aggs.append(F.lit(False).alias(f"c__{i}"))
     row = df.agg(*aggs)
     structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"u__{i}").alias("u"), F.col(f"c__{i}").alias("c"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"c__{i}").alias("c"))
         for i, c in enumerate(cols)
     ]
-    long = row.select("rows", F.inline(F.array(*structs)))
+    distinct = _distinct(df, cols).withColumnRenamed("distinct_count", "u")
+    long = row.select("rows", F.inline(F.array(*structs))).join(distinct, "column_name")
     ratio = F.try_divide(F.col("u").cast("double"), F.col("rows").cast("double"))
     return long.select(
         F.lit(table_name).alias("table_name"),
@@ -172,7 +189,8 @@ def exact_quantiles(
     ranged = counts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id())
     running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    run = tagged.withColumn("_run", F.sum("_c").over(running))
+    # Stored, because the ranges would get other bounds if they were drawn again.
+    run = materialize(tagged.withColumn("_run", F.sum("_c").over(running)), fresh_dir(spark, "ranged"))
     part_tot = run.groupBy("_pid", *keys).agg(F.max("_run").alias("_tot"))
     offsets = part_tot.select(
         "_pid",
@@ -468,6 +486,7 @@ def _comoment_partials(cols: Sequence[str], centers: dict[str, float]):
         sx = np.zeros((k, k))
         sxx = np.zeros((k, k))
         sxy = np.zeros((k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[list(cols)].to_numpy(dtype="float64", na_value=np.nan) - shift
             m = (~np.isnan(x)).astype("float64")
@@ -476,6 +495,10 @@ def _comoment_partials(cols: Sequence[str], centers: dict[str, float]):
             sx += x0.T @ m
             sxx += (x0 * x0).T @ m
             sxy += x0.T @ x0
+            for i in range(k):  # range of column i over the rows where each other column is present
+                both = (m > 0) & (m[:, [i]] > 0)
+                low[i] = np.minimum(low[i], np.where(both, x[:, [i]], np.inf).min(axis=0, initial=np.inf))
+                high[i] = np.maximum(high[i], np.where(both, x[:, [i]], -np.inf).max(axis=0, initial=-np.inf))
         yield pd.DataFrame(
             {
                 "a": ii.astype("int32"),
@@ -486,6 +509,10 @@ def _comoment_partials(cols: Sequence[str], centers: dict[str, float]):
                 "saa": sxx[ii, jj],
                 "sbb": sxx.T[ii, jj],
                 "sab": sxy[ii, jj],
+                "la": low[ii, jj],
+                "ha": high[ii, jj],
+                "lb": low.T[ii, jj],
+                "hb": high.T[ii, jj],
             }
         )
 
@@ -504,16 +531,18 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     types = _types(df)
     values = df.select(*[_present(F.col(c), types[c]).cast("double").alias(c) for c in cols])
     means = values.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    schema = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
+    schema = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double, la double, ha double, lb double, hb double"
     partials = values.mapInPandas(_comoment_partials(cols, means), schema)
-    sums = partials.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    sums = partials.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.min(c).alias(c) for c in ("la", "lb")],
+        *[F.max(c).alias(c) for c in ("ha", "hb")],
+    )
     n = F.col("n")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
     var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    defined = (n >= 2) & (var_a > 1e-12 * F.greatest(F.col("saa"), F.lit(1e-300))) & (
-        var_b > 1e-12 * F.greatest(F.col("sbb"), F.lit(1e-300))
-    )
+    defined = (n >= 2) & (F.col("la") < F.col("ha")) & (F.col("lb") < F.col("hb")) & (var_a > 0) & (var_b > 0)
     r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b)))
     names = F.array(*[F.lit(c) for c in cols])
     return sums.select(
@@ -640,29 +669,25 @@ def profile_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         v = _present(F.col(c), types[c])
-        aggs += [F.count_if(v.isNull()).alias(f"m__{i}"), F.count_distinct(v).alias(f"d__{i}")]
+        aggs.append(F.count_if(v.isNull()).alias(f"m__{i}"))
         aggs.append(F.count_if(v == 0).alias(f"z__{i}") if c in numeric else F.lit(None).cast("bigint").alias(f"z__{i}"))
     row = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
         t = types[c]
-        if is_numeric(t):
-            kind = F.lit("number")
-        elif isinstance(t, StringType):
-            kind = F.when(F.col(f"d__{i}") == F.col("rows") - F.col(f"m__{i}"), F.lit("id")).otherwise(F.lit("category"))
-        else:
-            kind = F.lit("category")
+        kind = "number" if is_numeric(t) else "text" if isinstance(t, StringType) else "category"
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit(t.simpleString()).alias("data_type"),
-                kind.alias("kind"),
+                F.lit(kind).alias("kind"),
                 F.col(f"m__{i}").cast("bigint").alias("missing_count"),
-                F.col(f"d__{i}").cast("bigint").alias("distinct_count"),
                 F.col(f"z__{i}").cast("bigint").alias("zero_count"),
             )
         )
-    base = row.select(F.inline(F.array(*structs)))
+    base = row.select("rows", F.inline(F.array(*structs))).join(_distinct(df, cols), "column_name")
+    unique = F.when(F.col("distinct_count") == F.col("rows") - F.col("missing_count"), "id").otherwise("category")
+    base = base.withColumn("kind", F.when(F.col("kind") == "text", unique).otherwise(F.col("kind")))
     outliers = _outlier_counts(df, numeric)
     return base.join(outliers, "column_name", "left").select(
         "column_name", "data_type", "kind", "missing_count", "distinct_count", "zero_count", "outlier_count"
@@ -685,26 +710,16 @@ def _outlier_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------- approximate statistics
 
-# Columns whose estimate is below this are recounted exactly (cheap: their
-# distinct sets are small, so the map-side de-duplication keeps them tiny).
-EXACT_RECOUNT_BELOW = 10_000
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str], log2_size: int = 14) -> DataFrame:
+    """Distinct estimates from one HyperLogLog sketch per column, in one pass.
 
-
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates (relative error ``rsd``), made exact
-    for low-cardinality columns with a second, cheap pass."""
-    types = _types(df)
+    The relative error is about ``1 / sqrt(2 ** log2_size)``; small counts are
+    exact, since a sketch keeps its first values as they are.
+    """
     cols = list(cols)
-    est = df.agg(
-        *[F.approx_count_distinct(_present(F.col(c), types[c]), rsd).alias(f"e__{i}") for i, c in enumerate(cols)]
-    ).first()
-    small = [c for i, c in enumerate(cols) if est[f"e__{i}"] < EXACT_RECOUNT_BELOW]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(_present(F.col(c), types[c])).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    values = [(c, int(exact.get(c, est[f"e__{i}"]))) for i, c in enumerate(cols)]
-    return df.sparkSession.createDataFrame(values, "column_name string, approx_distinct bigint")
+    sketches = [F.hll_sketch_agg(_exact_text(df, c), log2_size) for c in cols]
+    row = df.agg(*[F.coalesce(F.hll_sketch_estimate(x), F.lit(0)).alias(f"e__{i}") for i, x in enumerate(sketches)])
+    return _stack_agg(row, cols, ["e"]).select("column_name", F.col("e").cast("bigint").alias("approx_distinct"))
 
 
 APPROX_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln import contracts
 from kiln.operators import clean, kpi
-from kiln.plans.common import publish, raw
+from kiln.plans.common import publish, raw, staged
 from kiln.sources import landing
 
 
@@ -27,7 +27,7 @@ def _staged_load(lines: DataFrame, stage: str, pattern: str, fields, dept: str,
     The chosen file versions are split and typed once into a staging table;
     the three outputs are cheap projections of it."""
     chosen = landing.read_versions(lines, landing.earliest_versions(lines, stage, pattern))
-    typed = publish(landing.type_lines(chosen, fields), "staging", f"{name}_lines")
+    typed = staged(landing.type_lines(chosen, fields), f"{name}_lines")
     loaded, rejected = landing.split_loaded(typed, fields, dept)
     return loaded, rejected, landing.load_audit(chosen, typed)
 
@@ -49,10 +49,10 @@ def _staged_production(lines: DataFrame, name: str = "production"):
     )
 
 
-def _load_folder(spark: SparkSession, root: str, staged, name: str) -> DataFrame:
+def _load_folder(spark: SparkSession, root: str, load, name: str) -> DataFrame:
     """Write the quarantine, the per-file counts and the Bronze rows of one
     landing folder; return the Bronze rows."""
-    loaded, rejected, audit = staged(raw(spark, root, "landing_lines"))
+    loaded, rejected, audit = load(raw(spark, root, "landing_lines"))
     publish(rejected, "quarantine", f"{name}_lines")
     publish(audit, "audit", f"{name}_files")
     return publish(loaded, "bronze", name)

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from kiln import contracts
 from kiln.operators import changes
 from kiln.plans.batch import silver_jobs, silver_production
-from kiln.plans.common import publish, raw
-
-
-def _stager(name: str):
-    """Store the surviving changes once (several branches of the merge read
-    them) as a staging table."""
-    return lambda df: publish(df, "staging", name)
+from kiln.plans.common import publish, raw, staged
 
 
 def latest_change_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +20,7 @@ def merge_job_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver jobs after applying the whole job change feed; stores the
     merged table and the quarantine of rejected changes."""
     merged, rejected = changes.merge_jobs(
-        silver_jobs(spark, root), raw(spark, root, "job_changes"), stage=_stager("job_survivors")
+        silver_jobs(spark, root), raw(spark, root, "job_changes"), stage=lambda df: staged(df, "job_survivors")
     )
     publish(rejected, "quarantine", "job_changes")
     return publish(merged, "silver", "jobs_merged")
@@ -35,7 +29,7 @@ def merge_job_changes(spark: SparkSession, root: str) -> DataFrame:
 def merge_production_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver production after applying the whole production change feed."""
     merged, _ = changes.merge_production(
-        silver_production(spark, root), raw(spark, root, "production_changes"), stage=_stager("production_survivors")
+        silver_production(spark, root), raw(spark, root, "production_changes"), stage=lambda df: staged(df, "production_survivors")
     )
     return publish(merged, "silver", "production_merged")
 
@@ -48,52 +42,34 @@ def inspect_pending_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot_changes(bronze: DataFrame, table_name: str, key: str, value_cols) -> DataFrame:
-    """Changes between Bronze as of the middle of its landing period and now.
-
-    A snapshot as of time T holds the rows of files landed by T; its keyed
-    view keeps the latest row per key in landing order.
-    """
-    bounds = bronze.agg(F.min("src_time").alias("lo"), F.max("src_time").alias("hi")).first()
-    if bounds["lo"] is None:
-        cutoff = None
-    else:
-        cutoff = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    """Changes between two snapshots of a Bronze table that keeps its files for
+    three quarters of the whole landing period: one taken when that time had
+    passed, and one at the end, when the oldest files had expired."""
+    first, last = bronze.agg(F.min("src_time"), F.max("src_time")).first()
+    quarter = (last - first) / 4 if first else None
+    at = lambda time: F.lit(time).cast("timestamp_ntz")
     order = ["src_time", "src_file", "src_line"]
-    if cutoff is None:
-        old_rows = bronze.limit(0)
-    else:
-        old_rows = bronze.where(F.col("src_time") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
-    old = changes.latest_rows(old_rows, key, order, value_cols)
-    new = changes.latest_rows(bronze, key, order, value_cols)
+    old_rows = bronze.where(F.col("src_time") <= at(last - quarter)) if first else bronze
+    new_rows = bronze.where(F.col("src_time") >= at(first + quarter)) if first else bronze
+    old, new = (changes.latest_rows(rows, key, order, value_cols) for rows in (old_rows, new_rows))
     captured = changes.capture_changes(old, new, key, value_cols)
-    o = old.select(key, F.struct(*value_cols).alias("_o"))
-    with_old = captured.join(o, key, "left")
-    changed = F.filter(
-        F.array(*[F.when(~F.col(f"_o.{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in value_cols]),
-        lambda x: x.isNotNull(),
-    )
-    return with_old.select(
+    return captured.select(
         F.lit(table_name).alias("table_name"),
         F.col(key).alias("key"),
         "_action",
         "_is_update",
-        F.when(F.col("_action") == "UPDATE", changed).otherwise(F.array().cast("array<string>")).alias(
-            "changed_columns"
-        ),
+        F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("row_values"),
     )
 
 
 def capture_table_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Insert, update and delete rows between two successive snapshots of
-    Bronze jobs and Bronze production (mid-period and now), keyed by the
-    business key, with the columns each update changed."""
+    """Insert, update and delete rows that turn one snapshot of Bronze jobs and
+    production into the next, by business key. ``row_values`` holds the new
+    values as JSON, those of the lost row for a delete."""
     jobs = _snapshot_changes(
-        raw(spark, root, "jobs_raw"), "jobs_raw", "job_id", list(contracts.JOB_COLUMNS[1:]) + ["dept_tag"]
+        raw(spark, root, "jobs_raw"), "jobs_raw", "job_id", [*contracts.JOB_COLUMNS[1:], "dept_tag"]
     )
-    prod = _snapshot_changes(
-        raw(spark, root, "production_raw"),
-        "production_raw",
-        "production_id",
-        list(contracts.PRODUCTION_COLUMNS[1:]) + ["dept_tag"],
+    production = _snapshot_changes(
+        raw(spark, root, "production_raw"), "production_raw", "production_id", [*contracts.PRODUCTION_COLUMNS[1:], "dept_tag"]
     )
-    return jobs.unionByName(prod)
+    return jobs.unionByName(production)

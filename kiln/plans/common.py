@@ -6,8 +6,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kiln.session import apply_runtime_conf, materialize, shared_dir
+from kiln.session import apply_runtime_conf, fresh_dir, materialize, shared_dir
 from kiln.sources.tables import read_table
 
 
@@ -17,16 +18,34 @@ def warehouse(spark: SparkSession, *parts: str) -> str:
 
 
 def new_version(spark: SparkSession, *parts: str) -> str:
-    """A new version folder of the stored table ``parts``:
-    ``<warehouse>/<parts>/version=<time>-<id>``. Earlier versions are left in
-    place; the newest is the table's current state."""
+    """A new folder ``<warehouse>/<parts>/version=<time>-<id>`` for one run's
+    output. Earlier versions are left in place."""
     version = f"version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     return warehouse(spark, *parts, version)
 
 
 def publish(df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Store ``df`` as a new version of the table ``layer/name``, read it back."""
-    return materialize(df, new_version(df.sparkSession, layer, name))
+    """Store ``df`` as the current version of the table ``layer/name``, read it back.
+
+    The version counts from when it is recorded, after all its rows are written,
+    so a reader never meets a half-written table."""
+    spark = df.sparkSession
+    path = new_version(spark, layer, name)
+    table = materialize(df, path)
+    record = spark.range(1).select(F.lit(time.time_ns()).alias("written"), F.lit(path).alias("path"))
+    record.write.mode("append").parquet(warehouse(spark, "versions", layer, name))
+    return table
+
+
+def current(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """The table ``layer/name`` as last published."""
+    versions = spark.read.parquet(warehouse(spark, "versions", layer, name))
+    return spark.read.parquet(versions.agg(F.max_by("path", F.struct("written", "path"))).first()[0])
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored for the steps of this run that read it several times."""
+    return materialize(df, fresh_dir(df.sparkSession, "staging", name))
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
