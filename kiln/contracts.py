@@ -228,6 +228,17 @@ SILVER_PRODUCTION_TAGS = {
     "safety_incident_count": "HIGH",
 }
 
+# Sensitive columns of the Bronze tables.
+BRONZE_JOB_TAGS = {"machine_id": "MEDIUM", "scheduled_start": "MEDIUM", "scheduled_end": "MEDIUM"}
+BRONZE_PRODUCTION_TAGS = {
+    "supplier_quality": "HIGH",
+    "defect_rate": "HIGH",
+    "quality_score": "HIGH",
+    "worker_productivity": "HIGH",
+    "safety_incidents": "HIGH",
+}
+GOLD_DEPT = "ANALYTICS"
+
 # Documented inclusive ranges of the production measures.
 PRODUCTION_RANGES = {
     "production_volume": (100, 1000),

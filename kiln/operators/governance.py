@@ -98,6 +98,43 @@ def governed_read(df: DataFrame, tags: Mapping[str, str], role: str, dept_col: s
     )
 
 
+def shown_values(df: DataFrame, tags: Mapping[str, str], roles: Sequence[str] = contracts.ROLES) -> DataFrame:
+    """Per role and column of ``df``: the rows the role sees, those whose value
+    it sees altered, and the distinct values it sees.
+
+    Values are counted per department first, with their masked form beside
+    them; only these counts are spread over the roles.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def text(value: Column, kind: DataType) -> Column:
+        return (value + F.lit(0.0) if isinstance(kind, (DoubleType, FloatType)) else value).cast("string")
+
+    pairs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(c in tags).alias("tagged"),
+            text(F.col(c), types[c]).alias("value"),
+            text(masked_value(F.col(c), types[c]), types[c]).alias("masked"),
+        )
+        for c in df.columns
+    ]
+    counted = df.select(F.col("dept_tag").alias("_dept"), F.inline(F.array(*pairs)))
+    counted = counted.groupBy("_dept", "column_name", "tagged", "value", "masked").agg(F.count(F.lit(1)).alias("n"))
+    seen = counted.withColumn("role", F.explode(visible_roles(F.col("_dept"), roles)))
+    clear = ~F.col("tagged") | F.col("role").isin(*contracts.CLEAR_ROLES)
+    shown = F.when(clear, F.col("value")).when(F.col("role").isin(*contracts.MASKED_ROLES), F.col("masked"))
+    values = seen.withColumn("shown", shown).groupBy("role", "column_name", "shown").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(~F.col("shown").eqNullSafe(F.col("value")), F.col("n")).otherwise(0)).alias("altered")
+    )
+    found = values.groupBy("role", "column_name").agg(
+        F.sum("rows").alias("visible_rows"), F.sum("altered").alias("altered_rows"), F.count("shown").alias("distinct_shown")
+    )
+    names = lambda values: F.explode(F.array(*[F.lit(v) for v in values]))
+    grid = df.sparkSession.range(1).select(names(roles).alias("role")).select("role", names(df.columns).alias("column_name"))
+    return grid.join(found, ["role", "column_name"], "left").fillna(0)
+
+
 def governed_read_all_roles(
     df: DataFrame, tags: Mapping[str, str], roles: Sequence[str] = contracts.ROLES, dept_col: str = "dept_tag"
 ) -> DataFrame:

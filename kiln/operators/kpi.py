@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln import contracts
@@ -206,6 +206,17 @@ def sort_operation_summary(gold: DataFrame) -> DataFrame:
     return gold.orderBy(level_sort_key(F.col("output_level")).asc_nulls_last(), "output_level")
 
 
+def report_rows(gold: DataFrame, report: str, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """A Gold table in report order, one row per measure. The order is drawn up
+    in one task: a Gold table has a row per group, not per job."""
+    first, second = F.col(groups[0]), F.col(groups[1]) if len(groups) > 1 else F.lit(None).cast("string")
+    measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in gold.columns if c not in groups]
+    placed = gold.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return placed.select(F.lit(report).alias("report"), "position", first.alias("group_1"), second.alias("group_2"), F.inline(F.array(*measures))).select(
+        "report", "position", "measure", "group_1", "group_2", "value"
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements stating each KPI in the join form of the original
 # warehouse queries (aggregates joined back to groups), so the tests check

@@ -375,6 +375,19 @@ def zero_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def missing_and_zero_rows(df: DataFrame, key: str, cols: Sequence[str], lineage: Sequence[str]) -> DataFrame:
+    """One row per row and column of ``df`` whose value is missing (null or NaN)
+    or zero, with the row's key and where it came from."""
+    types = _types(df)
+    found = []
+    for c in cols:
+        value = _present(F.col(c), types[c])
+        zero = F.when(value == 0, "zero") if isinstance(types[c], NumericType) else F.lit(None).cast("string")
+        found.append(F.struct(F.lit(c).alias("column_name"), F.when(value.isNull(), "missing").otherwise(zero).alias("finding")))
+    rows = df.select(F.col(key).alias("record_key"), F.inline(F.array(*found)), *lineage)
+    return rows.where(F.col("finding").isNotNull())
+
+
 def range_violations(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
     """Values below and above each column's documented inclusive range, and
     missing values (null or NaN). Reports only; no row changes."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import contracts
+from kiln.functions.grading import level_sort_key
 from kiln.operators import clean, kpi
 from kiln.plans.common import publish, raw, staged
 from kiln.sources import landing
@@ -137,6 +138,28 @@ def operation_summary(spark: SparkSession, root: str) -> DataFrame:
     return publish(kpi.operation_summary(silver_production(spark, root)), "gold", "operation_summary")
 
 
+def gold_report(spark: SparkSession, root: str) -> DataFrame:
+    """The three Gold tables in their report order as one long table."""
+    up = lambda c: F.col(c).asc_nulls_last()
+    down = lambda c: F.col(c).desc_nulls_first()
+    jobs = silver_jobs(spark, root)
+    status = kpi.report_rows(
+        kpi.job_status_summary(jobs),
+        "job_status_summary",
+        ["job_status", "optimization_category"],
+        [up("job_status"), down("category_ratio_percent"), up("optimization_category")],
+    )
+    machines = kpi.report_rows(
+        kpi.machine_summary(jobs),
+        "machine_summary",
+        ["machine_id", "operation_type"],
+        [up("machine_id"), down("operation_ratio_percent"), up("operation_type")],
+    )
+    levels = [level_sort_key(F.col("output_level")).asc_nulls_last(), up("output_level")]
+    operations = kpi.report_rows(kpi.operation_summary(silver_production(spark, root)), "operation_summary", ["output_level"], levels)
+    return status.unionByName(machines).unionByName(operations)
+
+
 def batch_files_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch flow, landing files to the three Gold tables.
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln import contracts
-from kiln.operators import governance
+from kiln.operators import governance, kpi
 from kiln.plans.batch import silver_jobs, silver_production
-from kiln.plans.common import new_version, raw
+from kiln.plans.common import raw
 
 
 def publish_role_views(df: DataFrame, tags, name: str) -> None:
@@ -20,13 +21,6 @@ def publish_role_views(df: DataFrame, tags, name: str) -> None:
         governance.governed_read(df, tags, role).createOrReplaceTempView(f"governed_{name}_{role.lower()}")
 
 
-def write_role_extracts(df: DataFrame, tags, name: str) -> None:
-    """Store one governed extract per role under ``governed/<name>/<role>``."""
-    for role in contracts.ROLES:
-        view = governance.governed_read(df, tags, role)
-        view.write.parquet(new_version(df.sparkSession, "governed", name, role.lower()))
-
-
 def governed_read_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Silver jobs as every role sees it, with a ``role`` column."""
     silver = governance.tag_columns(silver_jobs(spark, root), contracts.SILVER_JOB_TAGS)
@@ -54,3 +48,27 @@ def role_row_visibility(spark: SparkSession, root: str) -> DataFrame:
         part = governance.role_visibility(df, name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def role_view_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the Bronze, Silver and Gold tables as each role sees them, and
+    report per role and column how much is shown and altered."""
+    jobs, production = silver_jobs(spark, root), silver_production(spark, root)
+    gold = {
+        "job_status_summary": kpi.job_status_summary(jobs),
+        "machine_summary": kpi.machine_summary(jobs),
+        "operation_summary": kpi.operation_summary(production),
+    }
+    tables = {
+        "bronze_jobs": (raw(spark, root, "jobs_raw"), contracts.BRONZE_JOB_TAGS),
+        "bronze_production": (raw(spark, root, "production_raw"), contracts.BRONZE_PRODUCTION_TAGS),
+        "silver_jobs": (jobs, contracts.SILVER_JOB_TAGS),
+        "silver_production": (production, contracts.SILVER_PRODUCTION_TAGS),
+        **{name: (df.withColumn("dept_tag", F.lit(contracts.GOLD_DEPT)), {}) for name, df in gold.items()},
+    }
+    out = None
+    for name, (df, tags) in tables.items():
+        publish_role_views(governance.tag_columns(df, tags), tags, name)
+        report = governance.shown_values(df, tags).select("role", F.lit(name).alias("table_name"), "column_name", "visible_rows", "altered_rows", "distinct_shown")
+        out = report if out is None else out.unionByName(report)
+    return out

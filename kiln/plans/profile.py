@@ -100,6 +100,19 @@ def missingness_by_status(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trace_missing_and_zero_values(spark: SparkSession, root: str) -> DataFrame:
+    """The rows behind the missing and zero counts of jobs and production, each
+    with the file line it came from."""
+    out = None
+    for table, key in (("jobs_raw", "job_id"), ("production_raw", "production_id")):
+        df = raw(spark, root, table)
+        lineage = ["src_file", "src_time", "src_line"]
+        rows = profile.missing_and_zero_rows(df, key, [c for c in df.columns if c not in lineage], lineage)
+        rows = rows.select(F.lit(table).alias("table_name"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def zero_shares(spark: SparkSession, root: str) -> DataFrame:
     """Zeros per production measure, count and percentage of all rows."""
     return profile.zero_shares(raw(spark, root, "production_raw"), MEASURES)

@@ -42,7 +42,7 @@ def write_attempt(df: DataFrame, path: str, batch_id: int, attempt: str) -> Data
 
 def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
     """Make an attempt's outputs visible (append its commit row)."""
-    row = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+    row = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt"))
     row.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
@@ -52,7 +52,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def committed(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
