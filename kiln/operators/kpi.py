@@ -1,11 +1,11 @@
 """Gold KPI tables.
 
 Each KPI is split into a *partial* aggregate (row counts, sums and non-null
-counts per group, optionally per extra key such as a storage bucket) and a
+counts per group, optionally per extra key) and a
 *finish* step that combines partials and derives shares and means. Batch
 Gold is ``finish(partial(silver))``: one scan of Silver and one shuffle of
-partial aggregates. Maintained Gold stores partials per bucket and re-runs
-only ``finish`` over them (see :mod:`kiln.streaming.maintain`).
+partial aggregates. Maintained Gold keeps the partials up to date by differences
+and re-runs only ``finish`` over them (see :mod:`kiln.streaming.merge`).
 
 Means are ``sum / count`` on exact decimals where the input is decimal, and
 rounded once, half away from zero, to two places.
