@@ -279,5 +279,5 @@ JOB_WAREHOUSE_TYPES = {
 # Landing folders: stage name and the path rule of the files each load reads.
 JOB_STAGE = "hybrid_stage"
 PRODUCTION_STAGE = "defect_stage"
-JOB_PATH_PATTERN = r"(?i)\.csv$"
-PRODUCTION_PATH_PATTERN = r"^snowpipe/.*\.csv$"
+JOB_PATH_PATTERN = r"(?i)\.csv\z"
+PRODUCTION_PATH_PATTERN = r"^snowpipe/.*\.csv\z"

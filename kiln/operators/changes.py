@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln import contracts
@@ -82,24 +82,15 @@ def latest_change_per_key(changes: DataFrame, key: str, value_cols: Sequence[str
     )
 
 
-def merge_changes(
+def _applied_changes(
     target: DataFrame,
     survivors: DataFrame,
     key: str,
     value_cols: Sequence[str],
-    to_target: Callable[[str], list[Column]],
-    insert_dept: str,
-    rejected: Column | None = None,
-    stage: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Apply surviving changes to ``target``; returns (merged, rejected).
-
-    ``survivors`` come from :func:`latest_change_per_key` (one row per batch
-    and key). ``to_target(prefix)`` maps the change's values, read from the
-    struct ``prefix``, to the target's non-key columns in order, without
-    ``dept_tag``. ``rejected`` marks survivors that must not be applied.
-    ``stage`` may store the survivors with their key presence (a table the
-    size of the feed, read by several branches) and return it read back.
+    rejected: Column | None,
+    stage: Callable[[DataFrame], DataFrame] | None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(first INSERT per new key, UPDATEs that find their key, rejected changes).
 
     Which changed keys the target already holds is found with a semi join of
     the target's keys against the changed keys: the changed side is small
@@ -117,24 +108,45 @@ def merge_changes(
         tagged = stage(tagged)
     live = F.col("_action") != "DELETE"
     quarantine = tagged.where(F.col("_rejected") & live).drop("_rejected", "_in_base")
-    applied = tagged.where(~F.col("_rejected") & live).drop("_rejected")
+    applied = tagged.where(~F.col("_rejected") & live)
 
-    vals = F.struct(*[F.col(c) for c in value_cols])
+    change = F.struct(F.col("_captured_at").alias("at"), F.struct(*[F.col(c) for c in value_cols]).alias("v"))
     # First INSERT of each key absent from the target.
     inserts = (
-        applied.where(~F.col("_in_base") & (F.col("_action") == "INSERT"))
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col("_captured_at").alias("at"), vals.alias("v"))).alias("_ins"))
+        applied.where(~F.col("_in_base") & (F.col("_action") == "INSERT")).groupBy(key).agg(F.min(change).alias("_ins"))
     )
-    # Last UPDATE that finds the key present: any for target keys, after the
+    # UPDATEs that find the key present: any for target keys, those after the
     # first insert for new keys.
     updates = (
         applied.where(F.col("_action") == "UPDATE")
         .join(inserts, key, "left")
         .where(F.col("_in_base") | (F.col("_ins").isNotNull() & (F.col("_captured_at") > F.col("_ins.at"))))
-        .groupBy(key)
-        .agg(F.max(F.struct(F.col("_captured_at").alias("at"), vals.alias("v"))).alias("_upd"))
+        .select(key, "_in_base", change.alias("_upd"))
     )
+    return inserts, updates, quarantine
+
+
+def merge_changes(
+    target: DataFrame,
+    survivors: DataFrame,
+    key: str,
+    value_cols: Sequence[str],
+    to_target: Callable[[str], list[Column]],
+    insert_dept: str,
+    rejected: Column | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply surviving changes to ``target``; returns (merged, rejected).
+
+    ``survivors`` come from :func:`latest_change_per_key` (one row per batch
+    and key). ``to_target(prefix)`` maps the change's values, read from the
+    struct ``prefix``, to the target's non-key columns in order, without
+    ``dept_tag``. ``rejected`` marks survivors that must not be applied.
+    ``stage`` may store the survivors with their key presence (a table the
+    size of the feed, read by several branches) and return it read back.
+    """
+    inserts, updates, quarantine = _applied_changes(target, survivors, key, value_cols, rejected, stage)
+    updates = updates.groupBy(key).agg(F.max("_upd").alias("_upd"))
 
     upd_cols = to_target("_upd.v")
     kept = target.join(updates, key, "left")
@@ -156,6 +168,42 @@ def merge_changes(
     return merged, quarantine
 
 
+def change_history(
+    target: DataFrame,
+    survivors: DataFrame,
+    key: str,
+    value_cols: Sequence[str],
+    to_target: Callable[[str], list[Column]],
+    insert_dept: str,
+    rejected: Column | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Every version that the rows of ``target`` go through; (history, rejected).
+
+    Takes what :func:`merge_changes` takes. ``valid_from`` is null for rows as
+    they were before the first batch, ``valid_to`` for current versions, so the
+    current versions are the merged table. Each applied change starts a version
+    of every target row with its key.
+    """
+    inserts, updates, quarantine = _applied_changes(target, survivors, key, value_cols, rejected, stage)
+    steps = updates.select(key, "_in_base", "_upd").unionByName(
+        inserts.select(key, F.lit(False).alias("_in_base"), F.col("_ins").alias("_upd"))
+    )
+    # A key has at most one change per capture batch.
+    following = Window.partitionBy(key).orderBy("_upd.at")
+    steps = steps.withColumns({"valid_from": F.col("_upd.at"), "valid_to": F.lead("_upd.at").over(following)})
+    first = steps.where("_in_base").groupBy(key).agg(F.min("valid_from").alias("valid_to"))
+    before = target.join(first, key, "left").withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+
+    changed = target.select(key, "dept_tag").join(steps.where("_in_base").drop("_in_base"), key)
+    added = steps.where("NOT _in_base").drop("_in_base").withColumn("dept_tag", F.lit(insert_dept))
+    target_cols = [c for c in target.columns if c not in (key, "dept_tag")]
+    after = changed.unionByName(added).select(
+        key, *[c.alias(name) for c, name in zip(to_target("_upd.v"), target_cols)], "dept_tag", "valid_from", "valid_to"
+    )
+    return before.unionByName(after).select(*target.columns, "valid_from", "valid_to"), quarantine
+
+
 # -------------------------------------------------------------- jobs feed
 
 JOB_VALUE_COLUMNS = contracts.JOB_COLUMNS[1:]
@@ -197,6 +245,22 @@ def merge_jobs(
     )
 
 
+def job_history(
+    silver_jobs: DataFrame, job_changes: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every version of the Silver jobs under the job change feed; (history, rejected)."""
+    return change_history(
+        silver_jobs,
+        latest_job_changes(job_changes),
+        "job_id",
+        JOB_VALUE_COLUMNS,
+        _job_values,
+        contracts.JOB_DEPT,
+        job_change_rejected(),
+        stage,
+    )
+
+
 # --------------------------------------------------------- production feed
 
 PRODUCTION_VALUE_COLUMNS = contracts.PRODUCTION_COLUMNS[1:]

@@ -615,6 +615,9 @@ def class_mean_difference(df: DataFrame, cols: Sequence[str], target: str) -> Da
 
 # ------------------------------------------------------------------ previews
 
+PREVIEW_SLOTS = 1024
+
+
 def _long_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     types = _types(df)
     pairs = F.array(
@@ -627,11 +630,23 @@ def distinct_preview(df: DataFrame, cols: Sequence[str], order: Sequence[str], n
     """The first ``n`` distinct non-null values of each column by first
     appearance in ``order``, rendered as text.
 
-    First appearance is an aggregate (``min`` of the order) per column and
-    value, combined map-side; only then is the top ``n`` taken per column.
+    A first pass spreads the values over a fixed number of slots and finds where
+    each slot begins. Slots hold different values, so where the ``n``-th slot has
+    begun, at least ``n`` distinct values have appeared; only rows up to there
+    are grouped by value.
     """
     long = _long_text(df, cols, order)
-    first = long.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("_first"))
+    slots = long.groupBy("column_name", F.pmod(F.xxhash64("value"), F.lit(PREVIEW_SLOTS)).alias("slot"))
+    begun = Window.partitionBy("column_name").orderBy("_last")
+    last = (
+        slots.agg(F.min(F.struct(*order)).alias("_last"))
+        .withColumn("n", F.row_number().over(begun))
+        .where(F.col("n") == n)
+        .select("column_name", "_last")
+    )
+    # At most one row per column.
+    early = long.join(F.broadcast(last), "column_name", "left").where(F.col("_last").isNull() | (F.struct(*order) <= F.col("_last")))
+    first = early.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("_first"))
     w = Window.partitionBy("column_name").orderBy("_first", "value")
     ranked = first.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
     return ranked.select("column_name", F.col("position").cast("int"), "value")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from kiln import contracts
 from kiln.functions.grading import level_sort_key
-from kiln.operators import clean, kpi
+from kiln.operators import clean, kpi, machine_load
 from kiln.plans.common import publish, raw, staged
-from kiln.sources import landing
+from kiln.sources import inferred, landing
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +94,27 @@ def landing_rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def find_stale_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Files rewritten after their one load, with the rows that Bronze lacks or
+    still holds because of it."""
+    lines = raw(spark, root, "landing_lines")
+    jobs = landing.stale_loads(lines, contracts.JOB_STAGE, contracts.JOB_PATH_PATTERN, contracts.JOB_FIELDS)
+    production = landing.stale_loads(
+        lines, contracts.PRODUCTION_STAGE, contracts.PRODUCTION_PATH_PATTERN, contracts.PRODUCTION_FIELDS
+    )
+    return jobs.unionByName(production)
+
+
+def infer_file_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns and types of every CSV file in its latest version, read from the
+    files themselves; stores their rows under these names and types."""
+    lines = raw(spark, root, "landing_lines")
+    files = staged(inferred.split_files(lines), "inferred_lines")
+    schemas = publish(inferred.file_schemas(files), "audit", "inferred_schemas")
+    publish(inferred.typed_rows(files, schemas), "bronze", "inferred_rows")
+    return schemas
+
+
 def validate_jobs_contract(spark: SparkSession, root: str) -> DataFrame:
     """Bronze job rows failing the Silver contract, with all their reasons."""
     return clean.validate_jobs(raw(spark, root, "jobs_raw"))
@@ -133,6 +154,11 @@ def machine_summary(spark: SparkSession, root: str) -> DataFrame:
     return publish(kpi.machine_summary(silver_jobs(spark, root)), "gold", "machine_summary")
 
 
+def machine_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Busy time and peak of every machine and day over Silver jobs, stored and returned."""
+    return publish(machine_load.machine_daily_load(silver_jobs(spark, root)), "gold", "machine_daily_load")
+
+
 def operation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Gold operation KPI over Silver production, stored and returned."""
     return publish(kpi.operation_summary(silver_production(spark, root)), "gold", "operation_summary")

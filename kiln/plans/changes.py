@@ -26,6 +26,16 @@ def merge_job_changes(spark: SparkSession, root: str) -> DataFrame:
     return publish(merged, "silver", "jobs_merged")
 
 
+def job_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each Silver job with the time span it held; stores the
+    history and the quarantine of rejected changes."""
+    history, rejected = changes.job_history(
+        silver_jobs(spark, root), raw(spark, root, "job_changes"), stage=lambda df: staged(df, "job_history_survivors")
+    )
+    publish(rejected, "quarantine", "job_history_changes")
+    return publish(history, "silver", "job_history")
+
+
 def merge_production_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver production after applying the whole production change feed."""
     merged, _ = changes.merge_production(

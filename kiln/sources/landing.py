@@ -23,10 +23,10 @@ from kiln import contracts
 from kiln.contracts import Field
 from kiln.functions.text import csv_fields, csv_value, csv_well_formed, strip_line_end
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 TRUE_WORDS = ("1", "true", "t", "yes", "y", "on")
 FALSE_WORDS = ("0", "false", "f", "no", "n", "off")
 
@@ -239,6 +239,44 @@ def load_production(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
+def stale_loads(lines: DataFrame, stage: str, path_pattern: str, fields: Sequence[Field]) -> DataFrame:
+    """Files of one folder that were rewritten after their load.
+
+    Compares the rows that load from the first version of a path with those of
+    its latest one, repeats counted: ``missing_rows`` never reached Bronze,
+    ``obsolete_rows`` are there but no longer in the file.
+    """
+    rewritten = (
+        lines.where((F.col("stage") == stage) & F.col("path").rlike(path_pattern))
+        .groupBy("stage", "path")
+        .agg(F.min("modified").alias("loaded_modified"), F.max("modified").alias("current_modified"))
+        .where(F.col("loaded_modified") < F.col("current_modified"))
+    )
+    ends = rewritten.select(
+        "stage",
+        "path",
+        F.inline(
+            F.array(
+                F.struct(F.col("loaded_modified").alias("modified"), F.lit(-1).alias("side")),
+                F.struct(F.col("current_modified").alias("modified"), F.lit(1).alias("side")),
+            )
+        ),
+    )
+    loaded = type_lines(read_versions(lines, ends), fields).where(F.size("reasons") == 0)
+    surplus = (
+        loaded.join(ends, VERSION_KEYS)
+        .groupBy("stage", "path", *[f.name for f in fields])
+        .agg(F.sum("side").alias("surplus"))
+        .groupBy("stage", "path")
+        .agg(
+            F.sum(F.greatest(F.col("surplus"), F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("obsolete_rows"),
+        )
+    )
+    # A file whose versions both load nothing has no rows to compare.
+    return rewritten.join(surplus, ["stage", "path"], "left").fillna(0, ["missing_rows", "obsolete_rows"])
+
+
 # ------------------------------------------------------------ reference SQL
 
 LIST_LANDING_FILES_SQL = """

@@ -242,3 +242,45 @@ def test_capture_changes_between_snapshots(spark):
         "k", ["t"], ["v"],
     )
     assert [(r.k, r.v) for r in latest.collect()] == [("K1", "y")]
+
+
+def history_rows(target, feed):
+    """Versions of every job row, applying capture batches one at a time."""
+    times = sorted({r["_captured_at"] for r in feed})
+    merge = lambda rows, part: brute_force_merge(rows, part, "job_id", changes.JOB_VALUE_COLUMNS, _job_to_target, "PRODUCTION", _job_rejected)
+    current, done = [dict(r, valid_from=None) for r in target], []
+    for at in times:
+        batch_rows = [r for r in feed if r["_captured_at"] == at]
+        survivors = {r["job_id"] for r in batch_rows if r["job_id"] is not None}
+        present = {r["job_id"] for r in current}
+        # An update changes rows in place and replaces the mark of those it meets.
+        before = current
+        marked = [dict(r, machine_id=("unmet",)) if r["job_id"] in survivors else r for r in before]
+        after = merge(marked, batch_rows)
+        current = []
+        for old, new in zip(before, after):
+            if old["job_id"] in survivors and new["machine_id"] != ("unmet",):
+                done.append(dict(old, valid_to=at))
+                current.append(dict(new, valid_from=at))
+            else:
+                current.append(old)
+        current += [dict(r, valid_from=at) for r in after[len(before) :] if r["job_id"] not in present]
+    return done + [dict(r, valid_to=None) for r in current]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf001"])
+def test_history_keeps_every_version(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    silver = batch.silver_jobs(spark, root)
+    feed = spark.read.parquet(f"{root}/job_changes.parquet")
+    # The keys with most changes, and some that have none.
+    keys = feed.groupBy("job_id").count().orderBy("count", ascending=False).limit(300).select("job_id")
+    target, part = silver.join(keys, "job_id", "left_semi"), feed.join(keys, "job_id", "left_semi")
+    history = changes.job_history(target, part)[0]
+    expected = history_rows([r.asDict() for r in target.collect()], [r.asDict() for r in part.collect()])
+    assert_same_rows(spark_rows(history), [tuple(r[c] for c in history.columns) for r in expected])
+
+    whole = change_jobs.job_history(spark, root)
+    spans = ["valid_from", "valid_to"]
+    assert_same_rows(spark_rows(whole.where("valid_to IS NULL").drop(*spans)), spark_rows(change_jobs.merge_job_changes(spark, root)))
+    assert_same_rows(spark_rows(whole.where("valid_from IS NULL").drop(*spans)), spark_rows(silver))
