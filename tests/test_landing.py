@@ -165,3 +165,15 @@ def test_csv_rules_on_made_up_lines(spark):
         assert row.ok == (expected is not None), line
         if expected is not None:
             assert list(row.v) == expected, line
+
+
+def test_numbers_and_times_are_the_whole_value(spark):
+    from pyspark.sql import functions as F
+
+    from kiln.sources.landing import typed_expr
+
+    fields = {f.name: f for f in contracts.JOB_FIELDS}
+    for name, text in (("material_used", "1.5"), ("scheduled_start", "2026-01-02 03:04:05")):
+        values = spark.createDataFrame([(text,), (text + "\r",), (text + "\n",), (" " + text,)], "v string")
+        typed = values.select(typed_expr(F.col("v"), fields[name]).isNotNull()).collect()
+        assert [r[0] for r in typed] == [True, False, False, False]
