@@ -630,22 +630,21 @@ def distinct_preview(df: DataFrame, cols: Sequence[str], order: Sequence[str], n
     """The first ``n`` distinct non-null values of each column by first
     appearance in ``order``, rendered as text.
 
-    A first pass spreads the values over a fixed number of slots and finds where
-    each slot begins. Slots hold different values, so where the ``n``-th slot has
-    begun, at least ``n`` distinct values have appeared; only rows up to there
-    are grouped by value.
+    A first pass spreads the values over a fixed number of slots and finds when
+    each slot begins. Slots hold different values, so once ``n`` slots have
+    begun, at least ``n`` distinct values have appeared; only rows up to that
+    time are rendered and grouped by value.
     """
-    long = _long_text(df, cols, order)
-    slots = long.groupBy("column_name", F.pmod(F.xxhash64("value"), F.lit(PREVIEW_SLOTS)).alias("slot"))
-    begun = Window.partitionBy("column_name").orderBy("_last")
-    last = (
-        slots.agg(F.min(F.struct(*order)).alias("_last"))
-        .withColumn("n", F.row_number().over(begun))
-        .where(F.col("n") == n)
-        .select("column_name", "_last")
-    )
-    # At most one row per column.
-    early = long.join(F.broadcast(last), "column_name", "left").where(F.col("_last").isNull() | (F.struct(*order) <= F.col("_last")))
+    types, time = _types(df), order[0]
+    pairs = lambda name, value: F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias(name)) for c in cols]))
+    slot = lambda c: F.when(F.col(c).isNotNull(), F.pmod(F.xxhash64(c), F.lit(PREVIEW_SLOTS)))
+    begun = df.select(time, pairs("slot", slot)).where("slot IS NOT NULL").groupBy("column_name", "slot").agg(F.min(time).alias("begin"))
+    by_begin = Window.partitionBy("column_name").orderBy("begin")
+    last = begun.withColumn("n", F.row_number().over(by_begin)).where(F.col("n") == n)
+    until = last.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "begin"))))  # an entry per column at most
+    # Columns with fewer slots have few values, and are read to the end.
+    text = lambda c: F.when(F.coalesce(F.col(time) <= F.col("_until")[c], F.lit(True)), render_text(F.col(c), types[c]))
+    early = df.withColumn("_until", until.scalar()).select(*order, pairs("value", text)).where("value IS NOT NULL")
     first = early.groupBy("column_name", "value").agg(F.min(F.struct(*order)).alias("_first"))
     w = Window.partitionBy("column_name").orderBy("_first", "value")
     ranked = first.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
