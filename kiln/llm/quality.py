@@ -3,11 +3,13 @@
 Each document fails or passes a few rules. How often a host's documents fail a
 rule is shrunk towards the rate of all hosts by a beta prior fitted to them,
 so that a host with few documents isn't judged by chance. A document goes if
-it fails a base rule, or a rule that its host fails habitually.
+it fails a base rule, a rule that its host fails habitually, or any rule by far.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from kiln.sources.tables import read_table
 
 WINDOW = 5
 POSITION = (1 << 24) - 1  # low bits of a number that holds a hash and a word's position
-HABIT = 0.3  # shrunk failure rate from which a host fails a rule
+HABIT = 0.3  # shrunk failure rate above which a host fails a rule, however common that is
+OUTLIER = 2  # standard deviations of the prior above its mean from which a host stands out
 MAX_PRIOR = 1e6  # documents that the prior may weigh, where hosts don't differ
 
 # Rules that count only against documents of a host that fails them habitually.
@@ -26,6 +29,13 @@ HOST_RULES = {
     "repeated_words": "10 * n_repeat_words > n_words",
     "word_length": "word_chars < 3 * n_words OR word_chars > 12 * n_words",
 }
+# Far past these limits a document fails by itself. Repeated words have a base
+# rule; long words don't count, as scripts without spaces have them in good text.
+FAR_RULES = {
+    "symbols": "n_symbols > 0.25 * n_words",
+    "repeated_lines": "n_dup_lines > 0.6 * n_lines",
+    "word_length": "word_chars < 1.5 * n_words",
+}
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
@@ -111,26 +121,44 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def _priors(hosts: DataFrame) -> dict[str, tuple[float, float]]:
-    """Per rule, the mean failure rate and the number of documents it weighs:
-    the beta distribution with the mean and variance of the hosts' rates."""
-    rate = {r: F.col(r) / F.col("docs") for r in HOST_RULES}
+    """Per rule, the failure rate of all documents and the number of documents
+    it weighs: the beta distribution with that mean and the variance of the
+    hosts' rates, less what their limited numbers of documents add to it."""
+    n = F.col("docs")
     row = hosts.agg(
-        *[F.avg(x).alias(f"{r}_mean") for r, x in rate.items()], *[F.var_samp(x).alias(f"{r}_var") for r, x in rate.items()]
+        F.count(n).alias("hosts"),
+        F.sum(n).alias("docs"),
+        F.sum(n.cast("double") * n).alias("squares"),
+        *[F.sum(r).alias(r) for r in HOST_RULES],
+        *[F.sum(F.col(r).cast("double") * F.col(r) / n).alias(f"{r}_squares") for r in HOST_RULES],
     ).first()
     out = {}
     for r in HOST_RULES:
-        mean, var = row[f"{r}_mean"] or 0.0, row[f"{r}_var"] or 0.0
-        weight = mean * (1 - mean) / var - 1 if var > 0 else MAX_PRIOR
+        docs = row["docs"] or 1
+        mean = (row[r] or 0) / docs
+        spread = mean * (1 - mean)
+        chance = max(row["hosts"] - 1, 0) / docs  # share of the spread if hosts don't differ
+        most = 1 - (row["squares"] or 0.0) / docs**2  # share of it if each host fails always or never
+        alike = 0.0
+        if spread > 0 and most > chance:
+            alike = ((row[f"{r}_squares"] / docs - mean**2) / spread - chance) / (most - chance)
+        weight = 1 / alike - 1 if alike > 0 else MAX_PRIOR
         out[r] = (mean, min(max(weight, 1.0), MAX_PRIOR))
     return out
 
 
+def _habit(mean: float, weight: float) -> float:
+    """Shrunk failure rate above which a host fails a rule habitually."""
+    return min(HABIT, mean + OUTLIER * math.sqrt(mean * (1 - mean) / (weight + 1)))
+
+
 @beside_other_columns("source", *MEASURES)
 def judge_by_host(measured: DataFrame) -> DataFrame:
     """Judge measured documents, with ``source`` as the host.
 
     Adds ``base_failed``, ``host_failed`` (names of the rules that
-    the host fails habitually) and ``kept``.
+    the host fails habitually), ``far_failed`` (names of the rules that the
+    document fails by far) and ``kept``.
 
     A null host is a host of its own. A host's own number of documents sets how
     far its rates are shrunk; a single host keeps the rates it has. Repeated
@@ -144,7 +172,7 @@ def judge_by_host(measured: DataFrame) -> DataFrame:
     )
     hosts = stored(hosts, "hosts")
     habits = [
-        F.when((F.col(r) + mean * weight) / (F.col("docs") + weight) > HABIT, F.lit(r))
+        F.when((F.col(r) + mean * weight) / (F.col("docs") + weight) > _habit(mean, weight), F.lit(r))
         for r, (mean, weight) in _priors(hosts).items()
     ]
     verdicts = hosts.select("_host", F.array_compact(F.array(*habits)).alias("host_failed"))
@@ -154,8 +182,9 @@ def judge_by_host(measured: DataFrame) -> DataFrame:
     return (
         named.join(verdicts, "_host")
         .withColumn("base_failed", F.expr(BASE_FAILED))
-        .withColumn("kept", ~F.col("base_failed") & ~habitual)
-        .select(*measured.columns, "base_failed", "host_failed", "kept")
+        .withColumn("far_failed", F.array_compact(F.array(*[F.when(F.expr(x), F.lit(r)) for r, x in FAR_RULES.items()])))
+        .withColumn("kept", ~F.col("base_failed") & ~habitual & (F.size("far_failed") == 0))
+        .select(*measured.columns, "base_failed", "host_failed", "far_failed", "kept")
     )
 
 
@@ -173,4 +202,5 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
         "base_failed",
         "kept",
         "host_failed",
+        "far_failed",
     )

@@ -108,6 +108,17 @@ def test_host_rules(spark):
     assert kept == {("bad", clean): 1, ("good", clean): 40, ("good", noisy): 1}
 
 
+def test_hosts_stand_out_from_others_and_junk_fails_anywhere(spark):
+    # Made up for the test: pages of plain words, with some or mostly symbols.
+    clean = " ".join(f"word{i}" for i in range(20))
+    noisy, junk = clean + " # # # # #", " ".join(f"cell{i} | ###" for i in range(20))
+    rows = [(f"site{h}", t) for h in range(30) for t in [clean] * 98 + [noisy, junk]]
+    rows += [("worse", clean)] * 80 + [("worse", noisy)] * 20 + [("tiny", noisy)]
+    judged = quality.judge_by_host(quality.measure_texts(spark.createDataFrame(rows, "source string, text string")))
+    gone = Counter((r.source, r.text) for r in judged.filter("NOT kept").collect())
+    assert gone == {("worse", noisy): 20} | {(f"site{h}", junk): 1 for h in range(30)}
+
+
 def test_histogram_sort(spark, docs):
     many = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 1000, "copy").otherwise(F.repeat(F.lit("x"), (F.col("id") % 50).cast("int"))).alias("text")
