@@ -2,7 +2,8 @@
 
 Every run of consecutive sentences is hashed and joined with all others. Where
 a run occurs more than once, its sentences are removed from every occurrence
-but the first, in order of document id and position.
+but the first, in order of document id and position. A long sentence is a run
+of its own, and so is a whole text that is shorter than a run.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE_CHARS, beside_other_columns, let, stored
+from kiln.llm.common import SPACE_CHARS, beside_other_columns, let, stored, word_count
 from kiln.sources.tables import read_table
 
-SPAN = 3
+SPAN = 2
+LONG_WORDS = 50  # a sentence of so many words is a passage by itself
+MARKS = ".!?\n\u3002\uff01\uff1f"
 
 # A sentence with the marks and line ends that close it; the pieces of a text
 # put together give the text.
@@ -25,32 +28,58 @@ def sentences(text: Column) -> Column:
 
 
 def _spans(text: Column, span: int) -> Column:
-    """Hash of each run of ``span`` sentences, by its first sentence."""
-    hashes = F.transform(sentences(text), lambda s: F.xxhash64(F.btrim(s, F.lit(SPACE_CHARS))))
-    return let(
-        hashes,
-        lambda h: F.transform(
-            F.slice(h, F.lit(1), F.greatest(F.size(h) - (span - 1), F.lit(0))),
-            lambda x, i: F.struct(F.xxhash64(x, *[F.get(h, i + k) for k in range(1, span)]).alias("h"), i.alias("at")),
+    """Hash and place (first and last piece) of each run of ``span`` sentences,
+    of each long sentence, and of a whole text with fewer sentences.
+
+    Pieces without anything but marks and space belong to the sentence before.
+    """
+    plain = lambda s: F.btrim(s, F.lit(SPACE_CHARS))
+    # Few sentences have enough characters for so many words, so few are counted.
+    long = lambda s: F.when(F.length(s) >= 2 * LONG_WORDS - 1, word_count(s) >= LONG_WORDS).otherwise(False)
+    pieces = F.transform(
+        sentences(text),
+        lambda s, i: F.when(
+            F.btrim(s, F.lit(SPACE_CHARS + MARKS)) != "", F.struct(F.xxhash64(plain(s)).alias("h"), i.alias("at"), long(s).alias("long"))
         ),
     )
 
+    def runs(all_pieces: Column) -> Column:
+        end = F.size(all_pieces) - 1
+
+        def of_sentences(s: Column) -> Column:
+            start = lambda x, i: F.when(i == 0, 0).otherwise(x["at"])
+            last = lambda i: F.coalesce(F.get(s, i + 1)["at"] - 1, end)
+            run = lambda h, at, to: F.struct(h.alias("h"), at.cast("int").alias("at"), to.cast("int").alias("to"))
+            several = F.transform(
+                F.slice(s, F.lit(1), F.greatest(F.size(s) - (span - 1), F.lit(0))),
+                lambda x, i: run(F.xxhash64(x["h"], *[F.get(s, i + k)["h"] for k in range(1, span)]), start(x, i), last(i + span - 1)),
+            )
+            single = F.filter(
+                F.transform(s, lambda x, i: F.when(x["long"], run(F.xxhash64(x["h"]), start(x, i), last(i)))), lambda x: x.isNotNull()
+            )
+            whole = F.array(run(F.xxhash64(F.lit("whole"), F.transform(s, lambda x: x["h"])), F.lit(0), end))
+            return F.concat(F.when(F.size(s).between(1, span - 1), whole).otherwise(several), single)
+
+        return let(F.array_compact(all_pieces), of_sentences)
+
+    return let(pieces, runs)
+
 
 @beside_other_columns("doc_id", "text")
 def drop_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
-    """Remove sentences covered by a repeated run of ``span`` sentences, except
-    at the run's first occurrence.
+    """Remove sentences covered by a repeated run of ``span`` sentences or by a
+    repeated long sentence, except at the first occurrence.
 
     ``docs`` has doc_id and text. Adds ``n_sentences`` and ``n_removed``;
     ``text`` keeps the rest. White space around a sentence doesn't count.
-    Texts with fewer sentences than a run, null texts among them, stay as they
-    are; a later copy of a whole longer text becomes empty. Repeated rows with
+    Null and blank texts stay as they are; a later copy of a whole text becomes
+    empty, however short the text is. Repeated rows with
     one id and text count as one document and both keep what it keeps.
     """
     keyed = docs.withColumn("_text", F.xxhash64("text"))
     place = F.struct("doc_id", "_text", "at").alias("place")
     spans = keyed.select("doc_id", "_text", F.explode(_spans(F.col("text"), span)).alias("s"))
-    spans = stored(spans.select("s.h", "doc_id", "_text", "s.at"), "spans")
+    spans = stored(spans.select("s.h", "doc_id", "_text", "s.at", "s.to"), "spans")
     repeated = (
         spans.groupBy("h").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").select("h", "first")
     )
@@ -58,16 +87,16 @@ def drop_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
         spans.join(repeated, "h")
         .filter(~place.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "_text")
-        .agg(F.sort_array(F.collect_set("at")).alias("_starts"))  # no more than the document has sentences
+        .agg(F.sort_array(F.collect_set(F.struct("at", "to"))).alias("_runs"))  # no more than the document has sentences
         .withColumnRenamed("doc_id", "_id")
         .withColumnRenamed("_text", "_key")
     )
     joined = keyed.join(later, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left")
-    # Each start covers ``span`` sentences; runs are taken in order, once each.
+    # Runs may overlap; their sentences are taken in order, once each.
     kept = let(
         sentences(F.col("text")),
         lambda s: let(
-            F.array_distinct(F.flatten(F.transform("_starts", lambda a: F.sequence(a, a + span - 1)))),
+            F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["at"], r["to"])))),
             lambda gone: F.struct(
                 F.size(s).alias("n"),
                 F.size(gone).alias("removed"),
@@ -86,12 +115,12 @@ def drop_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
         ),
     )
     return (
-        joined.withColumn("_kept", F.when(F.col("_starts").isNotNull(), kept))
+        joined.withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
         .withColumns(
             {
                 "n_sentences": F.coalesce("_kept.n", F.size(sentences(F.col("text")))),
                 "n_removed": F.coalesce("_kept.removed", F.lit(0)),
-                "text": F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.col("_kept.text")),
+                "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.col("_kept.text")),
             }
         )
         .select(*docs.columns, "n_sentences", "n_removed")

@@ -84,6 +84,26 @@ def test_span_dedup(docs):
     assert rows[0, 1].text is None and rows[1, 1].text == ""
 
 
+def test_short_runs_long_sentences_and_short_texts_are_passages(spark):
+    long = " ".join(f"word{i}" for i in range(60)) + "."
+    texts = [
+        f"First start. {long} First end.",
+        f"Other start. {long} Other end.",
+        "Cut here and one whole. Then a second whole. Tail one.",
+        "Begins otherwise. Then a second whole. Tail one. More.",
+        "A short text",
+        " A short text\n",
+        "It has A short text. \n",
+        "Thanks. \nNew words.",
+        "Thanks. \nOld words.",
+        " \n",
+        " \n",
+    ]
+    rows = span_dedup.drop_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    changed = {r.doc_id: r.text for r in rows if r.text != texts[r.doc_id]}
+    assert changed == {1: "Other start. Other end.", 3: "Begins otherwise. More.", 5: ""}
+
+
 def test_site_lines(spark):
     pages = [("h", f"menu\nbody {i}\nmenu") for i in range(5)] + [("small", "menu\nx"), (None, None)]
     rows = line_dedup.drop_site_lines(spark.createDataFrame(pages, "host string, text string")).collect()
