@@ -160,27 +160,33 @@ def mix_sources(
     targets = capped_targets(sizes, weights, share * sum(sizes), repeats)
     caps = [repeats * -(-s // block_words) for s in sizes]
     blocks = highest_quotients(targets, round(sum(targets) / block_words), caps)
-    n_shards = min(MAX_SHARDS, 1 << max(0, (sum(sizes) // SHARD_WORDS).bit_length()))
+    # By the source's own words, so that each shard holds many full blocks: its
+    # last block is short but counts as a full one.
+    shards = [min(MAX_SHARDS, 1 << (s // SHARD_WORDS).bit_length()) for s in sizes]
 
     plan = literal_table(
         spark,
-        [{"k": r.k, "source_size": r.words, "target": t, "blocks": b} for r, t, b in zip(totals, targets, blocks)],
-        "k: string, source_size: bigint, target: double, blocks: bigint",
+        [
+            {"k": r.k, "source_size": r.words, "target": t, "blocks": b, "shards": n}
+            for r, t, b, n in zip(totals, targets, blocks, shards)
+        ],
+        "k: string, source_size: bigint, target: double, blocks: bigint, shards: int",
     )
     cells = (
-        fine.groupBy("k", F.pmod("slice", F.lit(n_shards)).alias("shard"))
+        fine.join(F.broadcast(plan), "k")
+        .groupBy("k", "blocks", F.pmod("slice", "shards").alias("shard"))
         .agg(F.sum("words").alias("words"))
-        .join(F.broadcast(plan), "k")
         .groupBy("k")
         .applyInPandas(_shard_quotas(block_words, seed), CELL)
     )
     # One row per source and shard; the sources are bounded above.
-    cells = stored(cells.join(F.broadcast(plan), "k"), "mix-quotas").drop("blocks", "words")
+    cells = stored(cells.join(F.broadcast(plan), "k"), "mix-quotas").drop("blocks", "words", "shards")
     cells = cells.withColumnsRenamed({"k": "_k", "shard": "_shard"})
 
     before = Window.partitionBy("_k", "_shard").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        sized.withColumn("_shard", F.pmod(F.pmod(F.col("_order"), F.lit(MAX_SHARDS)), F.lit(n_shards)).cast("int"))
+        sized.join(F.broadcast(plan.select(F.col("k").alias("_k"), F.col("shards").alias("_shards"))), "_k")
+        .withColumn("_shard", F.pmod(F.pmod(F.col("_order"), F.lit(MAX_SHARDS)), F.col("_shards")).cast("int"))
         .withColumn("_from", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .join(cells, ["_k", "_shard"])
     )

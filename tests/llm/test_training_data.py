@@ -76,6 +76,15 @@ def test_mixing(docs):
     assert mixing.mix_sources(docs.limit(0), mixing.weigh_by_rank).count() == 0
 
 
+def test_small_source_meets_its_target_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1 << 12)
+    text = F.when(F.col("id") < 3000, F.repeat(F.lit("a "), F.lit(20))).otherwise(F.repeat(F.lit("b "), F.lit(2000)))
+    rows = spark.range(3600).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "small").otherwise("large").alias("source"), text.alias("text"))
+    mixed = mixing.mix_sources(rows, lambda sources: [1_200_000.0, 60_000.0])
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(r.taken / r.target - 1) < 0.01
+
+
 def test_span_dedup(docs):
     rows = {(r.doc_id, r._k): r for r in span_dedup.drop_repeated_spans(docs).collect()}
     assert rows[4, 1].text == TEXTS[4] and rows[4, 1].n_removed == 0
