@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ from kiln.llm.common import stored
 from kiln.sources.tables import read_table
 
 LONGEST = 5
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
+ROWS = 100_000  # sent from Python at a time
 BLOCK = 1 << 22  # bytes of a text that are split into words at a time
 
 BREAK = b"\xff"  # stands for the end of a piece; UTF-8 text never holds it
@@ -49,34 +51,39 @@ def split_words(text: str | None) -> Iterator[list[bytes]]:
 
 
 def _encode(chunk_tokens: int):
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts of one language as numbers into its distinct words; 0 is a break."""
         found: dict[str, tuple[defaultdict, list]] = {}
 
-        def chunks() -> pd.DataFrame:
+        def chunks() -> pa.RecordBatch:
             rows = []
-            for lang, (ids, parts) in found.items():
+            while found:
+                lang, (ids, parts) = found.popitem()
                 tokens = np.concatenate(parts)
                 counts = np.bincount(tokens, minlength=len(ids))[1:]
-                rows.append((lang, [w.decode() for w in list(ids)[1:]], counts, pack(tokens)))
-            found.clear()
-            return pd.DataFrame(rows, columns=["lang", "words", "counts", "tokens"])
+                words = pa.array(list(ids)[1:], pa.binary()).cast(pa.string())
+                rows.append((lang, words, pa.array(counts), pack(tokens)))
+            lists = lambda arrays: pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), pa.concat_arrays(arrays))
+            lang, words, counts, tokens = zip(*rows)
+            columns = [pa.array(lang), lists(words), lists(counts), pa.array(tokens, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "counts", "tokens"])
 
         held = 0
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
+            for lang, text in zip(*map(batch.column, ("lang", "text"))):
+                lang = lang.as_py()
                 if lang not in found:
                     ids = defaultdict()
                     ids.default_factory = ids.__len__
                     ids[BREAK]
                     found[lang] = (ids, [])
                 ids, parts = found[lang]
-                for words in split_words(text):
+                for words in split_words(text.as_py()):
                     parts.append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
                     held += len(words)
-            if held >= chunk_tokens:
-                yield chunks()
-                held = 0
+                if held >= chunk_tokens:
+                    yield chunks()
+                    held = 0
         if found:
             yield chunks()
 
@@ -110,7 +117,8 @@ def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in frame.itertuples(index=False):
             _, pairs, words = _pairs(row)
             pair, n = np.unique(pairs[words], return_counts=True)
-            yield pd.DataFrame({"chunk": row.chunk, "pair": pair, "n": n})
+            for i in range(0, len(pair), ROWS):
+                yield pd.DataFrame({"chunk": row.chunk, "pair": pair[i : i + ROWS], "n": n[i : i + ROWS]})
 
 
 def _longest_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +153,7 @@ def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKE
     """The weighted runs of all texts (lang, phrase, size, n) and the words of each
     language (lang, words)."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    chunks = stored(rows.mapInPandas(_encode(chunk_tokens), CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks")
+    chunks = stored(rows.mapInArrow(_encode(chunk_tokens), CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("words"))
 
     asked = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("i", "w"))
