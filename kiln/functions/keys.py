@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY_PATTERN = r"^([A-Za-z]+)([0-9]+)$"
+KEY_PATTERN = r"^([A-Za-z]+)([0-9]+)\z"
 
 
 def key_prefix(col: Column) -> Column:

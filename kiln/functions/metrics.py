@@ -35,12 +35,17 @@ def rounded_ratio(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to 2 places, as a double.
 
     Whole-number division of the exact decimals rounds once, however large
-    ``count`` is. Null for no values.
+    ``count`` is. It returns a 64-bit number, so ratios from 10^16 on, where a
+    double holds no cents, are divided as decimals. Null for no values.
     """
     n = count.cast("decimal(18,0)")
     doubled = F.abs(total).cast("decimal(32,12)") * F.lit(200).cast("decimal(3,0)") + n
     cents = F.call_function("div", doubled, n * F.lit(2).cast("decimal(1,0)"))
-    return F.when(count != 0, F.signum(total.cast("double")) * cents / F.lit(100.0))
+    large = F.abs(total).cast("double") >= F.lit(1e16) * count
+    return (
+        F.when((count != 0) & large, F.round(total.cast("decimal(38,12)") / n, 2).cast("double"))
+        .when(count != 0, F.signum(total.cast("double")) * cents / F.lit(100.0))
+    )
 
 
 def minutes_between(start: Column, end: Column) -> Column:

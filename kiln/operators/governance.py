@@ -31,18 +31,19 @@ def masked_value(col: Column, data_type: DataType) -> Column:
     """The masked form of a tagged value (what a masked role sees).
 
     Text: ``**No permission**``, even for null. Numbers: ``x * 0.1`` rounded
-    half away from zero to 2 places in exact decimal arithmetic, then back to
+    half away from zero to 2 places in exact decimal arithmetic (``x`` to one
+    place, then a tenth of it, so that nothing is rounded twice), then back to
     the column's type (so decimal(3,0) 7 gives 1). NaN stays NaN. Times:
     midnight of the same day. Other types: null.
     """
     if isinstance(data_type, StringType):
         return F.lit(contracts.NO_PERMISSION)
     if isinstance(data_type, (DoubleType, FloatType)):
-        exact = F.round(col.try_cast("decimal(38,18)") * _tenth(), 2)
+        exact = F.round(col.try_cast("decimal(38,18)"), 1) * _tenth()
         # From 10^20 on a double has no fraction left to round.
         return F.when(F.isnan(col), col).otherwise(F.coalesce(exact.cast(data_type), (col * 0.1).cast(data_type)))
     if isinstance(data_type, DecimalType):
-        scaled = F.round(col * _tenth(), 2)
+        scaled = F.round(col, 1) * _tenth()
         return F.round(scaled, data_type.scale).cast(data_type)
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
         return truncate_day(col).cast(data_type)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,8 +107,8 @@ def resample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
         F.col("id").alias("_i"), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(df.count())).alias("_box")
     )
     draws = draws.withColumn("_rank", F.dense_rank().over(Window.orderBy("_box")))
-    rank = F.row_number().over(Window.orderBy(*_random_order(df, seed)))
-    picked = sample_rows(df, n, seed).withColumn("_rank", rank).join(draws, "_rank")
+    rank = F.row_number().over(Window.orderBy("_draw"))
+    picked = _drawn(df, n, seed).withColumn("_rank", rank).join(draws, "_rank")
     new_key = increment_key(F.lit(stats["prefix"]), F.lit(stats["max_number"]), F.lit(stats["width"]), F.col("_i"))
     return picked.select(*[new_key.alias(c) if c == key else F.col(c) for c in df.columns])
 
@@ -121,19 +122,34 @@ def ensure_key(df: DataFrame, key: str, prefix: str, order: Sequence[str]) -> Da
     return indexed.select(surrogate.alias(key), *df.columns)
 
 
-def _random_order(df: DataFrame, seed: int) -> list:
-    return [F.xxhash64(F.lit(seed), *df.columns), *df.columns]
+def _with_position(df: DataFrame) -> DataFrame:
+    """``df`` with the place of each row: its file and its number in that file.
+
+    Spark gives these for rows read from Parquet, also behind filters; any other
+    table is stored first."""
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return df.select("*", *place)
+    except AnalysisException:
+        return materialize(df, fresh_dir(df.sparkSession, "sampled")).select("*", *place)
+
+
+def _drawn(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows by the smallest seeded hash of their place, with ``_draw``, their order."""
+    name = F.element_at(F.split("_file", "/"), -1)
+    draw = F.struct(F.xxhash64(F.lit(seed), name, "_row").alias("hash"), "_file", "_row")
+    return _with_position(df).withColumn("_draw", draw).orderBy("_draw").limit(n).drop("_file", "_row")
 
 
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """``min(n, rows)`` rows drawn without replacement, every row equally
+    """``min(n, rows)`` rows drawn without replacement, every position equally
     likely, the same rows for the same seed and input.
 
-    Each row gets a seeded hash and the ``n`` smallest are kept; Spark keeps
+    Each position gets a seeded hash and the ``n`` smallest are kept; Spark keeps
     only ``n`` rows per task while doing so (a top-k, not a sort). Copies of a
-    row share its hash.
+    row have a position each, so they are drawn independently.
     """
-    return df.orderBy(*_random_order(df, seed)).limit(n)
+    return _drawn(df, n, seed).select(*df.columns)
 
 
 # ------------------------------------------------------------ reference SQL

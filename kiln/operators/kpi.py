@@ -41,6 +41,13 @@ def _mean(name: str, sum_col=None, n_col=None):
     return rounded_ratio(s, n)
 
 
+def _mean_with_far(name: str) -> Column:
+    """Mean where some values are too large for the decimal sum."""
+    n = F.col(f"{name}_n") + F.col(f"{name}_far_n")
+    total = F.coalesce(F.col(f"{name}_sum").cast("double"), F.lit(0.0)) + F.col(f"{name}_far")
+    return F.when(F.col(f"{name}_far_n") > 0, F.round(total / n, 2)).otherwise(_mean(name))
+
+
 # ---------------------------------------------------------------- job status
 
 JOB_STATUS_MEASURES = ("delay", "processing_time", "energy_consumption", "machine_availability")
@@ -162,8 +169,9 @@ OPERATION_MEASURES = (
 def operation_partial(silver_production: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Partial aggregates of the operation KPI per output level.
 
-    NaN, infinite values and those from 10^18 on are treated as missing. All
-    measures are summed as decimals, so the order of rows doesn't matter.
+    NaN is treated as missing. Measures are summed as decimals, so the order of
+    rows doesn't matter. Values from 10^18 on, where a double holds whole numbers
+    only, have a sum and a count of their own.
     """
     types = dict(silver_production.dtypes)
     aggs = [
@@ -174,22 +182,28 @@ def operation_partial(silver_production: DataFrame, extra_keys: Sequence[str] =
     for m in OPERATION_MEASURES:
         col = F.col(m)
         if types[m] in ("double", "float"):
-            col = no_nan(col).try_cast("decimal(30,12)")
+            value = no_nan(col)
+            col = value.try_cast("decimal(30,12)")
+            far = F.when(col.isNull(), value)
+            aggs += [F.coalesce(F.sum(far), F.lit(0.0)).alias(f"{m}_far"), F.count(far).alias(f"{m}_far_n")]
         aggs += _sum_count(col, m)
     return silver_production.groupBy(*extra_keys, "output_level").agg(*aggs)
 
 
 def operation_finish(partial: DataFrame) -> DataFrame:
     """Means per output level and the high and low defect percentages."""
+    far = [m for m in OPERATION_MEASURES if f"{m}_far" in partial.columns]
+    mean = lambda m: _mean_with_far(m) if m in far else _mean(m)
     groups = partial.groupBy("output_level").agg(
         F.sum("rows").alias("rows"),
         F.sum("high_rows").alias("high_rows"),
         F.sum("low_rows").alias("low_rows"),
         *[e for m in OPERATION_MEASURES for e in _resum(m)],
+        *[F.sum(f"{m}_{part}").alias(f"{m}_{part}") for m in far for part in ("far", "far_n")],
     ).where(F.col("rows") > 0)
     return groups.select(
         "output_level",
-        *[_mean(m).alias(f"{m}_avg") for m in OPERATION_MEASURES],
+        *[mean(m).alias(f"{m}_avg") for m in OPERATION_MEASURES],
         percent(F.col("high_rows"), F.col("rows")).alias("defect_high_percent"),
         percent(F.col("low_rows"), F.col("rows")).alias("defect_low_percent"),
     )

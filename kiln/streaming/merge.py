@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from kiln.streaming import batches
 
@@ -104,7 +104,9 @@ def _difference(gold: GoldSpec, sums: DataFrame, new: DataFrame, old: DataFrame)
     measures = [f for f in sums.schema.fields if f.name not in gold.keys]
     left = gold.partial(old).select(*gold.keys, *[(-F.col(f.name)).alias(f.name) for f in measures])
     parts = sums.unionByName(gold.partial(new)).unionByName(left)
-    total = parts.groupBy(*gold.keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
+    # An infinite value that leaves makes the sum NaN; what it hid was not summed.
+    total_of = lambda f: F.nanvl(F.sum(f.name), F.lit(0.0)) if isinstance(f.dataType, DoubleType) else F.sum(f.name)
+    total = parts.groupBy(*gold.keys).agg(*[total_of(f).cast(f.dataType).alias(f.name) for f in measures])
     return total.where(F.col("rows") > 0)
 
 

@@ -138,3 +138,12 @@ def test_operation_summary_edge_cases(spark):
     assert got["MID"].defect_high_percent == 50.0 and got["MID"].defect_low_percent == 0.0
     assert got["MID"].production_cost_usd_avg == 10.0
     assert got[None].defect_low_percent == 100.0 and got[None].production_cost_usd_avg is None
+
+
+def test_means_of_very_large_values(spark):
+    schema = ", ".join(["output_level string", "defect_status string", *[f"{m} double" for m in kpi.OPERATION_MEASURES]])
+    columns = [[5e17, 2e18], [5e17, 10.0], [1e300, None], [float("inf"), 1.0], [-5e17, -5e17], [1.0, 2.0], [None, None]]
+    table = spark.createDataFrame([("LOW", None, *row) for row in zip(*columns)], schema)
+    got = kpi.operation_summary(table).first()
+    expected = [1.25e18, 2.5e17 + 5, 1e300, float("inf"), -5e17, 1.5, None]
+    assert [got[f"{m}_avg"] for m in kpi.OPERATION_MEASURES] == expected

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
 from decimal import Decimal
 
 from table_checks import assert_same_rows, data_dir, duck_rows, spark_rows
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from kiln import contracts
 from kiln.operators import governance, keys
@@ -109,3 +111,26 @@ def test_sample_is_repeatable_and_distinct(spark):
 def test_export_round_trip(spark, odd):
     back = key_jobs.export_silver_jobs_csv(spark, odd)
     assert_same_rows(spark_rows(back), spark_rows(batch.silver_jobs(spark, odd)))
+
+
+def test_copies_of_a_row_are_drawn_independently(spark):
+    rows = spark.createDataFrame([("J1", "a"), ("J1", "a"), ("J2", "b")], "job_id string, v string").coalesce(1)
+    path = tempfile.mkdtemp(prefix="kiln-draw-") + "/rows"
+    rows.write.parquet(path)
+    table = spark.read.parquet(path)
+    drawn = [keys.sample_rows(table, 1, seed).first().v for seed in range(60)]
+    assert 10 <= drawn.count("b") <= 30  # a third of the draws
+    assert keys.sample_rows(rows.withColumn("w", F.lit(1)), 5, 1).count() == 3
+    assert keys.resample_rows(table, "job_id", 20, 1).count() == 20
+
+
+def test_key_with_a_line_end_is_no_key(spark):
+    table = spark.createDataFrame([("J999\n",), ("J12",)], "job_id string")
+    assert keys.max_key(table, "job_id", "t").first().max_key == "J12"
+
+
+def test_masked_numbers_are_rounded_once(spark):
+    values = [0.44999999999999996, 0.45, -0.45, 7.0]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    masked = [r[0] for r in table.select(governance.masked_value(F.col("v"), DoubleType())).collect()]
+    assert masked == [0.04, 0.05, -0.05, 0.7]
