@@ -204,6 +204,32 @@ def change_history(
     return before.unionByName(after).select(*target.columns, "valid_from", "valid_to"), quarantine
 
 
+def change_effects(target: DataFrame, survivors: DataFrame, key: str, rejected: Column | None = None) -> DataFrame:
+    """What merging each surviving change does to ``target`` (see :func:`merge_changes`).
+
+    Returns ``_captured_at``, the key, ``_action``, ``_seq``, ``effect`` and
+    ``target_rows``, the rows it updates or inserts. Effects: ``rejected``,
+    ``updated``, ``inserted`` (the first INSERT of a key that ``target`` lacks) and
+    ``ignored`` (a DELETE, an UPDATE without its key, an INSERT of a present key).
+    """
+    changed = survivors.select(key).distinct()
+    held = target.select(key).join(changed, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_held"))
+    bad = F.lit(False) if rejected is None else F.coalesce(rejected, F.lit(False))
+    rows = survivors.select("_captured_at", key, "_action", "_seq", bad.alias("_bad")).join(held, key, "left").fillna(0, ["_held"])
+    new = (F.col("_action") == "INSERT") & (F.col("_held") == 0) & ~F.col("_bad")
+    # A key has at most one change per capture batch.
+    rows = rows.withColumn("_since", F.min(F.when(new, F.col("_captured_at"))).over(Window.partitionBy(key)))
+    finds = (F.col("_held") > 0) | (F.col("_captured_at") > F.col("_since"))
+    effect = (
+        F.when(F.col("_bad"), "rejected")
+        .when((F.col("_action") == "UPDATE") & finds, "updated")
+        .when(new & (F.col("_captured_at") == F.col("_since")), "inserted")
+        .otherwise("ignored")
+    )
+    touched = F.when(F.col("effect") == "updated", F.greatest("_held", F.lit(1))).when(F.col("effect") == "inserted", 1).otherwise(0)
+    return rows.withColumn("effect", effect).select("_captured_at", key, "_action", "_seq", "effect", touched.cast("long").alias("target_rows"))
+
+
 # -------------------------------------------------------------- jobs feed
 
 JOB_VALUE_COLUMNS = contracts.JOB_COLUMNS[1:]
@@ -245,6 +271,11 @@ def merge_jobs(
     )
 
 
+def job_change_effects(silver_jobs: DataFrame, job_changes: DataFrame) -> DataFrame:
+    """What merging each surviving job change does to Silver jobs."""
+    return change_effects(silver_jobs, latest_job_changes(job_changes), "job_id", job_change_rejected())
+
+
 def job_history(
     silver_jobs: DataFrame, job_changes: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -300,6 +331,11 @@ def merge_production(
     )
 
 
+def production_change_effects(silver_production: DataFrame, production_changes: DataFrame) -> DataFrame:
+    """What merging each surviving production change does to Silver production."""
+    return change_effects(silver_production, latest_production_changes(production_changes), "production_id")
+
+
 # ---------------------------------------------------------------- inspect
 
 def pending_summary(changes: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -318,6 +354,38 @@ def pending_summary(changes: DataFrame, table_name: str, key: str) -> DataFrame:
 
 # ---------------------------------------------------------------- capture
 
+def capture_row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Changes between two snapshots that may hold repeated rows, copies counted.
+
+    One row per distinct row that the snapshots hold in different numbers:
+    ``_action`` (INSERT: ``new`` has more), ``_is_update`` (the key also has a
+    change the other way), ``copies`` (the difference) and the row's values. Null
+    equals null. Both snapshots are counted in one grouping, so a row with many
+    copies is combined before it moves.
+    """
+    sides = new.select("*", F.lit(1).alias("_side")).unionByName(old.select("*", F.lit(-1).alias("_side")))
+    counted = sides.groupBy(*old.columns).agg(F.sum("_side").alias("_more")).where("_more <> 0")
+    signs = counted.groupBy(key).agg((F.max("_more") > 0).alias("_gains"), (F.min("_more") < 0).alias("_loses"))
+    signs = signs.select(F.col(key).alias("_key"), (F.col("_gains") & F.col("_loses")).alias("_is_update"))
+    return counted.join(signs, F.col(key).eqNullSafe(F.col("_key"))).select(
+        F.when(F.col("_more") > 0, "INSERT").otherwise("DELETE").alias("_action"),
+        "_is_update",
+        F.abs("_more").alias("copies"),
+        *old.columns,
+    )
+
+
+def replay_row_changes(old: DataFrame, captured: DataFrame) -> DataFrame:
+    """``old`` after the changes of :func:`capture_row_changes`, repeats included.
+    A row deleted more often than it is there raises an error."""
+    signed = F.when(F.col("_action") == "INSERT", F.col("copies")).otherwise(-F.col("copies"))
+    rows = old.select("*", F.lit(1).cast("long").alias("_n")).unionByName(captured.select(*old.columns, signed.alias("_n")))
+    left = rows.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    missing = F.raise_error(F.lit("a deleted row is missing from the old snapshot")).cast("array<int>")
+    copies = F.when(F.col("_n") > 0, F.expr("sequence(1, cast(greatest(_n, 1) AS int))")).otherwise(missing)
+    return left.select(*old.columns, F.explode(copies).alias("_copy")).drop("_copy")
+
+
 def latest_rows(df: DataFrame, key: str, order: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """The latest row per key by ``order`` (then values), as an aggregate."""
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in value_cols])).alias("_r")

@@ -51,6 +51,16 @@ def inspect_pending_changes(spark: SparkSession, root: str) -> DataFrame:
     return jobs.unionByName(prod)
 
 
+def capture_repeated_row_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between Silver jobs before and after the merge, copies counted.
+    Stores them, and checks that replaying them gives the merged table."""
+    old, new = staged(silver_jobs(spark, root), "jobs_before"), merge_job_changes(spark, root)
+    captured = publish(changes.capture_row_changes(old, new, "job_id"), "changes", "job_rows")
+    if not changes.capture_row_changes(changes.replay_row_changes(old, captured), new, "job_id").isEmpty():
+        raise RuntimeError("replaying the captured changes doesn't give the new snapshot")
+    return captured
+
+
 def _snapshot_changes(bronze: DataFrame, table_name: str, key: str, value_cols) -> DataFrame:
     """Changes between two snapshots of a Bronze table that keeps its files for
     three quarters of the whole landing period: one taken when that time had

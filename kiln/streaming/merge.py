@@ -8,6 +8,7 @@ Storage layout under one root (all on shared storage, append-only):
 * ``partials/<gold>``  KPI sums and counts per group after each batch;
 * ``gold/<gold>``      the maintained Gold tables after each batch;
 * ``quarantine``       rejected changes;
+* ``refreshes``        how long each Gold table took to follow each capture batch;
 * ``commits``          one row per committed micro-batch (the table version);
 * ``checkpoint``       the stream's own checkpoint (source position).
 
@@ -23,24 +24,31 @@ added to those of the last batch, and the sums of the rows they replace are
 taken off. A group whose rows all leave disappears.
 
 Every attempt of a batch writes its own folders and becomes visible on commit
-(:mod:`kiln.streaming.batches`). Finding a key's earlier changes means scanning
-the log, so :func:`start_over` begins a new root from the current table now and
-then.
+(:mod:`kiln.streaming.batches`). Base, log and changed rows are stored in key
+order, and a micro-batch reads them only near its own keys: Parquet skips the row
+groups outside these ranges. :func:`start_over` begins a new root from the current
+table now and then, so that the log doesn't grow for ever.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from kiln.streaming import batches
 
 BASE_BATCH = -1
+KEY_RANGES = 64  # ranges of keys that a micro-batch looks for in stored tables
+
+REFRESH_SCHEMA = StructType(
+    [StructField("gold_table", StringType()), StructField("_captured_at", TimestampNTZType()), StructField("lag_seconds", DoubleType())]
+)
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,8 @@ class MergeSpec:
     change_schema: StructType
     # (silver, changes, stage) -> (merged, rejected); see changes.merge_changes.
     merge: Callable[..., tuple[DataFrame, DataFrame]]
+    # (silver, changes) -> surviving changes and their effects; see changes.change_effects.
+    effects: Callable[[DataFrame, DataFrame], DataFrame]
     golds: Sequence[GoldSpec] = field(default_factory=tuple)
 
 
@@ -88,12 +98,27 @@ def prepare(spark: SparkSession, silver: DataFrame, spec: MergeSpec, target: Mer
     if batches.last_committed(spark, target.root):
         return
     attempt = batches.new_attempt()
-    base = batches.write_attempt(silver, target.path("base"), BASE_BATCH, attempt)
+    base = batches.write_attempt(_by_key(silver, spec.key), target.path("base"), BASE_BATCH, attempt)
     for gold in spec.golds:
         _write_gold(gold, gold.partial(base), target, BASE_BATCH, attempt)
     batches.commit(spark, target.root, BASE_BATCH, attempt)
 
 
+def _by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in files and row groups that each hold a range of keys."""
+    return df.repartitionByRange(key).sortWithinPartitions(key)
+
+
+def _near(keys: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply to whole row groups: the ranges that the
+    micro-batch's keys fall into."""
+    ranges = keys.repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
+    near = F.lit(False)
+    for _, low, high in ranges.collect():  # KEY_RANGES rows at most
+        near = near | F.col(key).between(low, high)
+    return near
+
+
 def _write_gold(gold: GoldSpec, partial: DataFrame, target: MergeTarget, batch_id: int, attempt: str) -> None:
     sums = batches.write_attempt(partial, target.path("partials", gold.name), batch_id, attempt)
     batches.write_attempt(gold.finish(sums), target.path("gold", gold.name), batch_id, attempt)
@@ -131,15 +156,18 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
         return batches.write_attempt(df, target.path(table), batch_id, attempt)
 
     def earlier(table: str, schema: StructType) -> DataFrame:
-        return batches.read_committed(spark, target.root, table, schema, before=batch_id).join(keys, key, "left_semi")
+        stored = batches.read_committed(spark, target.root, table, schema, before=batch_id)
+        return stored.where(near).join(keys, key, "left_semi")
 
     names = spec.change_schema.names
-    received = write(changes.select(*names), "log")
+    received = write(_by_key(changes.select(*names), key), "log")
     keys = received.where(F.col(key).isNotNull()).select(key).distinct()
-    base = write(_base(spark, target).join(keys, key, "left_semi"), "touched")
+    near = _near(keys, key)
+    base = write(_base(spark, target).where(near).join(keys, key, "left_semi"), "touched")
     history = earlier("log", spec.change_schema).select(*names).unionByName(received)
     merged, rejected = spec.merge(base, history, lambda df: write(df, "staging"))
-    new = write(merged, "changed")
+    new = write(_by_key(merged, key), "changed")
+    silver_at = time.monotonic()
     # Changes rejected in earlier batches are in quarantine already.
     mine = received.select(F.col(key).alias("_key"), F.col("_captured_at").alias("_at")).distinct()
     now = (F.col(key) == F.col("_key")) & F.col("_captured_at").eqNullSafe(F.col("_at"))
@@ -148,9 +176,13 @@ def merge_batch(changes: DataFrame, batch_id: int, spec: MergeSpec, target: Merg
     if spec.golds:
         old = write(_overlaid(base, earlier("changed", base.schema), key), "replaced")
         last = batches.last_committed(spark, target.root, before=batch_id)
+        lags = []
         for gold in spec.golds:
             sums = spark.read.parquet(batches.folder(target.path("partials", gold.name), *last))
             _write_gold(gold, _difference(gold, sums, new, old), target, batch_id, attempt)
+            lags.append(F.struct(F.lit(gold.name).alias("gold_table"), F.lit(time.monotonic() - silver_at).alias("lag_seconds")))
+        captured = received.select("_captured_at").distinct().select("_captured_at", F.inline(F.array(*lags)))
+        write(captured.select(*REFRESH_SCHEMA.names), "refreshes")
     batches.commit(spark, target.root, batch_id, attempt)
 
 
@@ -209,6 +241,37 @@ def gold_table(spark: SparkSession, target: MergeTarget, name: str) -> DataFrame
     return spark.read.parquet(batches.folder(target.path("gold", name), *batches.last_committed(spark, target.root)))
 
 
+def gold_lags(spark: SparkSession, target: MergeTarget) -> DataFrame:
+    """Per Gold table and capture batch, the seconds from when Silver's rows were
+    stored until the Gold table with them was. A capture batch that came in several
+    micro-batches has the longest of their times."""
+    refreshes = batches.read_committed(spark, target.root, "refreshes", REFRESH_SCHEMA)
+    return refreshes.groupBy("gold_table", "_captured_at").agg(F.max("lag_seconds").alias("lag_seconds"))
+
+
+def received_changes(spark: SparkSession, spec: MergeSpec, target: MergeTarget) -> DataFrame:
+    """All changes that the stream has committed since the target was prepared."""
+    return batches.read_committed(spark, target.root, "log", spec.change_schema).select(*spec.change_schema.names)
+
+
+def change_effects(spark: SparkSession, spec: MergeSpec, target: MergeTarget, coming: DataFrame | None = None) -> DataFrame:
+    """What each surviving change did to Silver, or will do if it is among the
+    ``coming`` ones (see :func:`kiln.operators.changes.change_effects`)."""
+    history = received_changes(spark, spec, target)
+    return spec.effects(_base(spark, target), history if coming is None else history.unionByName(coming))
+
+
+def pending_effects(spark: SparkSession, feed: DataFrame, spec: MergeSpec, target: MergeTarget) -> DataFrame:
+    """The changes of ``feed`` that the stream hasn't committed yet, each with what
+    merging it will do. Neither Silver nor the stream's position moves.
+
+    Changes already committed are left out, exact repeats of them too.
+    """
+    coming = feed.select(*spec.change_schema.names).subtract(received_changes(spark, spec, target))
+    own = coming.select("_captured_at", spec.key).distinct()
+    return change_effects(spark, spec, target, coming).join(own, ["_captured_at", spec.key], "left_semi")
+
+
 def start_over(spark: SparkSession, spec: MergeSpec, target: MergeTarget, root: str) -> MergeTarget:
     """A new target under ``root`` that starts from the current table and goes on
     from the same position in the source, free of the old log.

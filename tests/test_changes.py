@@ -284,3 +284,29 @@ def test_history_keeps_every_version(spark, request, folder):
     spans = ["valid_from", "valid_to"]
     assert_same_rows(spark_rows(whole.where("valid_to IS NULL").drop(*spans)), spark_rows(change_jobs.merge_job_changes(spark, root)))
     assert_same_rows(spark_rows(whole.where("valid_from IS NULL").drop(*spans)), spark_rows(silver))
+
+
+def test_row_changes_count_copies(spark):
+    row = "job_id string, v double"
+    old = [("J1", 1.0)] * 3 + [("J2", None)] * 2 + [(None, 5.0), ("J4", 4.0)]
+    new = [("J1", 1.0), ("J1", 2.0)] + [("J2", None)] * 4 + [("J3", 3.0), ("J4", 4.0)]
+    a, b = spark.createDataFrame(old, row), spark.createDataFrame(new, row)
+    captured = changes.capture_row_changes(a, b, "job_id")
+    assert sorted(map(tuple, captured.collect()), key=str) == sorted(
+        [
+            ("DELETE", True, 2, "J1", 1.0),
+            ("INSERT", True, 1, "J1", 2.0),
+            ("INSERT", False, 2, "J2", None),
+            ("DELETE", False, 1, None, 5.0),
+            ("INSERT", False, 1, "J3", 3.0),
+        ],
+        key=str,
+    )
+    assert_same_rows(spark_rows(changes.replay_row_changes(a, captured)), new)
+    assert changes.capture_row_changes(a, a, "job_id").isEmpty()
+
+
+def test_merged_jobs_replay_from_their_row_changes(spark, odd):
+    captured = change_jobs.capture_repeated_row_changes(spark, odd)
+    assert {r[0] for r in captured.select("_action").distinct().collect()} == {"INSERT", "DELETE"}
+    assert captured.where("copies > 1").count() > 0
