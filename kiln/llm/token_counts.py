@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,21 +18,41 @@ RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this family split a text before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LENGTH_BLOCK = 4096
+#: White space as the pattern's \s has it, in runs that the pattern can't split by itself.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
-_encodings: dict[int, object] = {}
+_encodings: dict[int, tuple] = {}
 
 
-def _encoding(ranks: bytes):
-    """The encoder of a rank file, built once per Python process."""
+def _encodings_of(ranks: bytes) -> tuple:
+    """Encoders of a rank file, for texts and for a run of white space that is one
+    piece; built once per Python process."""
     key = hash(ranks)
     if key not in _encodings:
         import tiktoken
 
         merges = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
-        _encodings[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        encoding = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+        _encodings[key] = encoding(PATTERN), encoding(r"(?s:.+)")
     return _encodings[key]
 
 
+def token_count(text: str | None, ranks: bytes) -> int:
+    """Encoded length of ``text``.
+
+    Long white space is taken out first: all of a run but its last character,
+    which belongs to the word behind it, is one piece to the pattern too.
+    """
+    texts, piece = _encodings_of(ranks)
+    text = text or ""
+    at, total = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(texts.encode_ordinary(text[at : run.start()])) + len(piece.encode_ordinary(text[run.start() : end]))
+        at = end
+    return total + len(texts.encode_ordinary(text[at:]))
+
+
 def with_token_count(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``n_tokens``, the encoded length of ``text``; a null text has 0.
 
@@ -43,9 +64,8 @@ def with_token_count(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _encoding(ranks.value).encode_ordinary
         for texts in batches:
-            yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([token_count(t, ranks.value) for t in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", count("text"))
 
