@@ -7,9 +7,11 @@ Chains of edges without branches are joined into one path. The count of a shorte
 phrase is the flow out of it: that of all edges that begin with it, plus the runs
 that end early because their piece of text does.
 
-A phrase can't be frequent if one of its words or word pairs is not. Runs
-therefore also end at these. What is frequent is counted over the whole corpus;
-tasks ask for the words and pairs of their own texts only.
+A phrase can't be frequent if one of its words, word pairs or triples is not. Runs
+therefore also end at these. What is frequent is counted over the whole corpus.
+Tasks ask for the words of their own texts only; frequent pairs and triples reach
+them as bit tables of a fixed size. A bit that two of them share at worst leaves a
+rare one in, which is then counted as it is.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ BREAK = b"\xff"  # stands for the end of a piece; UTF-8 text never holds it
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else 255 if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
 CHUNK = "lang string, words array<string>, counts array<long>, tokens binary"
-PAIR = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+PRUNED = 3  # words of the longest runs that are looked up in a bit table
+TABLE_BITS, PART_BITS = 27, 20  # a table takes 16 MB, built in parts of 128 KB
 
 
 def split_words(text: str | None) -> Iterator[list[bytes]]:
@@ -105,48 +109,92 @@ def _keep_frequent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["chunk", "lang", "words", "hashes", "tokens"])
 
 
-def _pairs(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's tokens, a hash for each neighbouring pair, and where both are words."""
-    tokens = unpack(row.tokens, np.int32)
-    hashes = np.append(0, np.asarray(row.hashes, np.int64)).view(np.uint64)[tokens]
-    return tokens, (hashes[:-1] * PAIR + hashes[1:]).view(np.int64), (tokens[:-1] != 0) & (tokens[1:] != 0)
-
-
-def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            _, pairs, words = _pairs(row)
-            pair, n = np.unique(pairs[words], return_counts=True)
-            for i in range(0, len(pair), ROWS):
-                yield pd.DataFrame({"chunk": row.chunk, "pair": pair[i : i + ROWS], "n": n[i : i + ROWS]})
+def _bit(hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in a bit table."""
+    return (((hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def _longest_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each position the run of up to LONGEST words that starts there and holds
-    frequent pairs only, counted within the chunk."""
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            tokens, pairs, words = _pairs(row)
-            frequent = np.empty(0, np.int64) if row.pairs is None else np.asarray(row.pairs, np.int64)
-            goes_on = np.append(words & np.isin(pairs, frequent), np.zeros(LONGEST, bool))
-            vocabulary = np.array(["", *row.words], object)
-            single = np.bincount(tokens[~goes_on[: len(tokens)]], minlength=len(vocabulary))[1:]
-            own = np.flatnonzero(single)
-            yield pd.DataFrame({"lang": row.lang, "phrase": vocabulary[1:][own], "size": 1, "n": single[own]})
-            at = np.flatnonzero(goes_on[: len(tokens)])
-            if not len(at):
-                continue
-            padded = np.append(tokens, np.zeros(LONGEST, np.int32)).astype(np.int64)
-            columns, code, inside = [padded[at]], padded[at], np.ones(len(at), bool)
-            for i in range(1, LONGEST):
-                inside &= goes_on[at + i - 1]
-                columns.append(np.where(inside, padded[at + i], 0))
-                _, code = np.unique(code * len(vocabulary) + columns[-1], return_inverse=True)
-            _, first, n = np.unique(code, return_index=True, return_counts=True)
-            ids = np.stack([c[first] for c in columns], 1)
-            size = (ids != 0).sum(1)
-            phrase = [" ".join(vocabulary[i[:k]]) for i, k in zip(ids, size)]
-            yield pd.DataFrame({"lang": row.lang, "phrase": phrase, "size": size, "n": n})
+def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A chunk's tokens, the hashes of its runs of ``len(tables) + 2`` words, and for
+    each shorter length from 1 where a run starts that may be frequent."""
+    tokens = unpack(row.tokens, np.int32)
+    words = np.append(0, np.asarray(row.hashes, np.int64)).view(np.uint64)[tokens]
+    hashes, found = words, [tokens != 0]
+    for n in range(2, len(tables) + 3):
+        hashes = hashes[:-1] * MULTIPLIER + words[n - 1 :]
+        if n < len(tables) + 2:
+            table, bit = np.frombuffer(tables[n - 2].value, np.uint8), _bit(hashes)
+            set_ = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
+            found.append(found[-1][:-1] & found[-1][1:] & (set_ == 1))
+    return tokens, hashes, found
+
+
+def _count_runs(tables: list):
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs one word longer than those in ``tables``, counted by hash in each chunk."""
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                _, hashes, found = _frequent_runs(row, tables)
+                run, n = np.unique(hashes[found[-1][:-1] & found[-1][1:]].view(np.int64), return_counts=True)
+                for i in range(0, len(run), ROWS):
+                    yield pd.DataFrame({"run": run[i : i + ROWS], "n": n[i : i + ROWS]})
+
+    return count
+
+
+def _table_part(bits: pd.DataFrame) -> pd.DataFrame:
+    part = np.zeros(1 << PART_BITS, bool)
+    part[bits["bit"] % (1 << PART_BITS)] = True
+    return pd.DataFrame({"part": [bits["bit"].iloc[0] >> PART_BITS], "bits": [np.packbits(part).tobytes()]})
+
+
+def _bit_table(frequent: DataFrame):
+    """A broadcast bit table of the hashes in ``frequent`` (run)."""
+
+    @F.pandas_udf("long")
+    def bit(run: pd.Series) -> pd.Series:
+        return pd.Series(_bit(run.to_numpy(np.int64).view(np.uint64)))
+
+    bits = frequent.select(bit("run").alias("bit")).distinct()  # no more than the table has
+    parts = bits.groupBy(F.shiftright("bit", PART_BITS)).applyInPandas(_table_part, "part long, bits binary").collect()
+    size = 1 << (PART_BITS - 3)
+    table = bytearray(1 << (TABLE_BITS - 3))
+    for r in parts:
+        table[r.part * size : (r.part + 1) * size] = r.bits
+    return frequent.sparkSession.sparkContext.broadcast(bytes(table))
+
+
+def _longest_runs(tables: list):
+    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each position the run of up to LONGEST words that starts there and may
+        be frequent in all its parts, counted within the chunk."""
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                tokens, _, found = _frequent_runs(row, tables)
+                starts = [np.append(f, np.zeros(len(tokens) + LONGEST - len(f), bool)) for f in found]
+                vocabulary = np.array(["", *row.words], object)
+                single = np.bincount(tokens[~starts[1][: len(tokens)]], minlength=len(vocabulary))[1:]
+                own = np.flatnonzero(single)
+                yield pd.DataFrame({"lang": row.lang, "phrase": vocabulary[1:][own], "size": 1, "n": single[own]})
+                at = np.flatnonzero(starts[1][: len(tokens)])
+                if not len(at):
+                    continue
+                padded = np.append(tokens, np.zeros(LONGEST, np.int32)).astype(np.int64)
+                columns, code, inside = [padded[at]], padded[at], np.ones(len(at), bool)
+                for n in range(2, LONGEST + 1):
+                    last = min(n, PRUNED)  # the run goes on if its last words may be frequent
+                    inside &= starts[last - 1][at + n - last]
+                    columns.append(np.where(inside, padded[at + n - 1], 0))
+                    _, code = np.unique(code * len(vocabulary) + columns[-1], return_inverse=True)
+                _, first, n = np.unique(code, return_index=True, return_counts=True)
+                ids = np.stack([c[first] for c in columns], 1)
+                size = (ids != 0).sum(1)
+                phrase = [" ".join(vocabulary[i[:k]]) for i, k in zip(ids, size)]
+                for i in range(0, len(n), ROWS):
+                    part = slice(i, i + ROWS)
+                    yield pd.DataFrame({"lang": row.lang, "phrase": phrase[part], "size": size[part], "n": n[part]})
+
+    return runs
 
 
 def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKENS) -> tuple[DataFrame, DataFrame]:
@@ -165,11 +213,11 @@ def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKE
     kept = chunks.join(kept.select("chunk", F.col("k.i").alias("kept"), F.col("k.h").alias("hashes")), "chunk")
     known = stored(kept.mapInPandas(_keep_frequent, "chunk long, lang string, words array<string>, hashes array<long>, tokens binary"), "frequent-words")
 
-    # Pairs are told apart by hash: at worst a rare one stays in, and is counted as it is.
-    pairs = known.mapInPandas(_count_pairs, "chunk long, pair long, n long")
-    frequent = stored(pairs.groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("pair"), "frequent-pairs")
-    own = pairs.join(frequent, "pair").groupBy("chunk").agg(F.collect_list("pair").alias("pairs"))
-    runs = known.join(own, "chunk", "left").mapInPandas(_longest_runs, "lang string, phrase string, size int, n long")
+    tables = []
+    for _ in range(2, PRUNED + 1):
+        counted = known.mapInPandas(_count_runs(tables), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        tables = [*tables, _bit_table(counted.filter(F.col("n") >= min_count))]
+    runs = known.mapInPandas(_longest_runs(tables), "lang string, phrase string, size int, n long")
     return stored(runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "runs"), totals
 
 
