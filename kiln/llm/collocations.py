@@ -8,10 +8,9 @@ phrase is the flow out of it: that of all edges that begin with it, plus the run
 that end early because their piece of text does.
 
 A phrase can't be frequent if one of its words, word pairs or triples is not. Runs
-therefore also end at these. What is frequent is counted over the whole corpus.
-Tasks ask for the words of their own texts only; frequent pairs and triples reach
-them as bit tables of a fixed size. A bit that two of them share at worst leaves a
-rare one in, which is then counted as it is.
+therefore also end at these. What is frequent is counted over the whole corpus, and
+reaches the tasks as bit tables of a fixed size. A bit that two runs share at worst
+leaves a rare one in, which is then counted as it is.
 """
 
 from __future__ import annotations
@@ -94,38 +93,22 @@ def _encode(chunk_tokens: int):
     return encode
 
 
-def _keep_frequent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rewrite chunks in terms of their frequent words; all others become breaks."""
-    for frame in frames:
-        rows = []
-        for row in frame.itertuples(index=False):
-            tokens = unpack(row.tokens, np.int32)
-            kept = np.asarray(row.kept, np.int64)
-            new = np.zeros(len(row.words) + 1, np.int32)
-            new[kept + 1] = np.arange(1, len(kept) + 1)
-            tokens = new[tokens]
-            tokens = tokens[np.append(True, (tokens[1:] != 0) | (tokens[:-1] != 0))]
-            rows.append((row.chunk, row.lang, [row.words[i] for i in kept], row.hashes, pack(tokens)))
-        yield pd.DataFrame(rows, columns=["chunk", "lang", "words", "hashes", "tokens"])
-
-
 def _bit(hashes: np.ndarray) -> np.ndarray:
     """Place of each hash in a bit table."""
     return (((hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A chunk's tokens, the hashes of its runs of ``len(tables) + 2`` words, and for
-    each shorter length from 1 where a run starts that may be frequent."""
+    """A chunk's tokens, the hashes of its runs of ``len(tables) + 1`` words, and for
+    each shorter length where a run starts that may be frequent."""
     tokens = unpack(row.tokens, np.int32)
     words = np.append(0, np.asarray(row.hashes, np.int64)).view(np.uint64)[tokens]
-    hashes, found = words, [tokens != 0]
-    for n in range(2, len(tables) + 3):
-        hashes = hashes[:-1] * MULTIPLIER + words[n - 1 :]
-        if n < len(tables) + 2:
-            table, bit = np.frombuffer(tables[n - 2].value, np.uint8), _bit(hashes)
-            set_ = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
-            found.append(found[-1][:-1] & found[-1][1:] & (set_ == 1))
+    hashes, found = words, []
+    for n, table in enumerate(tables, 1):
+        table, bit = np.frombuffer(table.value, np.uint8), _bit(hashes)
+        set_ = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+        found.append(set_ & (found[-1][:-1] & found[-1][1:] if found else tokens != 0))
+        hashes = hashes[:-1] * MULTIPLIER + words[n:]
     return tokens, hashes, found
 
 
@@ -173,7 +156,7 @@ def _longest_runs(tables: list):
                 tokens, _, found = _frequent_runs(row, tables)
                 starts = [np.append(f, np.zeros(len(tokens) + LONGEST - len(f), bool)) for f in found]
                 vocabulary = np.array(["", *row.words], object)
-                single = np.bincount(tokens[~starts[1][: len(tokens)]], minlength=len(vocabulary))[1:]
+                single = np.bincount(tokens[(starts[0] & ~starts[1])[: len(tokens)]], minlength=len(vocabulary))[1:]
                 own = np.flatnonzero(single)
                 yield pd.DataFrame({"lang": row.lang, "phrase": vocabulary[1:][own], "size": 1, "n": single[own]})
                 at = np.flatnonzero(starts[1][: len(tokens)])
@@ -201,22 +184,16 @@ def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKE
     """The weighted runs of all texts (lang, phrase, size, n) and the words of each
     language (lang, words)."""
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    chunks = stored(rows.mapInArrow(_encode(chunk_tokens), CHUNK).withColumn("chunk", F.monotonically_increasing_id()), "phrase-chunks")
+    chunks = stored(rows.mapInArrow(_encode(chunk_tokens), CHUNK), "phrase-chunks")
     totals = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("words"))
 
-    asked = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("i", "w"))
-    asked = asked.select("chunk", "lang", "i", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    frequent = asked.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("lang", "word")
-    kept = asked.join(frequent, ["lang", "word"]).groupBy("chunk")
-    # No more than the chunk has distinct words.
-    kept = kept.agg(F.sort_array(F.collect_list(F.struct("i", F.xxhash64("lang", "word").alias("h")))).alias("k"))
-    kept = chunks.join(kept.select("chunk", F.col("k.i").alias("kept"), F.col("k.h").alias("hashes")), "chunk")
-    known = stored(kept.mapInPandas(_keep_frequent, "chunk long, lang string, words array<string>, hashes array<long>, tokens binary"), "frequent-words")
-
-    tables = []
-    for _ in range(2, PRUNED + 1):
-        counted = known.mapInPandas(_count_runs(tables), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-        tables = [*tables, _bit_table(counted.filter(F.col("n") >= min_count))]
+    known = chunks.withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
+    frequent = lambda runs: runs.groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    words = known.select(F.explode(F.arrays_zip("hashes", "counts")).alias("w"))
+    tables = [_bit_table(frequent(words.select(F.col("w.hashes").alias("run"), F.col("w.counts").alias("n"))))]
+    while len(tables) < PRUNED:
+        counted = known.select("hashes", "tokens").mapInPandas(_count_runs(tables), "run long, n long")
+        tables = [*tables, _bit_table(frequent(counted))]
     runs = known.mapInPandas(_longest_runs(tables), "lang string, phrase string, size int, n long")
     return stored(runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "runs"), totals
 
