@@ -10,7 +10,7 @@ string repeated very often is handled by the adaptive skew-join split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,31 @@ def localize(intents: DataFrame, lookup: DataFrame, source: str = "source_text",
         F.when(~F.col("p_null"), F.col("patterns")).alias("patterns"),
         F.when(~F.col("r_null"), F.col("responses")).alias("responses"),
     )
+
+
+def _loose(text: Column) -> Column:
+    """``text`` in lower case (A to Z only), with single spaces between its words."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), r"[ \t\r\n]+", " ")
+    return F.translate(words, upper, upper.lower())
+
+
+def missing_phrases(intents: DataFrame, lookup: DataFrame, source: str = "source_text", target: str = "target_text") -> DataFrame:
+    """Strings of ``intents`` that equal no lookup source, with the number of their
+    uses and documents.
+
+    ``suggested_text`` is the target of a source that differs only in the case of A
+    to Z or in white space; of several, that of the least source. Blank strings are no
+    phrases.
+    """
+    texts = F.concat(F.array("tag"), *[F.coalesce(F.col(c), F.array().cast("array<string>")) for c in ("patterns", "responses")])
+    per_document = (
+        intents.select("doc_id", F.explode(texts).alias("phrase"))
+        .where(_loose(F.col("phrase")) != "")
+        .groupBy("phrase", "doc_id")
+        .agg(F.count(F.lit(1)).alias("uses"))
+    )
+    phrases = per_document.groupBy("phrase").agg(F.sum("uses").alias("use_count"), F.count(F.lit(1)).alias("document_count"))
+    untranslated = phrases.join(lookup.select(F.col(source).alias("phrase")), "phrase", "left_anti")
+    near = lookup.groupBy(_loose(F.col(source)).alias("_loose")).agg(F.min(F.struct(source, target))[target].alias("suggested_text"))
+    return untranslated.join(near, _loose(F.col("phrase")) == F.col("_loose"), "left").drop("_loose")

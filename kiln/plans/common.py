@@ -37,10 +37,15 @@ def publish(df: DataFrame, layer: str, name: str) -> DataFrame:
     return table
 
 
+def current_path(spark: SparkSession, layer: str, name: str) -> str:
+    """Where the table ``layer/name`` lies as last published."""
+    versions = spark.read.parquet(warehouse(spark, "versions", layer, name))
+    return versions.agg(F.max_by("path", F.struct("written", "path"))).first()[0]
+
+
 def current(spark: SparkSession, layer: str, name: str) -> DataFrame:
     """The table ``layer/name`` as last published."""
-    versions = spark.read.parquet(warehouse(spark, "versions", layer, name))
-    return spark.read.parquet(versions.agg(F.max_by("path", F.struct("written", "path"))).first()[0])
+    return spark.read.parquet(current_path(spark, layer, name))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -39,6 +39,15 @@ def localize_intents(spark: SparkSession, root: str) -> DataFrame:
     return publish(localized, "silver", "intents_localized")
 
 
+def list_missing_translations(spark: SparkSession, root: str, folder: str = "chatbot/en/") -> DataFrame:
+    """Phrases of the documents under ``folder`` that the lookup doesn't translate,
+    with their uses and a translation of nearly the same text."""
+    docs = _documents(spark, root)
+    flat = intents.flatten_intents(docs.where(F.col("path").startswith(folder)))
+    missing = nested.missing_phrases(flat, raw(spark, root, "phrase_lookup"))
+    return publish(missing, "gold", "missing_translations")
+
+
 def write_intent_documents(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per source document from the localized intents;
     each document is also written as its own file."""

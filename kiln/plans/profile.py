@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import contracts
-from kiln.operators import profile, types
+from kiln.operators import load_summaries, profile, types
 from kiln.plans.common import raw
+from kiln.session import fresh_dir
 from kiln.sources import landing
 
 ARRIVAL_ORDER = ["src_time", "src_file", "src_line"]
@@ -197,6 +198,33 @@ def approx_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profile.approx_quantiles(raw(spark, root, "production_raw"), MEASURES)
 
 
+def _earlier_loads(rows: DataFrame) -> DataFrame:
+    """All loads but the latest."""
+    latest = F.lit(rows.agg(F.max("src_time")).first()[0]).cast("timestamp_ntz")
+    return rows.where(F.col("src_time").isNull() | (F.col("src_time") < latest))
+
+
+def profile_each_load(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of the production measures after each load, and how far the load
+    departs from all earlier ones. The latest load is taken up by itself, beside the
+    stored profiles of the others."""
+    rows, store = raw(spark, root, "production_raw"), fresh_dir(spark, "load-profiles")
+    summarize = lambda new, before: load_summaries.profile_loads(new, MEASURES, "src_time", before)
+    for arrived in (_earlier_loads(rows), rows):
+        profiles = load_summaries.take_new_loads(arrived, "src_time", store, summarize)
+    return profiles.drop("total", "sketch")
+
+
+def track_frequent_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that at least 1% of the job rows hold, after each load. The latest load
+    is counted by itself, beside the stored counts of the others."""
+    rows, store = raw(spark, root, "jobs_raw"), fresh_dir(spark, "load-values")
+    summarize = lambda new, before: load_summaries.count_load_values(new, JOB_PROFILE_COLUMNS, "src_time")
+    for arrived in (_earlier_loads(rows), rows):
+        counts = load_summaries.take_new_loads(arrived, "src_time", store, summarize)
+    return load_summaries.frequent_values(counts, "src_time")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables stating what the jobs above return;
 # built from the column lists so they cover every column.

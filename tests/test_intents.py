@@ -130,3 +130,19 @@ def test_documents_round_trip(spark, odd):
             row = localized[(d.doc_id, pos)]
             assert item == {"tag": row.tag, "patterns": row.patterns, "responses": row.responses}
         assert "\\u" not in d.body
+
+
+def test_missing_phrases(spark):
+    lookup = [("Hello there", "Hola"), ("hello  there", "Hola 2"), ("Bye", "Adios"), ("Äh", "x")]
+    flat = [
+        ("d1", "Bye", ["hello THERE", "hello THERE", " \t", None], ["new"]),
+        ("d2", None, ["hello THERE"], None),
+        ("d2", " bye\n", [], ["äh", ""]),
+    ]
+    found = nested.missing_phrases(
+        spark.createDataFrame(flat, "doc_id string, tag string, patterns array<string>, responses array<string>"),
+        spark.createDataFrame(lookup, "source_text string, target_text string"),
+    )
+    assert {tuple(r) for r in found.collect()} == {
+        ("hello THERE", 3, 2, "Hola"), (" bye\n", 1, 1, "Adios"), ("new", 1, 1, None), ("äh", 1, 1, None)
+    }
