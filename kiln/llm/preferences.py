@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from kiln.llm.common import stored
 
-# Turn numbers rendered in one row; a longer conversation goes on in further rows.
-PART_TURNS = 256
-
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -38,10 +35,10 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     ``rejected``, lists of text pieces with a ``train`` mask that is true for
     assistant turns. ``prompt_turns`` counts the turns of the prompt.
 
-    One row covers PART_TURNS turn numbers; ``part`` numbers the rows of a
-    longer pair, whose texts follow on each other. Repeated turns count once;
-    different turns with the same number follow each other by role and text. A
-    null turn number comes first; a null role or text is empty. A pair whose
+    One row per pair, which is one example for training. Turns without a pair_id
+    belong to no conversation, so each different one gives a row of its own. Repeated
+    turns count once; different turns with the same number follow each other by role
+    and text. A null turn number comes first; a null role or text is empty. A pair whose
     conversations are equal has a prompt only; one without a chosen or rejected
     side has an empty prompt. Markers inside a text are broken up, so that they
     can't open or close a turn.
@@ -49,20 +46,21 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
     merged = (
         turns.select("pair_id", "chosen", "turn", F.coalesce("role", F.lit("")).alias("role"), plain.alias("text"))
-        .groupBy("pair_id", "turn", "role", "text")
+        .withColumn("alone", F.when(F.col("pair_id").isNull(), F.xxhash64("turn", "role", "text")))
+        .groupBy("pair_id", "alone", "turn", "role", "text")
         .agg(F.max("chosen").alias("in_chosen"), F.max(~F.col("chosen")).alias("in_rejected"))
     )
     merged = stored(merged, "preference-turns")
     number = F.coalesce(F.col("turn"), F.lit(-(1 << 62))).cast("long")
     # The first turn on which the two sides differ.
-    fork = merged.groupBy("pair_id").agg(F.min(F.when(~(F.col("in_chosen") & F.col("in_rejected")), number)).alias("fork"))
+    fork = merged.groupBy("pair_id", "alone").agg(F.min(F.when(~(F.col("in_chosen") & F.col("in_rejected")), number)).alias("fork"))
     turn = F.struct(number.alias("turn"), "role", "text")
     shared = F.col("fork").isNull() | (number < F.col("fork"))
     pick = lambda cond: F.sort_array(F.collect_list(F.when(cond, turn)))
-    null_safe = merged["pair_id"].eqNullSafe(F.col("_pair"))
-    parts = (
-        merged.join(fork.withColumnRenamed("pair_id", "_pair"), null_safe)
-        .groupBy("pair_id", F.floor(F.coalesce(F.col("turn"), F.lit(0)) / PART_TURNS).cast("long").alias("part"))
+    same = merged["pair_id"].eqNullSafe(F.col("_pair")) & merged["alone"].eqNullSafe(F.col("_alone"))
+    pairs = (
+        merged.join(fork.withColumnsRenamed({"pair_id": "_pair", "alone": "_alone"}), same)
+        .groupBy("pair_id", "alone")
         .agg(
             pick(shared).alias("prompt"),
             pick(~shared & F.col("in_chosen")).alias("chosen"),
@@ -70,9 +68,8 @@ def format_preferences(turns: DataFrame) -> DataFrame:
         )
     )
     prompt = F.array_join(F.transform(_segments(F.col("prompt"), False), lambda s: s["text"]), "")
-    return parts.select(
+    return pairs.select(
         "pair_id",
-        "part",
         F.size("prompt").alias("prompt_turns"),
         prompt.alias("prompt"),
         _segments(F.col("chosen"), True).alias("chosen"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -86,7 +87,7 @@ def test_small_source_meets_its_target_beside_a_large_one(spark, monkeypatch):
 
 
 def test_span_dedup(docs):
-    rows = {(r.doc_id, r._k): r for r in span_dedup.drop_repeated_spans(docs).collect()}
+    rows = {(r.doc_id, r._k): r for r in span_dedup.drop_repeated_spans(docs, chars=0).collect()}
     assert rows[4, 1].text == TEXTS[4] and rows[4, 1].n_removed == 0
     assert rows[5, 1].text == "Intro here. End." and rows[5, 1].n_removed == 3
     assert rows[6, 1].text == "the CAT sat."
@@ -108,11 +109,79 @@ def test_short_runs_long_sentences_and_short_texts_are_passages(spark):
         " \n",
         " \n",
     ]
-    rows = span_dedup.drop_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = span_dedup.drop_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), chars=0).collect()
     changed = {r.doc_id: r.text for r in rows if r.text != texts[r.doc_id]}
     assert changed == {1: "Other start. Other end.", 3: "Begins otherwise. More.", 5: ""}
 
 
+def plain_spans(text, span=2, chars=150, most=8):
+    """Pieces of a text, and its runs as (key, pieces covered)."""
+    pieces = re.findall(r"[^.!?\n]+[.!?\n]*|[.!?\n]+", text or "")
+    at = [i for i, p in enumerate(pieces) if p.strip(" \t\n.!?")]
+    s = [pieces[i].strip() for i in at]
+    begin = lambda i: at[i] if i else 0
+    until = lambda j: at[j + 1] - 1 if j + 1 < len(at) else len(pieces) - 1
+    long_enough = lambda part: len(part) >= span and (sum(map(len, part)) >= chars or len(part) == most)
+    found = []
+    for i in range(len(s)):
+        ends = [j for j in range(i, min(i + most, len(s))) if long_enough(s[i : j + 1])]
+        if ends:
+            found.append((("run", *s[i : ends[0] + 1]), range(begin(i), until(ends[0]) + 1)))
+    starts = [i for i in range(max(len(s) - most, 0), len(s)) if long_enough(s[i:])]
+    if starts:
+        found.append((("end", *s[starts[-1] :]), range(begin(starts[-1]), len(pieces))))
+    elif s:
+        found.append((("whole", *s), range(len(pieces))))
+    found += [(("long", x), range(begin(i), until(i) + 1)) for i, x in enumerate(s) if len(x.split()) >= 50]
+    return pieces, found
+
+
+def test_repeated_runs_equal_a_plain_search(spark):
+    rng = np.random.default_rng(5)
+    # Made up for the test: sentences of 1 to 60 words, few enough to repeat in runs.
+    known = [" ".join(f"w{rng.integers(99)}" for _ in range(n)) + end for n in (1, 2, 5, 9, 14, 20, 33, 60) for end in (".", "! ", "?\n")]
+    passages = [[known[k] for k in rng.integers(len(known), size=6)] for _ in range(8)]
+    texts = [None, "", "..", "Hi.", "Hi."]
+    for _ in range(80):
+        parts = [passages[rng.integers(8)][rng.integers(3) :] if rng.random() < 0.5 else [f"new {rng.integers(1 << 40)}. "] for _ in range(5)]
+        texts.append(" ".join(x for part in parts for x in part))
+    texts += texts[5:9]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        pieces, found = plain_spans(text)
+        gone = set()
+        for key, covered in sorted(found, key=lambda f: f[1][0]):
+            if key in seen:
+                gone.update(covered)
+            seen.add(key)
+        expected[i] = None if text is None else "".join(p for k, p in enumerate(pieces) if k not in gone)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in span_dedup.drop_repeated_spans(rows).collect()} == expected
+    assert all(expected[i] == "" for i in range(len(texts) - 4, len(texts)))
+    assert span_dedup.drop_repeated_spans(rows.limit(0)).count() == 0
+
+
+def test_site_lines_equal_plain_shares(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    pages = [(h, "\n".join(f"line {x}" for x in rng.integers(40, size=6))) for h, n in (("a", 200), ("b", 20), ("c", 3), (None, 9)) for _ in range(n)]
+    pages += [("two", "menu\nfirst"), ("two", "menu\nsecond"), ("copies", "menu\nx"), ("copies", "menu\nx"), ("a", None), ("a", "")]
+    expected = []
+    for host, text in pages:
+        others = [t or "" for h, t in pages if h == host]
+        kept = []
+        for line in (text or "").split("\n"):
+            holding = [t for t in others if line in t.split("\n")]
+            if line and ((len(holding) - 1) / (len(others) - 1 + 8) <= 0.1 or len(set(holding)) == 1):
+                kept.append(line)
+        expected.append((host, None if text is None else "\n".join(kept)))
+    table = spark.createDataFrame(pages, "host string, text string")
+    for parts in (line_dedup.PARTS, 5):
+        monkeypatch.setattr(line_dedup, "PARTS", parts)
+        assert Counter((r.host, r.text) for r in line_dedup.drop_site_lines(table).collect()) == Counter(expected)
+    assert ("two", "first") in expected and ("copies", "menu\nx") in expected
+    assert line_dedup.drop_site_lines(table.limit(0)).count() == 0
+
+
 def test_site_lines(spark):
     pages = [("h", f"menu\nbody {i}\nmenu") for i in range(5)] + [("small", "menu\nx"), (None, None)]
     rows = line_dedup.drop_site_lines(spark.createDataFrame(pages, "host string, text string")).collect()
@@ -220,6 +289,26 @@ def test_preferences(spark):
     assert found[2].prompt == "" and found[2].rejected == []
 
 
+def test_long_and_odd_preferences_equal_a_plain_rendering(spark):
+    # Made up for the test: conversations that part at different turns.
+    told = lambda n, fork, side: [("assistant" if i % 2 else "user", f"turn {i}" + side * (i >= fork)) for i in range(n)]
+    pairs = {1: (told(700, 600, "+"), told(650, 600, "-")), 2: (told(3, 0, "+"), told(3, 0, "-")), 3: (told(4, 9, ""), told(4, 9, ""))}
+    rows = [(p, chosen, i, *t) for p, sides in pairs.items() for chosen, side in zip((True, False), sides) for i, t in enumerate(side)]
+    rows += [(None, True, 0, "user", "lost"), (None, False, 0, "user", "stray")]
+    table = spark.createDataFrame(rows, "pair_id int, chosen boolean, turn int, role string, text string")
+    found = preferences.format_preferences(table).collect()
+    assert sorted(r.pair_id or 0 for r in found) == [0, 0, 1, 2, 3]
+    text = lambda turns: "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in turns)
+    trained = lambda turns: [f"{said}<|im_end|>" for role, said in turns if role == "assistant"]
+    for r in (r for r in found if r.pair_id):
+        good, bad = pairs[r.pair_id]
+        n = next((i for i, (a, b) in enumerate(zip(good, bad)) if a != b), min(len(good), len(bad)))
+        assert (r.prompt_turns, r.prompt) == (n, text(good[:n]))
+        for shown, turns in ((r.chosen, good[n:]), (r.rejected, bad[n:])):
+            assert "".join(s.text for s in shown) == text(turns) and [s.text for s in shown if s.train] == trained(turns)
+    assert preferences.format_preferences(table.limit(0)).count() == 0
+
+
 def plain_scores(rows):
     """The backoff model computed directly from dictionaries."""
     tokens = {i: [*words(t), ""] for i, t, _ in rows}
