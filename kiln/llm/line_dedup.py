@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE_CHARS, beside_other_columns, stored
+from kiln.llm.common import SPACE_CHARS, beside_other_columns, let, stored
 from kiln.sources.tables import read_table
 
 MAX_SHARE = 0.1
@@ -44,17 +44,26 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, prior_pages:
 
     ``pages`` has host and text. A line counts once per page. Its share is that of the
     pages beside the one it is read on, ``prior_pages`` pages without it included. A
-    line that only copies of one page hold stays.
+    line that only pages with equal lines hold stays.
     ``text`` becomes the lines kept, joined by newlines; ``n_lines`` and
     ``n_dropped`` are added. Null hosts form a host of their own. A null text
     stays null and has no lines. Repeated rows count as further pages.
     """
     lined = pages.withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col("host")), F.lit("")))
-    text_hash = F.xxhash64("text").alias("page")
     lines = F.array_distinct(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.xxhash64(x)))
     # One pass counts pages per line and, under a null line, per host.
+    # Each line goes with a hash of the page's lines; the text is taken apart once.
+    marked = let(
+        lines,
+        lambda own: let(
+            F.xxhash64(own),
+            lambda page: F.transform(
+                F.concat(F.array(F.lit(None).cast("long")), own), lambda x: F.struct(page.alias("page"), x.alias("line"))
+            ),
+        ),
+    )
     counts = (
-        lined.select("_host", text_hash, F.explode(F.concat(F.array(F.lit(None).cast("long")), lines)).alias("line"))
+        lined.select("_host", F.inline(marked))
         .groupBy("_host", "line")
         .agg(F.count(F.lit(1)).alias("n"), (F.min("page") != F.max("page")).alias("differ"))
         .filter("line IS NULL OR (n > 1 AND differ)")
