@@ -50,6 +50,8 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, prior_pages:
     stays null and has no lines. Repeated rows count as further pages.
     """
     lined = pages.withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col("host")), F.lit("")))
+    # Stored, because texts may be costly to extract and are read twice.
+    lined = stored(lined.withColumn("_row", F.monotonically_increasing_id()), "page-texts")
     text_hash = F.xxhash64("text").alias("page")
     lines = F.array_distinct(F.transform(_lines(F.coalesce("text", F.lit(""))), lambda x: F.xxhash64(x)))
     # One pass counts pages per line and, under a null line, per host.
@@ -71,7 +73,7 @@ def drop_site_lines(pages: DataFrame, max_share: float = MAX_SHARE, prior_pages:
     parts = F.ceil(F.col("pages") / F.lit(max(part_pages, 1.0))).cast("int")
     large = F.broadcast(total.filter(F.col("pages") > part_pages).select("_host", parts.alias("_parts")))
     dropped = dropped.select("_host", "_drop", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
-    lined = lined.withColumn("_row", F.monotonically_increasing_id()).join(large, "_host", "left")
+    lined = lined.join(large, "_host", "left")
     lined = lined.withColumn("_part", F.pmod(F.xxhash64("_row"), F.coalesce("_parts", F.lit(1))).cast("int"))
     kept = F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(
         F.filter("_lines", lambda x: ~F.array_contains("_drop", F.xxhash64(x)))
