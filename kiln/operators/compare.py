@@ -1,5 +1,5 @@
-"""Comparing two versions of a keyed table (for example a stored Gold table
-and its maintained twin)."""
+"""Comparing two versions of a table (for example a stored Gold table and its
+maintained twin): by key, or by whole rows where there is none."""
 
 from __future__ import annotations
 
@@ -38,3 +38,14 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     key_cols = [F.coalesce(F.col(f"_k{i}"), F.col(f"_j{i}")).alias(k) for i, k in enumerate(keys)]
     paired = [col for c in measures for col in (F.col(f"old_{c}"), F.col(f"new_{c}"))]
     return out.select(*key_cols, "change", *paired)
+
+
+def count_row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: ``removed_rows`` that only ``old`` holds and ``added_rows`` that only
+    ``new`` does, copies counted. Null equals null and NaN equals NaN.
+
+    Rows that both tables share may be left out of both beforehand."""
+    sides = new.select("*", F.lit(1).alias("_side")).unionByName(old.select("*", F.lit(-1).alias("_side")))
+    surplus = sides.groupBy(*old.columns).agg(F.sum("_side").alias("_more"))
+    total = lambda c: F.coalesce(F.sum(F.greatest(c, F.lit(0))), F.lit(0)).cast("long")
+    return surplus.agg(total(-F.col("_more")).alias("removed_rows"), total(F.col("_more")).alias("added_rows"))

@@ -14,6 +14,7 @@ rounded once, half away from zero, to two places.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,22 +81,25 @@ def job_status_partial(silver_jobs: DataFrame, extra_keys: Sequence[str] = ()) -
     )
 
 
-def job_status_finish(partial: DataFrame, delay_name: str = "delay_min_avg") -> DataFrame:
-    """Combine partials into the job status KPI rows.
+def job_status_finish(
+    partial: DataFrame, delay_name: str = "delay_min_avg", extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Combine partials into the job status KPI rows, apart for each of ``extra_keys``.
 
     The status total is a window sum over the (small) grouped result.
     """
-    groups = partial.groupBy("job_status", "optimization_category").agg(
+    groups = partial.groupBy(*extra_keys, "job_status", "optimization_category").agg(
         F.sum("rows").alias("rows"), *[e for m in JOB_STATUS_MEASURES for e in _resum(m)]
     ).where(F.col("rows") > 0)
     total = F.when(
-        F.col("job_status").isNotNull(), F.sum("rows").over(Window.partitionBy("job_status"))
+        F.col("job_status").isNotNull(), F.sum("rows").over(Window.partitionBy(*extra_keys, "job_status"))
     )
     out = groups.withColumn("total_count", total)
     ratio = F.when(
         F.col("optimization_category").isNotNull(), percent(F.col("rows"), F.col("total_count"))
     )
     return out.select(
+        *extra_keys,
         "job_status",
         F.col("total_count").cast("bigint").alias("total_count"),
         "optimization_category",
@@ -114,6 +118,32 @@ def job_status_summary(silver_jobs: DataFrame) -> DataFrame:
     return job_status_finish(job_status_partial(silver_jobs))
 
 
+def job_status_trend(history: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The job status KPI as it stood at the end of each day from ``first`` to ``last``.
+
+    ``history`` holds Silver job versions with ``valid_from`` (null: from before
+    the first day) and ``valid_to`` (null: still current). A version adds to the
+    sums of its group on the day it starts and takes off on the day it ends, so
+    each version is read once, however many days it lasts. Without days the
+    result is empty.
+    """
+    ends = F.array(
+        F.struct(F.coalesce(F.to_date("valid_from"), F.lit(first).cast("date")).alias("day"), F.lit(False).alias("_ends")),
+        F.struct(F.to_date("valid_to").alias("day"), F.lit(True).alias("_ends")),
+    )
+    moves = job_status_partial(history.select("*", F.inline(ends)).where("day IS NOT NULL"), ("day", "_ends"))
+    group = ["job_status", "optimization_category"]
+    sums = [c for c in moves.columns if c not in ("day", "_ends", *group)]
+    signed = lambda c: F.when(F.col("_ends"), -F.col(c)).otherwise(F.col(c))
+    daily = moves.groupBy("day", *group).agg(*[F.sum(signed(c)).alias(c) for c in sums])
+    # At most one row per day in each group.
+    by_day = Window.partitionBy(*group).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last).cast("date"))
+    states = daily.select(*group, F.sequence("day", until).alias("days"), *[F.sum(c).over(so_far).alias(c) for c in sums])
+    return job_status_finish(states.withColumn("day", F.explode("days")), extra_keys=("day",))
+
+
 # ------------------------------------------------------------------ machines
 
 MACHINE_MEASURES = ("machine_availability", "energy_consumption", "material_used")

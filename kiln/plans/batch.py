@@ -7,14 +7,16 @@ previous version) under the shared warehouse and return what they wrote.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import contracts
 from kiln.functions.grading import level_sort_key
 from kiln.operators import clean, kpi, machine_load
-from kiln.plans.common import publish, raw, staged
-from kiln.sources import inferred, landing
+from kiln.plans.common import publish, raw, staged, staged_by
+from kiln.sources import inferred, landing, table_designs
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +117,27 @@ def infer_file_schemas(spark: SparkSession, root: str) -> DataFrame:
     return schemas
 
 
+def design_landing_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Designs for the tables that undescribed CSV files could become, one row per
+    column. Stores each table with the types of its design, and a numbered key
+    where no column could be one."""
+    files = staged(inferred.split_files(raw(spark, root, "landing_lines")), "design_lines")
+    datasets = staged(table_designs.find_datasets(files), "designed_files")
+    folder = lambda path: F.sha2(F.concat_ws("\n", "stage", path), 256)
+    rows = table_designs.dataset_rows(files, datasets).withColumn("folder", folder("dataset"))
+    rows = staged_by(rows, "designed_rows", "folder")
+    designs = publish(table_designs.design_tables(datasets, rows), "audit", "table_designs")
+    # One write per table, since each has columns of its own. It reads that table's
+    # folder of rows only.
+    tables = defaultdict(list)
+    for column in designs.withColumn("folder", folder("path")).orderBy("position").collect():
+        tables[column.folder].append(column)
+    for name, columns in tables.items():
+        table = table_designs.designed_table(rows.where(F.col("folder") == name), columns)
+        publish(table, "bronze", table_designs.table_name(columns[0].stage, columns[0].path))
+    return designs
+
+
 def validate_jobs_contract(spark: SparkSession, root: str) -> DataFrame:
     """Bronze job rows failing the Silver contract, with all their reasons."""
     return clean.validate_jobs(raw(spark, root, "jobs_raw"))

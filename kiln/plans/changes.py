@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import contracts
-from kiln.operators import changes
+from kiln.operators import changes, kpi
 from kiln.plans.batch import silver_jobs, silver_production
 from kiln.plans.common import publish, raw, staged
 
@@ -36,6 +36,15 @@ def job_history(spark: SparkSession, root: str) -> DataFrame:
     return publish(history, "silver", "job_history")
 
 
+def job_status_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The job status KPI at the end of every day of the change feed, as Silver
+    stood once that day's capture batches were merged; stores the trend."""
+    feed = raw(spark, root, "job_changes")
+    history, _ = changes.job_history(silver_jobs(spark, root), feed, stage=lambda df: staged(df, "job_trend_survivors"))
+    first, last = feed.agg(F.to_date(F.min("_captured_at")), F.to_date(F.max("_captured_at"))).first()
+    return publish(kpi.job_status_trend(history, first, last), "gold", "job_status_trend")
+
+
 def merge_production_changes(spark: SparkSession, root: str) -> DataFrame:
     """Silver production after applying the whole production change feed."""
     merged, _ = changes.merge_production(

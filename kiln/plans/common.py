@@ -53,6 +53,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, fresh_dir(df.sparkSession, "staging", name))
 
 
+def staged_by(df: DataFrame, name: str, column: str) -> DataFrame:
+    """As :func:`staged`, in a folder for each value of ``column``, so that a filter on
+    it reads those rows only."""
+    path = fresh_dir(df.sparkSession, "staging", name)
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw input table under ``root``, with the session set up for the jobs."""
     apply_runtime_conf(spark)

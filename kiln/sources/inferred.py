@@ -17,7 +17,7 @@ MISSING = (
 )
 
 
-def _fits(value: Column) -> dict[str, Column]:
+def fitting_types(value: Column) -> dict[str, Column]:
     """Whether a present value is of a type, the narrowest type first."""
     return {
         "bigint": value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull(),
@@ -59,7 +59,7 @@ def file_schemas(files: DataFrame) -> DataFrame:
     values = files.where("line_no > 1").select(
         *FILE, F.when(F.col("fields").isNull(), 0).otherwise(width).alias("width"), F.posexplode(fields).alias("at", "value")
     )
-    fits = _fits(F.col("value"))
+    fits = fitting_types(F.col("value"))
     counts = values.groupBy(*FILE, "width", "at").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("value").alias("values"),

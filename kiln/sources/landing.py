@@ -239,6 +239,17 @@ def load_production(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
+def rewritten_files(lines: DataFrame, stage: str, path_pattern: str) -> DataFrame:
+    """Matching paths with more than one version: the first, which loads read, and
+    the latest."""
+    return (
+        lines.where((F.col("stage") == stage) & F.col("path").rlike(path_pattern))
+        .groupBy("stage", "path")
+        .agg(F.min("modified").alias("loaded_modified"), F.max("modified").alias("current_modified"))
+        .where(F.col("loaded_modified") < F.col("current_modified"))
+    )
+
+
 def stale_loads(lines: DataFrame, stage: str, path_pattern: str, fields: Sequence[Field]) -> DataFrame:
     """Files of one folder that were rewritten after their load.
 
@@ -246,12 +257,7 @@ def stale_loads(lines: DataFrame, stage: str, path_pattern: str, fields: Sequenc
     its latest one, repeats counted: ``missing_rows`` never reached Bronze,
     ``obsolete_rows`` are there but no longer in the file.
     """
-    rewritten = (
-        lines.where((F.col("stage") == stage) & F.col("path").rlike(path_pattern))
-        .groupBy("stage", "path")
-        .agg(F.min("modified").alias("loaded_modified"), F.max("modified").alias("current_modified"))
-        .where(F.col("loaded_modified") < F.col("current_modified"))
-    )
+    rewritten = rewritten_files(lines, stage, path_pattern)
     ends = rewritten.select(
         "stage",
         "path",
