@@ -10,43 +10,61 @@ is a random sample, and only the documents at its two ends are cut.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.common import SPACE, beside_other_columns, literal_table, stored, word_count
+from kiln.llm.common import SPACE, beside_other_columns, stored, word_count
+from kiln.operators.keys import index_rows
 from kiln.sources.tables import read_table
 
 BLOCK_WORDS = 32
 SHARD_WORDS = 1 << 18
 MAX_SHARDS = 4096
-# Weights are stated per source, so the list of sources is short by nature.
-MAX_SOURCES = 100_000
 
 CELL = "k string, shard int, words long, full long, run_start long, run_end long, wrap_end long"
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, repeats: float) -> list[float]:
-    """Share ``total`` by weight; no target exceeds ``repeats`` times its size,
-    and what a capped source can't take goes to the others by weight."""
-    targets = [0.0] * len(sizes)
-    free = {i for i, w in enumerate(weights) if w > 0 and sizes[i] > 0}
-    left = float(total)
-    while free:
-        unit = left / sum(weights[i] for i in free)
-        over = {i for i in free if weights[i] * unit > repeats * sizes[i]}
-        if not over:
-            for i in free:
-                targets[i] = weights[i] * unit
+def plan_sources(
+    totals: DataFrame, weigh: Callable[[Column, Column], Column], share: float, repeats: int, block_words: int
+) -> DataFrame:
+    """Target, blocks and number of shards of each source in ``totals`` (k, words).
+
+    All words times ``share`` are split by weight. No target exceeds ``repeats``
+    times its source, and what such a source can't take goes to the others by
+    weight. A source gets a block for each of its quotients ``target / (2k + 1)``
+    above half a block. These are the highest of all sources, so the list of
+    sources isn't gathered to rank them.
+    """
+    name = F.when(F.col("k") != "", F.expr("substring(k, 2)"))
+    ranked = index_rows(totals.withColumn("unnamed", F.col("k") == ""), ["unnamed", "k"])
+    ranked = stored(ranked.select("k", "words", weigh(F.col("_pos"), name).cast("double").alias("weight")), "mix-sources")
+    limit = F.col("words") * F.lit(repeats)
+    taking = (F.col("weight") > 0) & (F.col("words") > 0)
+    unit = 0.0  # words for each unit of weight; rises as more sources reach their limit
+    while True:
+        full = F.col("weight") * F.lit(unit) > limit
+        row = ranked.agg(
+            F.sum("words").alias("words"),
+            F.sum(F.when(taking & full, limit)).alias("given"),
+            F.sum(F.when(taking & ~full, F.col("weight"))).alias("weight"),
+        ).first()
+        after = (share * row.words - (row.given or 0)) / row.weight if row.weight else math.inf
+        if after <= unit * (1 + 1e-12) or after == math.inf:
+            unit = max(after, unit)
             break
-        for i in over:
-            targets[i] = float(repeats * sizes[i])
-            left -= targets[i]
-        free -= over
-    return targets
+        unit = after
+    target = F.when(taking, F.least(F.col("weight") * F.lit(unit), limit.cast("double"))).otherwise(0.0)
+    # By the source's own words, so that each shard holds many full blocks: its
+    # last block is short but counts as a full one.
+    parts = F.floor(F.col("words") / F.lit(SHARD_WORDS))
+    shards = F.when(parts > 0, F.least(F.lit(MAX_SHARDS), F.pow(F.lit(2), F.length(F.bin(parts))))).otherwise(1)
+    plan = ranked.select("k", F.col("words").alias("source_size"), target.alias("target"), shards.cast("int").alias("shards"))
+    return stored(plan.withColumn("blocks", F.floor(F.col("target") / F.lit(block_words) + 0.5)), "mix-plan")
 
 
 def highest_quotients(votes: Sequence[float], seats: int, caps: Sequence[int]) -> list[int]:
@@ -114,7 +132,7 @@ def _shard_quotas(block: int, seed: int):
 @beside_other_columns("doc_id", "source", "text")
 def mix_sources(
     docs: DataFrame,
-    weigh: Callable[[list[str | None]], list[float]],
+    weigh: Callable[[Column, Column], Column],
     share: float = 1.0,
     repeats: int = 2,
     seed: int = 0,
@@ -122,9 +140,9 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many words of each document a weighted mix takes.
 
-    ``docs`` has doc_id, source and text. ``weigh`` gets the sources in code
-    point order (null last) and returns their weights; the mix holds ``share``
-    times all words. Adds to the rows of ``docs``:
+    ``docs`` has doc_id, source and text. ``weigh`` gets a source's rank
+    from 0, in code point order (null last), and its name, and returns its weight;
+    the mix holds ``share`` times all words. Adds to the rows of ``docs``:
 
     * ``size``, ``source_size``: words of the document and of its source;
     * ``target``: words the mix should take from the source;
@@ -151,41 +169,21 @@ def mix_sources(
         ),
         "mix-cells",
     )
-    totals = fine.groupBy("k").agg(F.sum("words").alias("words")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; map them to fewer before mixing")
-    totals.sort(key=lambda r: (r.k == "", r.k))
-    sizes = [r.words for r in totals]
-    weights = weigh([r.k[1:] if r.k else None for r in totals]) if totals else []
-    targets = capped_targets(sizes, weights, share * sum(sizes), repeats)
-    caps = [repeats * -(-s // block_words) for s in sizes]
-    blocks = highest_quotients(targets, round(sum(targets) / block_words), caps)
-    # By the source's own words, so that each shard holds many full blocks: its
-    # last block is short but counts as a full one.
-    shards = [min(MAX_SHARDS, 1 << (s // SHARD_WORDS).bit_length()) for s in sizes]
-
-    plan = literal_table(
-        spark,
-        [
-            {"k": r.k, "source_size": r.words, "target": t, "blocks": b, "shards": n}
-            for r, t, b, n in zip(totals, targets, blocks, shards)
-        ],
-        "k: string, source_size: bigint, target: double, blocks: bigint, shards: int",
-    )
+    # Few sources make small tables, which Spark then broadcasts by itself.
+    plan = plan_sources(fine.groupBy("k").agg(F.sum("words").alias("words")), weigh, share, repeats, block_words)
     cells = (
-        fine.join(F.broadcast(plan), "k")
+        fine.join(plan, "k")
         .groupBy("k", "blocks", F.pmod("slice", "shards").alias("shard"))
         .agg(F.sum("words").alias("words"))
         .groupBy("k")
         .applyInPandas(_shard_quotas(block_words, seed), CELL)
     )
-    # One row per source and shard; the sources are bounded above.
-    cells = stored(cells.join(F.broadcast(plan), "k"), "mix-quotas").drop("blocks", "words", "shards")
+    cells = stored(cells.join(plan, "k"), "mix-quotas").drop("blocks", "words", "shards")
     cells = cells.withColumnsRenamed({"k": "_k", "shard": "_shard"})
 
     before = Window.partitionBy("_k", "_shard").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
-        sized.join(F.broadcast(plan.select(F.col("k").alias("_k"), F.col("shards").alias("_shards"))), "_k")
+        sized.join(plan.select(F.col("k").alias("_k"), F.col("shards").alias("_shards")), "_k")
         .withColumn("_shard", F.pmod(F.pmod(F.col("_order"), F.lit(MAX_SHARDS)), F.col("_shards")).cast("int"))
         .withColumn("_from", F.coalesce(F.sum("size").over(before), F.lit(0)))
         .join(cells, ["_k", "_shard"])
@@ -232,9 +230,9 @@ def mixed_texts(mixed: DataFrame, columns: list[str]) -> DataFrame:
     return out.select(*columns)
 
 
-def weigh_by_rank(sources: list[str | None]) -> list[float]:
+def weigh_by_rank(rank: Column, source: Column) -> Column:
     """Weights 5, 2, 1, repeating along the sources."""
-    return [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sources))]
+    return F.get(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), (rank % 3).cast("int"))
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -81,11 +81,32 @@ def test_small_source_meets_its_target_beside_a_large_one(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_WORDS", 1 << 12)
     text = F.when(F.col("id") < 3000, F.repeat(F.lit("a "), F.lit(20))).otherwise(F.repeat(F.lit("b "), F.lit(2000)))
     rows = spark.range(3600).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "small").otherwise("large").alias("source"), text.alias("text"))
-    mixed = mixing.mix_sources(rows, lambda sources: [1_200_000.0, 60_000.0])
+    mixed = mixing.mix_sources(rows, lambda rank, source: F.when(source == "large", 1_200_000.0).otherwise(60_000.0))
     for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect():
         assert abs(r.taken / r.target - 1) < 0.01
 
 
+def test_targets_of_many_sources_equal_sharing_in_turn(spark):
+    rng = np.random.default_rng(7)
+    sizes = {f"={i}": int(n) for i, n in enumerate(rng.integers(0, 5000, 300) ** 2 // 900)} | {"": 40_000}
+    weights = {k: (5, 2, 1)[i % 3] for i, k in enumerate(sorted(sizes, key=lambda k: (k == "", k)))}
+    targets, left = dict.fromkeys(sizes, 0.0), 1.5 * sum(sizes.values())
+    free = {k for k in sizes if sizes[k]}
+    while free:
+        unit = left / sum(weights[k] for k in free)
+        full = {k for k in free if weights[k] * unit > 2 * sizes[k]}
+        for k in full or free:
+            targets[k] = 2.0 * sizes[k] if full else weights[k] * unit
+        left -= sum(targets[k] for k in full)
+        free = free - full if full else set()
+    totals = spark.createDataFrame(list(sizes.items()), "k string, words long")
+    plan = mixing.plan_sources(totals, mixing.weigh_by_rank, 1.5, 2, 32).collect()
+    assert {r.k: r.target for r in plan} == pytest.approx(targets)
+    # The blocks are the highest quotients: the last one given tops the next of any other.
+    last = min(r.target / (2 * r.blocks - 1) for r in plan if r.blocks)
+    assert last >= max(r.target / (2 * r.blocks + 1) for r in plan)
+
+
 def test_span_dedup(docs):
     rows = {(r.doc_id, r._k): r for r in span_dedup.drop_repeated_spans(docs, chars=0).collect()}
     assert rows[4, 1].text == TEXTS[4] and rows[4, 1].n_removed == 0
