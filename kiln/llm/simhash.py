@@ -29,6 +29,8 @@ SEED = 42
 N_PIVOTS = 16
 BUCKET = 2048  # fingerprints compared within one task at a time
 PAIRS = 1 << 20  # candidate pairs held at a time
+TASK_PAIRS = 1 << 22  # pairs that a task should compare
+MAX_TASKS = 50_000
 ALL_BITS = (1 << 64) - 1
 
 
@@ -131,6 +133,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         )
         buckets = stored(rows.groupBy("mask", "key").count().filter("count > 1"), "buckets")
         small = rows.join(buckets.filter(F.col("count") <= BUCKET), ["mask", "key"], "left_semi")
+        # Work grows with the square of a bucket, which Spark can't tell from its bytes.
+        pairs = buckets.agg(F.sum(F.when(F.col("count") <= BUCKET, F.col("count") * F.col("count")))).first()[0] or 0
+        small = small.repartition(min(MAX_TASKS, 2 + pairs // TASK_PAIRS), "mask", "key")
         small = small.groupBy("mask", "key").agg(F.collect_list("fp").alias("fps")).select("fps")
         links.append(stored(small.mapInPandas(link, "a long, b long").distinct(), "near"))
         large = buckets.filter(F.col("count") > BUCKET)
