@@ -42,13 +42,11 @@ class Patterns:
         self.shift: dict[tuple[bytes, ...], int] = {}
         self.ends: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
 
-    def add(self, words: tuple[bytes, ...], item: str | None) -> None:
+    def add(self, words: tuple[bytes, ...], items: list[str]) -> None:
         for end in range(self.block, self.length + 1):
             block = words[end - self.block : end]
             self.shift[block] = min(self.shift.get(block, self.length), self.length - end)
-        items = self.ends[words[-self.block :]].setdefault(words, set())
-        if item is not None:
-            items.add(item)
+        self.ends[words[-self.block :]].setdefault(words, set()).update(items)
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
         """End position and items of each occurrence in ``words``."""
@@ -66,16 +64,16 @@ class Patterns:
             at += 1
 
 
-def build_patterns(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> list[Patterns]:
-    """Patterns of all ``(item id, text)``, one table for each length."""
+def build_patterns(texts: list[tuple[list[str], str]], window: int = WINDOW) -> list[Patterns]:
+    """Patterns of all ``(item ids, text)``, one table for each length."""
     tables: dict[int, Patterns] = {}
-    for item, text in items:
+    for items, text in texts:
         words = search_words(text)
         if words:
             size = min(window, len(words))
             table = tables.setdefault(size, Patterns(size))
             for i in range(len(words) - size + 1):
-                table.add(tuple(words[i : i + size]), item)
+                table.add(tuple(words[i : i + size]), items)
     return list(tables.values())
 
 
@@ -119,13 +117,15 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     once. With an empty benchmark nothing is found.
     """
     spark = docs.sparkSession
-    bytes_ = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = 1 + bytes_ // PART_BYTES
+    # A text that many items share is searched for once.
+    texts = benchmark.filter(F.col("text").isNotNull()).groupBy("text")
+    texts = stored(texts.agg(F.collect_set(F.col("item_id").cast("string")).alias("items")), "benchmark-texts")
+    n_parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     part = F.pmod(F.xxhash64("text"), F.lit(n_parts))
     out = docs.withColumn("found", F.lit(None).cast(FOUND))
     for k in range(n_parts):
-        items = benchmark.filter((part == k) & F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
-        tables = spark.sparkContext.broadcast(build_patterns([tuple(r) for r in items.collect()], window))
+        rows = texts.filter(part == k).select("items", "text").collect()
+        tables = spark.sparkContext.broadcast(build_patterns([tuple(r) for r in rows], window))
         out = out.withColumn("found", _search(tables)("text", "found.spans", "found.items"))
         if k + 1 < n_parts:
             out = stored(out, "searched")
