@@ -7,7 +7,7 @@ Chains of edges without branches are joined into one path. The count of a shorte
 phrase is the flow out of it: that of all edges that begin with it, plus the runs
 that end early because their piece of text does.
 
-A phrase can't be frequent if one of its words, word pairs or triples is not. Runs
+A phrase can't be frequent if one of its words, or shorter runs of them, is not. Runs
 therefore also end at these. What is frequent is counted over the whole corpus, and
 reaches the tasks as bit tables of a fixed size. A bit that two runs share at worst
 leaves a rare one in, which is then counted as it is.
@@ -39,7 +39,7 @@ PLAIN = bytes(c + 32 if 65 <= c <= 90 else 255 if chr(c) in ".,;:!?\n\x0b\x0c\r"
 
 CHUNK = "lang string, words array<string>, counts array<long>, tokens binary"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-PRUNED = 3  # words of the longest runs that are looked up in a bit table
+PRUNED = 4  # words of the longest runs that are looked up in a bit table
 TABLE_BITS, PART_BITS = 27, 20  # a table takes 16 MB, built in parts of 128 KB
 
 
