@@ -103,37 +103,54 @@ def shown_values(df: DataFrame, tags: Mapping[str, str], roles: Sequence[str] =
     """Per role and column of ``df``: the rows the role sees, those whose value
     it sees altered, and the distinct values it sees.
 
-    Values are counted per department first, with their masked form beside
-    them; only these counts are spread over the roles.
+    Each row carries the set of roles that see it, one bit per role. A value is
+    grouped once, in its own type, with the roles of all its rows; masked forms are
+    made of tagged columns only. What is spread over the roles are counts per set.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-
-    def text(value: Column, kind: DataType) -> Column:
-        return (value + F.lit(0.0) if isinstance(kind, (DoubleType, FloatType)) else value).cast("string")
-
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(c in tags).alias("tagged"),
-            text(F.col(c), types[c]).alias("value"),
-            text(masked_value(F.col(c), types[c]), types[c]).alias("masked"),
+    if len(roles) > 63:  # bits of a long
+        return shown_values(df, tags, roles[:63]).unionByName(shown_values(df, tags, roles[63:]))
+    fields = list(enumerate(df.schema.fields))
+    seers = F.lit(0).cast("long")
+    for i, role in enumerate(roles):
+        seers = seers.bitwiseOR(row_visible(F.col("dept_tag"), F.lit(role)).cast("long") * F.lit(1 << i))
+    tagged = [i for i, f in fields if f.name in tags]
+    rows = df.select(
+        seers.alias("seers"),
+        *[F.col(f.name).alias(f"clear{i}") for i, f in fields],
+        *[masked_value(F.col(f.name), f.dataType).alias(f"masked{i}") for i, f in fields if i in tagged],
+    ).where("seers <> 0")
+
+    # Per set of roles and column: rows, those that masking changes, and those with a value.
+    sums = [f"count_if(NOT (masked{i} <=> clear{i})) AS changed{i}" for i in tagged] + [f"count(clear{i}) AS filled{i}" for i in tagged]
+    own = lambda name, i: f"{name}{i}" if i in tagged else "0L"
+    sizes = ", ".join(f"named_struct('at', {i}, 'changed', {own('changed', i)}, 'filled', {own('filled', i)})" for i, _ in fields)
+    counts = rows.groupBy("seers").agg(F.expr("count(1) AS n"), *map(F.expr, sums))
+    counts = counts.selectExpr("seers", "n", f"inline(array({sizes})) AS (at, changed, filled)", "0L AS clear", "0L AS masked")
+    for kind in dict.fromkeys(f.dataType for _, f in fields):
+        alike = [i for i, f in fields if f.dataType == kind]
+        forms = [(i, "clear") for i in alike] + [(i, "masked") for i in alike if i in tagged]
+        forms = ", ".join(f"named_struct('at', {i}, 'masked', {form == 'masked'}, 'value', {form}{i})" for i, form in forms)
+        values = rows.selectExpr("seers", f"inline(array({forms})) AS (at, masked, value)").where("value IS NOT NULL")
+        values = values.groupBy("at", "masked", "value").agg(F.bit_or("seers").alias("seers"))
+        distinct = values.groupBy("seers", "at").agg(F.expr("count_if(NOT masked) AS clear"), F.expr("count_if(masked) AS masked"))
+        counts = counts.unionAll(distinct.selectExpr("seers", "0L", "at", "0L", "0L", "clear", "masked"))
+
+    names = lambda values: F.posexplode(F.array(*map(F.lit, values)))
+    grid = df.sparkSession.range(1).select(names(roles).alias("bit", "role")).select("*", names(df.columns).alias("at", "column_name"))
+    clear = ~F.col("column_name").isin(*tags) | F.col("role").isin(*contracts.CLEAR_ROLES)
+    masked = F.col("role").isin(*contracts.MASKED_ROLES)
+    shown = lambda in_clear, in_masked, hidden: F.sum(F.when(clear, in_clear).when(masked, in_masked).otherwise(hidden))
+    found = counts.groupBy("seers", "at").agg(*[F.sum(c).alias(c) for c in ("n", "changed", "filled", "clear", "masked")])
+    return (
+        grid.join(F.broadcast(found), (grid["at"] == found["at"]) & F.expr("shiftright(seers, bit) & 1 = 1"), "left")
+        .groupBy("role", "column_name")
+        .agg(
+            F.sum("n").alias("visible_rows"),
+            shown(F.lit(0), F.col("changed"), F.col("filled")).alias("altered_rows"),
+            shown(F.col("clear"), F.col("masked"), F.lit(0)).alias("distinct_shown"),
         )
-        for c in df.columns
-    ]
-    counted = df.select(F.col("dept_tag").alias("_dept"), F.inline(F.array(*pairs)))
-    counted = counted.groupBy("_dept", "column_name", "tagged", "value", "masked").agg(F.count(F.lit(1)).alias("n"))
-    seen = counted.withColumn("role", F.explode(visible_roles(F.col("_dept"), roles)))
-    clear = ~F.col("tagged") | F.col("role").isin(*contracts.CLEAR_ROLES)
-    shown = F.when(clear, F.col("value")).when(F.col("role").isin(*contracts.MASKED_ROLES), F.col("masked"))
-    values = seen.withColumn("shown", shown).groupBy("role", "column_name", "shown").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(~F.col("shown").eqNullSafe(F.col("value")), F.col("n")).otherwise(0)).alias("altered")
-    )
-    found = values.groupBy("role", "column_name").agg(
-        F.sum("rows").alias("visible_rows"), F.sum("altered").alias("altered_rows"), F.count("shown").alias("distinct_shown")
+        .fillna(0)
     )
-    names = lambda values: F.explode(F.array(*[F.lit(v) for v in values]))
-    grid = df.sparkSession.range(1).select(names(roles).alias("role")).select("role", names(df.columns).alias("column_name"))
-    return grid.join(found, ["role", "column_name"], "left").fillna(0)
 
 
 def governed_read_all_roles(

@@ -10,7 +10,7 @@ from kiln.operators import governance, kpi, role_views
 from kiln.plans import batch
 from kiln.plans.batch import silver_jobs, silver_production
 from kiln.plans.changes import merge_job_changes, merge_production_changes
-from kiln.plans.common import current_path, publish, raw
+from kiln.plans.common import current_path, publish, raw, staged
 from kiln.session import apply_runtime_conf, fresh_dir, materialize
 from kiln.sources.tables import table_path
 
@@ -73,7 +73,8 @@ def role_view_report(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name, (df, tags) in tables.items():
         publish_role_views(governance.tag_columns(df, tags), tags, name)
-        report = governance.shown_values(df, tags).select("role", F.lit(name).alias("table_name"), "column_name", "visible_rows", "altered_rows", "distinct_shown")
+        # The report reads a table several times; Gold is computed once for that.
+        report = governance.shown_values(staged(df, name) if name in gold else df, tags).select("role", F.lit(name).alias("table_name"), "column_name", "visible_rows", "altered_rows", "distinct_shown")
         out = report if out is None else out.unionByName(report)
     return out
 

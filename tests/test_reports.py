@@ -42,6 +42,17 @@ def test_shown_values_match_the_governed_view(spark, odd):
             assert row.distinct_shown == len({r[c] for r in view} - {None})
 
 
+def test_shown_values_are_grouped_in_their_own_type(spark):
+    rows = [("QUALITY", 0.0, "x"), ("PRODUCTION", -0.0, "x"), ("PRODUCTION", float("nan"), None), (None, 7.0, "y")]
+    table = spark.createDataFrame(rows, "dept_tag string, v double, t string")
+    report = governance.shown_values(table, {"v": "HIGH"})
+    found = {(r.role, r.column_name): (r.visible_rows, r.altered_rows, r.distinct_shown) for r in report.collect()}
+    assert found["ACCOUNTADMIN", "v"] == (4, 0, 3) and found["ACCOUNTADMIN", "t"] == (4, 0, 2)
+    assert found["STRATEGIC_PLANNING_TEAM", "v"] == (4, 1, 3)
+    assert found["PRODUCTION_MANAGEMENT_TEAM", "v"] == (2, 0, 2) and found["TEST_USER", "v"] == (0, 0, 0)
+    assert "as string" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_role_views_cover_all_tables(spark, odd):
     report = governance_jobs.role_view_report(spark, odd).collect()
     assert len({r.table_name for r in report}) == 7
