@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from kiln.functions.text import render_text
 
@@ -132,13 +133,17 @@ def count_load_values(rows: DataFrame, columns: Sequence[str], load: str) -> Dat
     """Summary of each load: its rows (under a null column name), and how many hold
     each value that is not rare in it. Null counts as a value."""
     types = {f.name: f.dataType for f in rows.schema.fields}
-    pairs = [F.struct(F.lit(c).alias("column_name"), render_text(F.col(c), types[c]).alias("value")) for c in columns]
-    none = F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"))
-    counts = rows.select(load, F.inline(F.array(none, *pairs))).groupBy(load, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    sized = counts.join(
-        rows.groupBy(F.col(load).alias("_load")).agg(F.count(F.lit(1)).alias("_size")), F.col(load).eqNullSafe(F.col("_load"))
-    )
-    return sized.where(F.col("n") >= LEAST_SHARE * F.col("_size")).select(load, "column_name", "value", "n")
+    sizes = rows.groupBy(load).agg(F.count(F.lit(1)).alias("n"))
+    counts = None
+    # A column at a time, so that a task never holds the values of all columns at once.
+    for c in columns:
+        value = render_text(F.col(c), types[c]) if isinstance(types[c], (DoubleType, FloatType)) else F.col(c)  # -0.0 stays apart
+        own = rows.groupBy(F.col(load).alias("_load"), value.alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+        own = own.select("_load", F.lit(c).alias("column_name"), render_text(F.col("value"), own.schema["value"].dataType).alias("value"), "_n")
+        counts = own if counts is None else counts.unionAll(own)
+    total = sizes.select(load, F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"), "n")
+    frequent = counts.join(F.broadcast(sizes), F.col(load).eqNullSafe(F.col("_load"))).where(F.col("_n") >= LEAST_SHARE * F.col("n"))
+    return total.unionAll(frequent.select(load, "column_name", "value", F.col("_n").alias("n")))
 
 
 def frequent_values(summaries: DataFrame, load: str, share: float = 0.01) -> DataFrame:
@@ -155,12 +160,15 @@ def frequent_values(summaries: DataFrame, load: str, share: float = 0.01) -> Dat
         F.col(load).alias("_load"),
         F.row_number().over(in_order).alias("at"),
         F.sum("n").over(in_order).alias("total_rows"),
+        F.col("n").alias("size"),
         F.count(F.lit(1)).over(Window.partitionBy()).cast("int").alias("last"),
     )
     of_value = Window.partitionBy("column_name", "value").orderBy("at")
+    counts = summaries.where("column_name IS NOT NULL").join(totals, F.col(load).eqNullSafe(F.col("_load")))
+    # A value that reaches a share of all rows reaches it in one load at least.
+    reached = counts.where(F.col("n") >= least * F.col("size")).select(F.col("column_name").alias("_column"), F.col("value").alias("_value")).distinct()
     running = (
-        summaries.where("column_name IS NOT NULL")
-        .join(totals, F.col(load).eqNullSafe(F.col("_load")))
+        counts.join(reached, (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_value")), "left_semi")
         .select(
             "column_name",
             "value",

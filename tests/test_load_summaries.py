@@ -87,3 +87,10 @@ def test_values_that_stop_and_return(spark):
     rows = spark.createDataFrame([(i, v) for i, vs in enumerate(loads) for v in vs], "src_time int, x string")
     counts = load_summaries.count_load_values(rows, ["x"], "src_time")
     _check_frequent(load_summaries.frequent_values(counts, "src_time").collect(), rows.collect(), ["x"])
+
+
+def test_values_are_counted_a_column_at_a_time(spark):
+    rows = spark.range(3000).selectExpr("0 AS src_time", "cast(id AS string) AS x", "id % 2 AS y")
+    counts = load_summaries.count_load_values(rows, ["x", "y"], "src_time")
+    assert "Generate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in counts.collect()} == {(0, None, None, 3000), (0, "y", "0", 1500), (0, "y", "1", 1500)}
