@@ -93,9 +93,21 @@ def _encode(chunk_tokens: int):
     return encode
 
 
-def _bit(hashes: np.ndarray) -> np.ndarray:
-    """Place of each hash in a bit table."""
-    return (((hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Hashes folded to 32 bits. Runs are counted by these, since random bits don't
+    compress; two that share one count together, so none counts too little."""
+    folded = (hashes ^ (hashes >> np.uint64(32))) & np.uint64(0xFFFFFFFF)
+    return (folded.astype(np.int64) - (1 << 31)).astype(np.int32)
+
+
+def _short_column(hashes: Column) -> Column:
+    """:func:`_short` of a column."""
+    return (hashes.bitwiseXOR(F.shiftrightunsigned(hashes, 32)).bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int")
+
+
+def _bit(short: np.ndarray) -> np.ndarray:
+    """Place of each short hash in a bit table."""
+    return ((short.astype(np.int64).view(np.uint64) * MULTIPLIER) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -105,7 +117,7 @@ def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.n
     words = np.append(0, np.asarray(row.hashes, np.int64)).view(np.uint64)[tokens]
     hashes, found = words, []
     for n, table in enumerate(tables, 1):
-        table, bit = np.frombuffer(table.value, np.uint8), _bit(hashes)
+        table, bit = np.frombuffer(table.value, np.uint8), _bit(_short(hashes))
         set_ = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
         found.append(set_ & (found[-1][:-1] & found[-1][1:] if found else tokens != 0))
         hashes = hashes[:-1] * MULTIPLIER + words[n:]
@@ -118,7 +130,7 @@ def _count_runs(tables: list):
         for frame in frames:
             for row in frame.itertuples(index=False):
                 _, hashes, found = _frequent_runs(row, tables)
-                run, n = np.unique(hashes[found[-1][:-1] & found[-1][1:]].view(np.int64), return_counts=True)
+                run, n = np.unique(_short(hashes[found[-1][:-1] & found[-1][1:]]), return_counts=True)
                 for i in range(0, len(run), ROWS):
                     yield pd.DataFrame({"run": run[i : i + ROWS], "n": n[i : i + ROWS]})
 
@@ -136,7 +148,7 @@ def _bit_table(frequent: DataFrame):
 
     @F.pandas_udf("long")
     def bit(run: pd.Series) -> pd.Series:
-        return pd.Series(_bit(run.to_numpy(np.int64).view(np.uint64)))
+        return pd.Series(_bit(run.to_numpy(np.int32)))
 
     bits = frequent.select(bit("run").alias("bit")).distinct()  # no more than the table has
     parts = bits.groupBy(F.shiftright("bit", PART_BITS)).applyInPandas(_table_part, "part long, bits binary").collect()
@@ -190,9 +202,9 @@ def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKE
     known = chunks.withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
     frequent = lambda runs: runs.groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     words = known.select(F.explode(F.arrays_zip("hashes", "counts")).alias("w"))
-    tables = [_bit_table(frequent(words.select(F.col("w.hashes").alias("run"), F.col("w.counts").alias("n"))))]
+    tables = [_bit_table(frequent(words.select(_short_column(F.col("w.hashes")).alias("run"), F.col("w.counts").alias("n"))))]
     while len(tables) < PRUNED:
-        counted = known.select("hashes", "tokens").mapInPandas(_count_runs(tables), "run long, n long")
+        counted = known.select("hashes", "tokens").mapInPandas(_count_runs(tables), "run int, n long")
         tables = [*tables, _bit_table(frequent(counted))]
     runs = known.mapInPandas(_longest_runs(tables), "lang string, phrase string, size int, n long")
     return stored(runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "runs"), totals

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.llm import collocations
 
@@ -76,3 +77,11 @@ def test_long_texts_are_split_between_pieces(monkeypatch):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_words_are_counted_by_short_hashes(spark):
+    rows = spark.range(1000).select(F.xxhash64("id").alias("h"))
+    rows = rows.select("h", collocations._short_column(F.col("h")).alias("short"))
+    assert dict(rows.dtypes)["short"] == "int"
+    found = rows.toPandas()
+    assert (collocations._short(found["h"].to_numpy().view(np.uint64)) == found["short"]).all()
