@@ -16,7 +16,8 @@ leaves a rare one in, which is then counted as it is.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,6 @@ from kiln.sources.tables import read_table
 
 LONGEST = 5
 CHUNK_TOKENS = 1_000_000
-ROWS = 100_000  # sent from Python at a time
 BLOCK = 1 << 22  # bytes of a text that are split into words at a time
 
 BREAK = b"\xff"  # stands for the end of a piece; UTF-8 text never holds it
@@ -40,7 +40,9 @@ PLAIN = bytes(c + 32 if 65 <= c <= 90 else 255 if chr(c) in ".,;:!?\n\x0b\x0c\r"
 CHUNK = "lang string, words array<string>, counts array<long>, tokens binary"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PRUNED = 4  # words of the longest runs that are looked up in a bit table
-TABLE_BITS, PART_BITS = 27, 20  # a table takes 16 MB, built in parts of 128 KB
+TABLE_BITS = 27  # a table takes 16 MB
+PART_BITS, PART_WORDS = 5, 4_000_000  # runs are summed in 32 parts, or more if these would have more words each
+HELD_COUNTS, HELD_RUNS = 2_000_000, 500_000  # summed in a task before they are sent
 
 
 def split_words(text: str | None) -> Iterator[list[bytes]]:
@@ -94,8 +96,8 @@ def _encode(chunk_tokens: int):
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
-    """Hashes folded to 32 bits. Runs are counted by these, since random bits don't
-    compress; two that share one count together, so none counts too little."""
+    """Hashes folded to 32 bits. Runs are counted by these, which take less space; two
+    that share one count together, so none counts too little."""
     folded = (hashes ^ (hashes >> np.uint64(32))) & np.uint64(0xFFFFFFFF)
     return (folded.astype(np.int64) - (1 << 31)).astype(np.int32)
 
@@ -106,8 +108,8 @@ def _short_column(hashes: Column) -> Column:
 
 
 def _bit(short: np.ndarray) -> np.ndarray:
-    """Place of each short hash in a bit table."""
-    return ((short.astype(np.int64).view(np.uint64) * MULTIPLIER) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    """Place of each short hash in a bit table; ascends with the hashes."""
+    return (short.astype(np.int64) + (1 << 31)) >> (32 - TABLE_BITS)
 
 
 def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -124,72 +126,148 @@ def _frequent_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray, list[np.n
     return tokens, hashes, found
 
 
-def _count_runs(tables: list):
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs one word longer than those in ``tables``, counted by hash in each chunk."""
+def _total(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in ascending order with the sums of their counts."""
+    hashes, counts = map(np.concatenate, zip(*counted))
+    distinct, at = np.unique(hashes, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
+def _packed_counts(count: Callable, part_bits: int):
+    """``count`` gives hashes and counts of a chunk. They are summed over chunks before
+    they are sent, and packed for each part of the bit table: sorted hashes lie close
+    to each other, so that their differences take half the space or less."""
+
+    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+
+        def parts() -> pd.DataFrame:
+            hashes, counts = _total(held)
+            at = np.searchsorted(_bit(hashes) >> (TABLE_BITS - part_bits), np.arange((1 << part_bits) + 1))
+            rows = [(p, pack(hashes[i:j], True), pack(counts[i:j])) for p, (i, j) in enumerate(zip(at, at[1:])) if j > i]
+            return pd.DataFrame(rows, columns=["part", "hashes", "counts"])
+
         for frame in frames:
             for row in frame.itertuples(index=False):
-                _, hashes, found = _frequent_runs(row, tables)
-                run, n = np.unique(_short(hashes[found[-1][:-1] & found[-1][1:]]), return_counts=True)
-                for i in range(0, len(run), ROWS):
-                    yield pd.DataFrame({"run": run[i : i + ROWS], "n": n[i : i + ROWS]})
+                held.append(count(row))
+                size += len(held[-1][0])
+                if size >= HELD_COUNTS:
+                    yield parts()
+                    held, size = [], 0
+        if held:
+            yield parts()
 
-    return count
+    return packed
 
 
-def _table_part(bits: pd.DataFrame) -> pd.DataFrame:
-    part = np.zeros(1 << PART_BITS, bool)
-    part[bits["bit"] % (1 << PART_BITS)] = True
-    return pd.DataFrame({"part": [bits["bit"].iloc[0] >> PART_BITS], "bits": [np.packbits(part).tobytes()]})
+def _count_words(row) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(row.short, np.int32), np.asarray(row.counts, np.int64)
 
 
-def _bit_table(frequent: DataFrame):
-    """A broadcast bit table of the hashes in ``frequent`` (run)."""
+def _count_runs(tables: list):
+    def count(row) -> tuple[np.ndarray, np.ndarray]:
+        """Runs one word longer than those in ``tables``."""
+        _, hashes, found = _frequent_runs(row, tables)
+        return np.unique(_short(hashes[found[-1][:-1] & found[-1][1:]]), return_counts=True)
 
-    @F.pandas_udf("long")
-    def bit(run: pd.Series) -> pd.Series:
-        return pd.Series(_bit(run.to_numpy(np.int32)))
+    return count
+
+
+def _table_part(min_count: int, part_bits: int):
+    def part(packed: pd.DataFrame) -> pd.DataFrame:
+        """The bits of all hashes of one part that are counted ``min_count`` times."""
+        hashes, counts = _total([(unpack(h, np.int32, True), unpack(n, np.int64)) for h, n in zip(packed["hashes"], packed["counts"])])
+        bits = np.zeros(1 << (TABLE_BITS - part_bits), bool)
+        bits[_bit(hashes[counts >= min_count]) % len(bits)] = True
+        return pd.DataFrame({"part": packed["part"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    return part
 
-    bits = frequent.select(bit("run").alias("bit")).distinct()  # no more than the table has
-    parts = bits.groupBy(F.shiftright("bit", PART_BITS)).applyInPandas(_table_part, "part long, bits binary").collect()
-    size = 1 << (PART_BITS - 3)
+
+def _bit_table(chunks: DataFrame, count: Callable, min_count: int, part_bits: int):
+    """A broadcast bit table of the hashes that ``count`` finds ``min_count`` times in all chunks."""
+    packed = chunks.mapInPandas(_packed_counts(count, part_bits), "part int, hashes binary, counts binary")
+    parts = packed.groupBy("part").applyInPandas(_table_part(min_count, part_bits), "part int, bits binary").collect()
+    size = 1 << (TABLE_BITS - part_bits - 3)
     table = bytearray(1 << (TABLE_BITS - 3))
     for r in parts:
         table[r.part * size : (r.part + 1) * size] = r.bits
-    return frequent.sparkSession.sparkContext.broadcast(bytes(table))
-
+    return chunks.sparkSession.sparkContext.broadcast(bytes(table))
+
+
+def _chunk_runs(row, tables: list) -> tuple[np.ndarray, np.ndarray]:
+    """For each position of a chunk the run of up to LONGEST words that starts there and
+    may be frequent in all its parts. Gives the distinct runs, as numbers into the
+    chunk's words with 0 after their end, and their counts."""
+    tokens, _, found = _frequent_runs(row, tables)
+    starts = [np.append(f, np.zeros(len(tokens) + LONGEST - len(f), bool)) for f in found]
+    single = np.bincount(tokens[(starts[0] & ~starts[1])[: len(tokens)]])
+    own = np.flatnonzero(single)
+    at = np.flatnonzero(starts[1][: len(tokens)])
+    padded = np.append(tokens, np.zeros(LONGEST, np.int32)).astype(np.int64)
+    columns, code, inside = [padded[at]], padded[at], np.ones(len(at), bool)
+    for n in range(2, LONGEST + 1):
+        last = min(n, PRUNED)  # the run goes on if its last words may be frequent
+        inside &= starts[last - 1][at + n - last]
+        columns.append(np.where(inside, padded[at + n - 1], 0))
+        _, code = np.unique(code * (len(row.words) + 1) + columns[-1], return_inverse=True)
+    _, first, n = np.unique(code, return_index=True, return_counts=True)
+    runs = np.stack([c[first] for c in columns], 1)
+    return np.concatenate([np.pad(own[:, None], ((0, 0), (0, LONGEST - 1))), runs]), np.append(single[own], n)
+
+
+def _longest_runs(tables: list, part_bits: int):
+    def longest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The runs of all chunks, summed over as many chunks as fit, since most have the
+        same frequent runs. Sent in packed parts, sorted, for :func:`_sum_runs`."""
+        numbers: defaultdict = defaultdict()  # of the words of all languages
+        numbers.default_factory = numbers.__len__
+        held, size = [], 0
+
+        def total() -> pd.DataFrame:
+            return pd.concat(held).groupby(list(range(LONGEST)), as_index=False, sort=False)["n"].sum()
+
+        def parts(runs: pd.DataFrame) -> pd.DataFrame:
+            langs, words = zip(*numbers)
+            found = defaultdict(list)
+            for *ids, n in runs.itertuples(index=False, name=None):
+                run = f"{' '.join([words[i] for i in ids if i])}\n{langs[ids[0]]}".encode()  # no word has a line end
+                found[crc32(run) >> (32 - part_bits)].append((run, n))
+            rows = []
+            for part, counted in found.items():
+                spelled, n = zip(*sorted(counted))
+                rows.append((part, pack(np.frombuffer(BREAK.join(spelled), np.uint8)), pack(np.array(n, np.int64))))
+            return pd.DataFrame(rows, columns=["part", "runs", "counts"])
 
-def _longest_runs(tables: list):
-    def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each position the run of up to LONGEST words that starts there and may
-        be frequent in all its parts, counted within the chunk."""
         for frame in frames:
             for row in frame.itertuples(index=False):
-                tokens, _, found = _frequent_runs(row, tables)
-                starts = [np.append(f, np.zeros(len(tokens) + LONGEST - len(f), bool)) for f in found]
-                vocabulary = np.array(["", *row.words], object)
-                single = np.bincount(tokens[(starts[0] & ~starts[1])[: len(tokens)]], minlength=len(vocabulary))[1:]
-                own = np.flatnonzero(single)
-                yield pd.DataFrame({"lang": row.lang, "phrase": vocabulary[1:][own], "size": 1, "n": single[own]})
-                at = np.flatnonzero(starts[1][: len(tokens)])
-                if not len(at):
-                    continue
-                padded = np.append(tokens, np.zeros(LONGEST, np.int32)).astype(np.int64)
-                columns, code, inside = [padded[at]], padded[at], np.ones(len(at), bool)
-                for n in range(2, LONGEST + 1):
-                    last = min(n, PRUNED)  # the run goes on if its last words may be frequent
-                    inside &= starts[last - 1][at + n - last]
-                    columns.append(np.where(inside, padded[at + n - 1], 0))
-                    _, code = np.unique(code * len(vocabulary) + columns[-1], return_inverse=True)
-                _, first, n = np.unique(code, return_index=True, return_counts=True)
-                ids = np.stack([c[first] for c in columns], 1)
-                size = (ids != 0).sum(1)
-                phrase = [" ".join(vocabulary[i[:k]]) for i, k in zip(ids, size)]
-                for i in range(0, len(n), ROWS):
-                    part = slice(i, i + ROWS)
-                    yield pd.DataFrame({"lang": row.lang, "phrase": phrase[part], "size": size[part], "n": n[part]})
-
-    return runs
+                numbers["", ""]  # 0 stands for no word
+                runs, n = _chunk_runs(row, tables)
+                used = np.unique(runs[runs > 0])
+                number = np.zeros(len(row.words) + 1, np.int32)
+                number[used] = [numbers[row.lang, word] for word in row.words[used - 1]]
+                held.append(pd.DataFrame(number[runs]).assign(n=n))
+                size += len(n)
+                if size >= HELD_RUNS:
+                    held = [total()]
+                    size = len(held[0])
+                    if size >= HELD_RUNS // 2:
+                        yield parts(held[0])
+                        held, size = [], 0
+                        numbers.clear()
+        if size:
+            yield parts(total())
+
+    return longest
+
+
+def _sum_runs(packed: pd.DataFrame) -> pd.DataFrame:
+    """The runs of one part with their counts in the whole corpus."""
+    runs = [run for p in packed["runs"] for run in unpack(p, np.uint8).tobytes().split(BREAK)]
+    counts = pd.Series(np.concatenate([unpack(n, np.int64) for n in packed["counts"]]))
+    total = counts.groupby(np.array(runs, object), sort=False).sum()
+    phrase, lang = zip(*(run.decode().split("\n", 1) for run in total.index))
+    return pd.DataFrame({"lang": lang, "phrase": phrase, "size": [p.count(" ") + 1 for p in phrase], "n": total.to_numpy()})
 
 
 def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKENS) -> tuple[DataFrame, DataFrame]:
@@ -200,14 +278,14 @@ def longest_runs(docs: DataFrame, min_count: int, chunk_tokens: int = CHUNK_TOKE
     totals = chunks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("words"))
 
     known = chunks.withColumn("hashes", F.transform("words", lambda w: F.xxhash64("lang", w)))
-    frequent = lambda runs: runs.groupBy("run").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    words = known.select(F.explode(F.arrays_zip("hashes", "counts")).alias("w"))
-    tables = [_bit_table(frequent(words.select(_short_column(F.col("w.hashes")).alias("run"), F.col("w.counts").alias("n"))))]
+    n_words = totals.agg(F.sum("words")).first()[0] or 0
+    part_bits = min(max(PART_BITS, (n_words // PART_WORDS).bit_length()), TABLE_BITS - 3)
+    short = known.select(F.transform("hashes", _short_column).alias("short"), "counts")
+    tables = [_bit_table(short, _count_words, min_count, part_bits)]
     while len(tables) < PRUNED:
-        counted = known.select("hashes", "tokens").mapInPandas(_count_runs(tables), "run int, n long")
-        tables = [*tables, _bit_table(frequent(counted))]
-    runs = known.mapInPandas(_longest_runs(tables), "lang string, phrase string, size int, n long")
-    return stored(runs.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "runs"), totals
+        tables = [*tables, _bit_table(known.select("hashes", "tokens"), _count_runs(tables), min_count, part_bits)]
+    runs = known.mapInPandas(_longest_runs(tables, part_bits), "part int, runs binary, counts binary")
+    return stored(runs.groupBy("part").applyInPandas(_sum_runs, "lang string, phrase string, size int, n long"), "runs"), totals
 
 
 def compact_paths(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +88,42 @@ def test_words_are_counted_by_short_hashes(spark):
     assert dict(rows.dtypes)["short"] == "int"
     found = rows.toPandas()
     assert (collocations._short(found["h"].to_numpy().view(np.uint64)) == found["short"]).all()
+
+
+@pytest.mark.parametrize("held", [collocations.HELD_RUNS, 8])
+def test_runs_of_many_chunks_are_summed_before_they_are_sent(monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD_RUNS", held)
+    texts = ["one two three four five six, one two", "two\tthree"] * 200
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "a\nb"] * 200, "text": texts})
+    chunks = pa.Table.from_batches(collocations._encode(40)([batch])).to_pandas()
+    chunks["hashes"] = [np.arange(len(w)) for w in chunks["words"]]
+    assert len(chunks) > 50
+    all_frequent = [SimpleNamespace(value=b"\xff" * (1 << (collocations.TABLE_BITS - 3)))] * collocations.PRUNED
+    sent = pd.concat(collocations._longest_runs(all_frequent, 2)([chunks[:30], chunks[30:]]))
+    assert (len(sent) <= 4 and sent["part"].is_unique) == (held > 8)
+    runs = pd.concat(collocations._sum_runs(part) for _, part in sent.groupby("part"))
+    assert dict(zip(zip(runs["lang"], runs["phrase"], runs["size"]), runs["n"])) == {
+        ("en", "one two three four five", 5): 200,
+        ("en", "two three four five six", 5): 200,
+        ("en", "three four five six", 4): 200,
+        ("en", "four five six", 3): 200,
+        ("en", "five six", 2): 200,
+        ("en", "six", 1): 200,
+        ("en", "one two", 2): 200,
+        ("en", "two", 1): 200,
+        ("a\nb", "two three", 2): 200,
+        ("a\nb", "three", 1): 200,
+    }
+
+
+def test_counts_of_hashes_take_little_space():
+    rng = np.random.default_rng(1)
+    rows = [rng.integers(-(1 << 31), 1 << 31, 100_000).astype(np.int32) for _ in range(10)]
+    often = rows[0][:50]
+    chunks = pd.DataFrame({"short": [np.unique(np.append(r, often)) for r in rows]})
+    chunks["counts"] = [np.ones(len(r), np.int64) for r in chunks["short"]]
+    sent = pd.concat(collocations._packed_counts(collocations._count_words, 5)([chunks]))
+    assert sent["hashes"].map(len).sum() + sent["counts"].map(len).sum() < 3 * 10**6
+    parts = [collocations._table_part(10, 5)(part) for _, part in sent.groupby("part")]
+    bits = np.concatenate([np.unpackbits(np.frombuffer(p["bits"].iloc[0], np.uint8)) for p in parts])
+    assert np.flatnonzero(bits).tolist() == np.unique(collocations._bit(often)).tolist()
